@@ -46,7 +46,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], keys: Sequence[str
                 F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{tag}"),
                 F.regr_syy(F.col(b), F.col(a)).alias(f"syy{tag}"),
             ]
-            corr = F.try_divide(F.col(f"sxy{tag}"), F.sqrt(F.col(f"sxx{tag}") * F.col(f"syy{tag}")))
+            if a == b:
+                # A column against itself: exactly 1, or NULL when it is constant.
+                corr = F.try_divide(F.col(f"sxx{tag}"), F.col(f"sxx{tag}"))
+            else:
+                corr = F.try_divide(F.col(f"sxy{tag}"), F.sqrt(F.col(f"sxx{tag}") * F.col(f"syy{tag}")))
             cells.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), corr.alias("corr")))
             if a != b:
                 cells.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), corr.alias("corr")))

@@ -28,7 +28,24 @@ LISTING_DDL = (
     "calculated_host_listings_count_shared_rooms int, reviews_per_month double"
 )
 
-LISTING_SCHEMA: T.StructType = T.StructType.fromDDL(LISTING_DDL)
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+}
+
+
+def _schema(ddl: str) -> T.StructType:
+    fields = []
+    for item in ddl.split(","):
+        name, kind = item.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[kind], True))
+    return T.StructType(fields)
+
+
+LISTING_SCHEMA: T.StructType = _schema(LISTING_DDL)
 
 # One survey export row: area, five measures each followed by its
 # reliability letter, and an always-empty last cell.
