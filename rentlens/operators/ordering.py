@@ -26,6 +26,17 @@ def with_file_position(df: DataFrame, path_col: str = "source_path", position_co
     return scanned.withColumn(position_col, F.row_number().over(order)).drop("_block", "_rid")
 
 
+def number_lines(df: DataFrame, path_col: str, block_col: str, position_col: str = "line_no") -> DataFrame:
+    """Number rows by file position given each row's file and split offset columns.
+
+    For inputs that already carry the file path and split offset taken at the
+    scan (such as a stream's micro-batch); must run before any shuffle.
+    """
+    with_id = df.withColumn("_rid", F.monotonically_increasing_id())
+    order = Window.partitionBy(path_col).orderBy(block_col, "_rid")
+    return with_id.withColumn(position_col, F.row_number().over(order)).drop("_rid")
+
+
 def forward_fill(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Replace NULL with the latest earlier non-NULL value of the same partition.
 
