@@ -19,12 +19,15 @@ The join runs in three steps, all in Spark's own expressions:
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Grid cell edge in coordinate units (degrees); a power of two keeps cell
-# borders exact in binary.
+# Grid cell edge in coordinate units (degrees) when the data gives no better
+# choice; powers of two keep cell borders exact in binary.
 DEFAULT_CELL_SIZE = 1.0 / 64
 
 _RINGS = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
@@ -87,24 +90,60 @@ def polygon_area(polygons: Column) -> Column:
     return F.aggregate(per_polygon, F.lit(0.0), lambda a, b: a + b)
 
 
-def region_geometries(shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
-    """Current regions with their polygons as edge arrays and their grid cells.
+def _outer_extent(p: Column) -> Column:
+    xs = F.transform(p[0], lambda v: v[0])
+    ys = F.transform(p[0], lambda v: v[1])
+    return F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
+
+
+def choose_cell_size(regions: DataFrame) -> float:
+    """A power-of-two grid cell about half the median polygon's extent.
+
+    Typical polygons then cover a handful of cells, so points meet few
+    candidate regions and region cells stay few.  Reads the small region
+    table once.
+    """
+    extents = regions.select(F.explode("polygons").alias("p")).select(_outer_extent(F.col("p")).alias("e"))
+    median = extents.where(F.col("e") > 0).agg(F.percentile_approx("e", 0.5)).first()[0]
+    if not median:
+        return DEFAULT_CELL_SIZE
+    return float(2.0 ** math.floor(math.log2(median / 2)))
+
+
+@dataclass(frozen=True)
+class RegionIndex:
+    """Regions ready for point matching.
+
+    ``shapes``: ``region, polygons`` (raw rings) and ``parts`` (one edge array
+    per polygon, holes included); ``cells``: ``region, cx, cy`` for every grid
+    cell a polygon's bounding box covers; ``cell_size``: the grid spacing.
+    """
+
+    shapes: DataFrame
+    cells: DataFrame
+    cell_size: float
+
+    def select(self, *cols):
+        return self.shapes.select(*cols)
+
+
+def region_geometries(shapes: DataFrame, cell_size: float | None = None) -> RegionIndex:
+    """Current regions with their polygons as edge arrays, and their grid cells.
 
     Regions are named by feature name; the current features of one name are
-    merged.  Columns: ``region``, ``polygons`` (raw rings), ``parts`` (one
-    edge array per polygon, holes included) and ``cells``
-    (``array<struct<cx, cy>>`` covering every polygon's bounding box).
+    merged.  Without a ``cell_size`` one is chosen from the data.
     """
     current = current_features(shapes).select(
         F.col("name").alias("region"), polygons_from_geojson(F.col("geometry")).alias("polygons")
     )
     regions = current.groupBy("region").agg(F.flatten(F.collect_list("polygons")).alias("polygons"))
+    size = cell_size if cell_size else choose_cell_size(regions)
 
     def part_cells(p: Column) -> Column:
         xs = F.transform(p[0], lambda v: v[0])
         ys = F.transform(p[0], lambda v: v[1])
-        x0, x1 = F.floor(F.array_min(xs) / cell_size), F.floor(F.array_max(xs) / cell_size)
-        y0, y1 = F.floor(F.array_min(ys) / cell_size), F.floor(F.array_max(ys) / cell_size)
+        x0, x1 = F.floor(F.array_min(xs) / size), F.floor(F.array_max(xs) / size)
+        y0, y1 = F.floor(F.array_min(ys) / size), F.floor(F.array_max(ys) / size)
         return F.flatten(
             F.transform(
                 F.sequence(x0, x1),
@@ -112,12 +151,17 @@ def region_geometries(shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -
             )
         )
 
-    return regions.select(
+    geoms = regions.select(
         "region",
         "polygons",
         F.transform("polygons", lambda p: F.flatten(F.transform(p, _ring_edges))).alias("parts"),
-        F.array_distinct(F.flatten(F.transform("polygons", part_cells))).alias("cells"),
     )
+    cells = (
+        regions.select("region", F.explode("polygons").alias("p"))
+        .select("region", F.inline(part_cells(F.col("p"))))
+        .distinct()
+    )
+    return RegionIndex(geoms, cells, size)
 
 
 def _cross(e: Column, x: Column, y: Column) -> Column:
@@ -154,25 +198,23 @@ def cell_of(value: Column, cell_size: float = DEFAULT_CELL_SIZE) -> Column:
 
 def points_in_regions(
     points: DataFrame,
-    regions: DataFrame,
+    regions: RegionIndex,
     x: str = "longitude",
     y: str = "latitude",
-    cell_size: float = DEFAULT_CELL_SIZE,
 ) -> DataFrame:
     """Pair every point with every region that strictly contains it.
 
-    ``regions`` comes from :func:`region_geometries` built with the same
-    ``cell_size``.  Points with a NULL coordinate match nothing.  Each input
-    row yields one output row per containing region, carrying all of the
-    point's columns plus ``region``.
+    Points with a NULL coordinate match nothing.  Each input row yields one
+    output row per containing region, carrying all of the point's columns
+    plus ``region``.
     """
-    cells = regions.select("region", F.inline("cells"))
-    shapes = regions.select(F.col("region").alias("_region"), "parts")
+    size = regions.cell_size
+    shapes = regions.shapes.select(F.col("region").alias("_region"), "parts")
     located = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumns(
-        {"_cx": cell_of(F.col(x), cell_size), "_cy": cell_of(F.col(y), cell_size)}
+        {"_cx": cell_of(F.col(x), size), "_cy": cell_of(F.col(y), size)}
     )
     candidates = located.join(
-        cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"}), ["_cx", "_cy"], "inner"
+        regions.cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"}), ["_cx", "_cy"], "inner"
     ).drop("_cx", "_cy")
     matched = candidates.join(shapes, candidates["region"] == shapes["_region"], "inner")
     return matched.where(strictly_inside(F.col("parts"), F.col(x), F.col(y))).drop("_region", "parts")

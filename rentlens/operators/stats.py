@@ -68,6 +68,15 @@ def nearest_rank(column: str, p: float) -> Column:
     return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{column}`)")
 
 
+def approx_distinct(column: str, lg_k: int = 16) -> Column:
+    """Approximate count of distinct values via a mergeable HyperLogLog sketch.
+
+    Relative standard error is about ``1.04 / sqrt(2**lg_k)``; the sketch
+    is a fixed-size binary buffer, cheap to merge across tasks.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
+
+
 def compare_shapes(written: DataFrame, reread: DataFrame) -> DataFrame:
     """Row and column counts of a table before writing and after reading back."""
     def side(stage: str, df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentlens.functions import currency_to_int
 from rentlens.operators.listings import distinct_snapshots
 from rentlens.operators.spatial import (
-    DEFAULT_CELL_SIZE,
+    RegionIndex,
     current_features,
     points_in_regions,
     polygon_area,
@@ -27,7 +27,8 @@ from rentlens.sources.sinks import write_json_map
 from rentlens.sources.tables import LISTINGS, SHAPES
 
 
-def regions(spark: SparkSession, data_dir: str, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def regions(spark: SparkSession, data_dir: str, cell_size: float | None = None) -> RegionIndex:
+    """The current regions indexed for point matching (grid chosen from the data)."""
     return region_geometries(read_table(spark, data_dir, SHAPES), cell_size)
 
 
@@ -44,12 +45,11 @@ def _points(spark: SparkSession, data_dir: str, columns: list[str], dedupe: bool
     return distinct_snapshots(rows) if dedupe else rows
 
 
-def region_counts(points: DataFrame, geoms: DataFrame) -> DataFrame:
+def region_counts(points: DataFrame, geoms: RegionIndex) -> DataFrame:
     """``(region, n)`` for every region: points strictly inside, zeros included."""
     counts = points_in_regions(points, geoms).groupBy("region").agg(F.count(F.lit(1)).alias("n"))
     return (
         geoms.select("region")
-        .distinct()
         .join(counts, "region", "left")
         .select("region", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
     )
@@ -76,7 +76,7 @@ def region_listing_counts_by_scrape(spark: SparkSession, data_dir: str) -> DataF
     runs = listings.agg(F.sort_array(F.collect_set("scrape_id")))
     inside = points_in_regions(_points(spark, data_dir, ["id", "scrape_id"], dedupe=False), geoms)
     counts = inside.groupBy("region", "scrape_id").agg(F.count_distinct("id").alias("n_listings"))
-    grid = geoms.select("region").distinct().select("region", F.explode(runs.scalar()).alias("scrape_id"))
+    grid = geoms.select("region", F.explode(runs.scalar()).alias("scrape_id"))
     return grid.join(counts, ["region", "scrape_id"], "left").select(
         "region", "scrape_id", F.coalesce("n_listings", F.lit(0)).alias("n_listings")
     )
@@ -118,7 +118,7 @@ def listing_density_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points strictly inside each region per square degree of its planar area."""
     geoms = regions(spark, data_dir)
     counts = region_counts(_points(spark, data_dir, [], dedupe=False), geoms)
-    areas = geoms.groupBy("region").agg(F.sum(polygon_area(F.col("polygons"))).alias("area"))
+    areas = geoms.select("region", polygon_area(F.col("polygons")).alias("area"))
     return areas.join(counts, "region").select(
         "region", "area", "n", F.when(F.col("area") != 0, F.col("n") / F.col("area")).alias("density")
     )

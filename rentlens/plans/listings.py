@@ -15,7 +15,7 @@ from rentlens.operators.listings import (
     latest_per_listing,
     scrape_dates,
 )
-from rentlens.operators.stats import compare_shapes
+from rentlens.operators.stats import approx_distinct, compare_shapes
 from rentlens.sources import fresh_dir, read_table
 from rentlens.sources.sinks import write_table
 from rentlens.sources.tables import DICTIONARY, LISTINGS
@@ -251,10 +251,15 @@ def amenity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploded.groupBy("scrape_id", "amenity").agg(F.count_distinct("id").alias("n_listings"))
 
 
-def approx_distinct_listings_per_scrape(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct listings per scrape run (HyperLogLog++, about 0.5% error)."""
+def approx_distinct_listings_per_scrape(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct listings per scrape run.
+
+    A HyperLogLog sketch with ``2**lg_k`` buckets (about 0.4% standard error
+    at the default) is built per task and merged, so a run of any size costs
+    a fixed few kilobytes per group; small runs are counted exactly.
+    """
     rows = listings(spark, data_dir).select("scrape_id", "id")
-    return rows.groupBy("scrape_id").agg(F.approx_count_distinct("id", rsd).alias("n_listings"))
+    return rows.groupBy("scrape_id").agg(approx_distinct("id", lg_k).alias("n_listings"))
 
 
 def type_listings_by_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

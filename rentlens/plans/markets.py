@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.crosswalk import crosswalk_join
+from rentlens.operators.stats import approx_distinct
 from rentlens.operators.listings import distinct_snapshots
 from rentlens.sources import read_table
 from rentlens.sources.tables import ALIASES, LISTINGS
@@ -87,7 +88,7 @@ def host_concentration_by_region(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def approx_distinct_hosts_by_region(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct hosts per region and run (HyperLogLog++, about 1% error)."""
+def approx_distinct_hosts_by_region(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct hosts per region and run (HyperLogLog, about 0.8% standard error)."""
     rows = _regional_rows(spark, data_dir, ["host_id"], dedupe=False)
-    return rows.groupBy("region_name", "scrape_id").agg(F.approx_count_distinct("host_id", rsd).alias("n_hosts"))
+    return rows.groupBy("region_name", "scrape_id").agg(approx_distinct("host_id", lg_k).alias("n_hosts"))

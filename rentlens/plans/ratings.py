@@ -107,7 +107,7 @@ def rating_model_r2(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     )
 
 
-def rating_drivers_per_scrape(spark: SparkSession, data_dir: str, max_parallel: int = 8) -> DataFrame:
+def rating_drivers_per_scrape(spark: SparkSession, data_dir: str, max_parallel: int = 16) -> DataFrame:
     """Feature importances of the rating model fitted separately for each scrape run.
 
     Runs are few (one per quarter), and each fit is itself a distributed

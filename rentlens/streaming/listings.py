@@ -132,7 +132,7 @@ def listings_per_region_stream(
     )
     run_until_caught_up(query)
     latest = latest_batch(spark, out)
-    regions = geoms.select("region").distinct()
+    regions = geoms.select("region")
     if latest is None:
         return regions.select("region", F.lit(0).cast("bigint").alias("n"))
     return regions.join(latest, "region", "left").select("region", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
