@@ -16,6 +16,7 @@ from rentlens.operators.cleaning import (
 )
 
 LISTING_KEY = ("id", "scrape_id")
+_NARROW = 16
 ENTIRE_HOME = "Entire home/apt"
 
 # Columns a caller sees of the clean listing table.
@@ -68,10 +69,13 @@ def cleaned_price(df: DataFrame) -> Column:
 def distinct_snapshots(df: DataFrame) -> DataFrame:
     """Collapse exact repeats of scrape rows.
 
-    Rows that agree on ``(id, scrape_id)`` are copies of each other, so the
-    pair is the de-duplication key: the shuffle hashes two numbers instead of
-    every column, and only the columns the caller selected travel.
+    Rows that agree on ``(id, scrape_id)`` are copies of each other.  A narrow
+    projection is de-duplicated on all its columns with a hash aggregate
+    (repeats collapse map-side before the shuffle); a wide one on the key
+    pair, so long text columns are carried but never hashed.
     """
+    if len(df.columns) <= _NARROW:
+        return df.distinct()
     return df.dropDuplicates(list(LISTING_KEY))
 
 

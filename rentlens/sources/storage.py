@@ -24,7 +24,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="rentlens-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(_CONF, root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
