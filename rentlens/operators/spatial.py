@@ -10,9 +10,10 @@ The join runs in three steps, all in Spark's own expressions:
 1. Each region becomes one row holding its polygons as arrays of edges, and
    the grid cells its polygons' bounding boxes cover.
 2. Points are given their grid cell and equi-joined to the region cells, so
-   a point only meets the few regions near it.  The region side is small
-   (it grows with the map, not with the listings), so Spark broadcasts it
-   and the point side is never shuffled for the match.
+   a point only meets the few regions near it.  The region side grows with
+   the map, not with the listings; when a check of its size on the data
+   bounds it, it is broadcast and the point side is never shuffled for the
+   match, and otherwise both sides are shuffled on the cell.
 3. Each remaining pair is decided by an even-odd crossing count over the
    polygon's edges with exact cross products, plus an on-edge test.
 """
@@ -96,18 +97,45 @@ def _outer_extent(p: Column) -> Column:
     return F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
 
 
+# Region tables are broadcast to every task only below these sizes, checked
+# on the data; above them the joins fall back to shuffled equi-joins.
+BROADCAST_MAX_CELLS = 2_000_000
+BROADCAST_MAX_VERTICES = 5_000_000
+
+
+@dataclass(frozen=True)
+class _IndexStats:
+    median_extent: float | None
+    max_extent: float
+    n_polygons: int
+    n_vertices: int
+
+
+def _index_stats(regions: DataFrame) -> _IndexStats:
+    """Polygon extents and sizes of the region table, in one small job."""
+    parts = regions.select(F.explode("polygons").alias("p"))
+    row = parts.agg(
+        F.percentile_approx(F.when(_outer_extent(F.col("p")) > 0, _outer_extent(F.col("p"))), 0.5).alias("median"),
+        F.max(_outer_extent(F.col("p"))).alias("max"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.aggregate(F.transform("p", F.size), F.lit(0), lambda a, b: a + b)).alias("v"),
+    ).first()
+    return _IndexStats(row["median"], row["max"] or 0.0, row["n"] or 0, row["v"] or 0)
+
+
 def choose_cell_size(regions: DataFrame) -> float:
     """A power-of-two grid cell about half the median polygon's extent.
 
     Typical polygons then cover a handful of cells, so points meet few
-    candidate regions and region cells stay few.  Reads the small region
-    table once.
+    candidate regions and region cells stay few.
     """
-    extents = regions.select(F.explode("polygons").alias("p")).select(_outer_extent(F.col("p")).alias("e"))
-    median = extents.where(F.col("e") > 0).agg(F.percentile_approx("e", 0.5)).first()[0]
-    if not median:
+    return _cell_size_for(_index_stats(regions))
+
+
+def _cell_size_for(stats: _IndexStats) -> float:
+    if not stats.median_extent:
         return DEFAULT_CELL_SIZE
-    return float(2.0 ** math.floor(math.log2(median / 2)))
+    return float(2.0 ** math.floor(math.log2(stats.median_extent / 2)))
 
 
 @dataclass(frozen=True)
@@ -116,12 +144,14 @@ class RegionIndex:
 
     ``shapes``: ``region, polygons`` (raw rings) and ``parts`` (one edge array
     per polygon, holes included); ``cells``: ``region, cx, cy`` for every grid
-    cell a polygon's bounding box covers; ``cell_size``: the grid spacing.
+    cell a polygon's bounding box covers; ``cell_size``: the grid spacing;
+    ``broadcast``: whether the checked size allows sending both to every task.
     """
 
     shapes: DataFrame
     cells: DataFrame
     cell_size: float
+    broadcast: bool = True
 
     def select(self, *cols):
         return self.shapes.select(*cols)
@@ -137,7 +167,10 @@ def region_geometries(shapes: DataFrame, cell_size: float | None = None) -> Regi
         F.col("name").alias("region"), polygons_from_geojson(F.col("geometry")).alias("polygons")
     )
     regions = current.groupBy("region").agg(F.flatten(F.collect_list("polygons")).alias("polygons"))
-    size = cell_size if cell_size else choose_cell_size(regions)
+    stats = _index_stats(regions)
+    size = cell_size if cell_size else _cell_size_for(stats)
+    cells_bound = stats.n_polygons * (math.floor(stats.max_extent / size) + 2) ** 2
+    small = cells_bound <= BROADCAST_MAX_CELLS and stats.n_vertices <= BROADCAST_MAX_VERTICES
 
     def part_cells(p: Column) -> Column:
         xs = F.transform(p[0], lambda v: v[0])
@@ -161,7 +194,7 @@ def region_geometries(shapes: DataFrame, cell_size: float | None = None) -> Regi
         .select("region", F.inline(part_cells(F.col("p"))))
         .distinct()
     )
-    return RegionIndex(geoms, cells, size)
+    return RegionIndex(geoms, cells, size, small)
 
 
 def _cross(e: Column, x: Column, y: Column) -> Column:
@@ -210,11 +243,12 @@ def points_in_regions(
     """
     size = regions.cell_size
     shapes = regions.shapes.select(F.col("region").alias("_region"), "parts")
+    cells = regions.cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"})
+    if regions.broadcast:
+        shapes, cells = F.broadcast(shapes), F.broadcast(cells)
     located = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumns(
         {"_cx": cell_of(F.col(x), size), "_cy": cell_of(F.col(y), size)}
     )
-    candidates = located.join(
-        regions.cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"}), ["_cx", "_cy"], "inner"
-    ).drop("_cx", "_cy")
+    candidates = located.join(cells, ["_cx", "_cy"], "inner").drop("_cx", "_cy")
     matched = candidates.join(shapes, candidates["region"] == shapes["_region"], "inner")
     return matched.where(strictly_inside(F.col("parts"), F.col(x), F.col(y))).drop("_region", "parts")

@@ -123,3 +123,20 @@ def test_counts_match_brute_force(spark, request, folder):
                 expected[name] += 1
     got = {r["region"]: r["n"] for r in boundaries.listings_per_region(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_shuffled_join_gives_the_same_pairs(spark):
+    import dataclasses
+
+    regions = region_geometries(_shapes(spark, FEATURES))
+    points = spark.createDataFrame([(p[0], p[1], p[2]) for p in POINTS], "label string, longitude double, latitude double")
+    broadcast = sorted(tuple(r) for r in points_in_regions(points, regions).select("label", "region").collect())
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_index = dataclasses.replace(regions, broadcast=False)
+        joined = points_in_regions(points, shuffled_index)
+        shuffled = sorted(tuple(r) for r in joined.select("label", "region").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert shuffled == broadcast
