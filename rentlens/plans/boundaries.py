@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions import currency_to_int
+from rentlens.operators.crosswalk import crosswalk_join
 from rentlens.operators.listings import distinct_snapshots
 from rentlens.operators.spatial import (
     RegionIndex,
@@ -24,7 +25,7 @@ from rentlens.operators.spatial import (
 from rentlens.operators.stats import nearest_rank
 from rentlens.sources import fresh_dir, read_table
 from rentlens.sources.sinks import write_json_map
-from rentlens.sources.tables import LISTINGS, SHAPES
+from rentlens.sources.tables import ALIASES, LISTINGS, SHAPES
 
 
 def regions(spark: SparkSession, data_dir: str, cell_size: float | None = None) -> RegionIndex:
@@ -160,3 +161,32 @@ def approx_price_quantiles_by_region(spark: SparkSession, data_dir: str, accurac
     return grouped.select(
         "region", "scrape_id", "n_priced", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")
     )
+
+
+def neighbourhood_region_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rows whose coordinates lie in none of the regions their name maps to.
+
+    A geocoding check: a distinct listing row with both coordinates is
+    reported when the regions strictly containing its point and the regions
+    whose ``listing`` crosswalk list names its ``neighbourhood_cleansed``
+    share no region, and at least one side names some region.  Both region
+    lists are reported sorted.  All grouping is keyed by listing row, so no
+    region or neighbourhood becomes a hot key.
+    """
+    rows = _points(spark, data_dir, ["id", "scrape_id", "neighbourhood_cleansed"], dedupe=True)
+    keys = ["id", "scrape_id", "neighbourhood_cleansed"]
+    by_point = points_in_regions(rows, regions(spark, data_dir)).select(
+        *keys, "region", F.lit(1).alias("_point"), F.lit(0).alias("_name")
+    )
+    by_name = crosswalk_join(rows, read_table(spark, data_dir, ALIASES), "neighbourhood_cleansed", "listing").select(
+        *keys, F.col("region_name").alias("region"), F.lit(0).alias("_point"), F.lit(1).alias("_name")
+    )
+    per_region = by_point.unionByName(by_name).groupBy(*keys, "region").agg(
+        F.max("_point").alias("_point"), F.max("_name").alias("_name")
+    )
+    per_row = per_region.groupBy(*keys).agg(
+        F.max(F.col("_point") * F.col("_name")).alias("_agree"),
+        F.sort_array(F.collect_list(F.when(F.col("_point") == 1, F.col("region")))).alias("point_regions"),
+        F.sort_array(F.collect_list(F.when(F.col("_name") == 1, F.col("region")))).alias("name_regions"),
+    )
+    return per_row.where(F.col("_agree") == 0).select(*keys, "point_regions", "name_regions")

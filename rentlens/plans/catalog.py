@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "avg_price_by_region_scrape": boundaries.avg_price_by_region_scrape,
     "price_percentiles_by_region": boundaries.price_percentiles_by_region,
     "approx_price_quantiles_by_region": boundaries.approx_price_quantiles_by_region,
+    "neighbourhood_region_mismatch": boundaries.neighbourhood_region_mismatch,
     # ratings
     "review_score_correlation": ratings.review_score_correlation,
     "correlation_by_room_type": ratings.correlation_by_room_type,

@@ -140,3 +140,38 @@ def test_shuffled_join_gives_the_same_pairs(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert shuffled == broadcast
+
+
+def test_neighbourhood_region_mismatch_matches_brute_force(spark, sf001):
+    data_dir = sf001
+    shapes = spark.read.parquet(f"{data_dir}/region_shapes.parquet").collect()
+    latest = {}
+    for s in shapes:
+        key = (s["collection"], s["name"])
+        if key not in latest or s["feature_pos"] > latest[key]["feature_pos"]:
+            latest[key] = s
+    polygons = {}
+    for (_, name), s in latest.items():
+        g = json.loads(s["geometry"])
+        polygons.setdefault(name, []).extend([g["coordinates"]] if g["type"] == "Polygon" else g["coordinates"])
+    names = {}
+    for a in spark.read.parquet(f"{data_dir}/region_aliases.parquet").collect():
+        if a["source"] == "listing" and a["aliases"] is not None:
+            for alias in a["aliases"].split(";"):
+                names.setdefault(alias, set()).add(a["region_name"])
+    rows = {
+        (r["id"], r["scrape_id"], r["neighbourhood_cleansed"], r["longitude"], r["latitude"])
+        for r in spark.read.parquet(f"{data_dir}/listing_snapshots.parquet").collect()
+        if r["longitude"] is not None and r["latitude"] is not None
+    }
+    expected = set()
+    for id_, run, hood, x, y in rows:
+        inside = {n for n, polys in polygons.items() if _contains(polys, x, y)}
+        named = names.get(hood, set())
+        if (inside or named) and not (inside & named):
+            expected.add((id_, run, hood, tuple(sorted(inside)), tuple(sorted(named))))
+    got = {
+        (r["id"], r["scrape_id"], r["neighbourhood_cleansed"], tuple(r["point_regions"]), tuple(r["name_regions"]))
+        for r in boundaries.neighbourhood_region_mismatch(spark, data_dir).collect()
+    }
+    assert got == expected
