@@ -62,6 +62,19 @@ def drop_trailing_null_column(df: DataFrame) -> DataFrame:
     return df
 
 
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Give positional or source columns their final names."""
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def filter_contains(df: DataFrame, column: str, text: str, required: str | None = None) -> DataFrame:
+    """Keep rows whose ``column`` contains ``text`` (case-sensitive) and, if named, ``required`` is present."""
+    cond = F.col(column).contains(text)
+    if required is not None:
+        cond = cond & F.col(required).isNotNull()
+    return df.where(cond)
+
+
 def fill_nulls_by_type(df: DataFrame, number: int = -1, text: str = "Null") -> DataFrame:
     """Fill NULL numbers with ``number`` and NULL strings with ``text``.
 

@@ -38,3 +38,12 @@ def crosswalk_join(df: DataFrame, aliases: DataFrame, key: str, source: str) ->
     """
     bridge = alias_bridge(aliases, source).select("region_name", F.col("alias").alias("_alias"))
     return df.join(bridge, df[key] == bridge["_alias"], "inner").drop("_alias")
+
+
+def join_measures(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:
+    """Inner equi-join of two measure tables on the area key, keeping one key column.
+
+    Every matching pair counts, so an area printed twice on both sides gives
+    four rows, as the rent pairing requires.
+    """
+    return left.join(right, key, "inner")

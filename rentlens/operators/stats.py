@@ -28,6 +28,16 @@ def mean_or_zero(value: Column) -> Column:
     return F.coalesce(F.avg(value), F.lit(0.0))
 
 
+def mean_per_snapshot(df: DataFrame, snapshot: str, value: str) -> DataFrame:
+    """Mean of the present values per snapshot; 0.0 for a snapshot with none."""
+    return df.groupBy(snapshot).agg(mean_or_zero(F.col(value)).alias(f"avg_{value}"))
+
+
+def conditional_mean_per_snapshot(df: DataFrame, snapshot: str, value: str, condition: Column) -> DataFrame:
+    """Mean of the values passing ``condition`` per snapshot; every snapshot appears, 0.0 if none pass."""
+    return df.groupBy(snapshot).agg(mean_or_zero(F.when(condition, F.col(value))).alias(f"avg_{value}"))
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of every ordered column pair, as ``(x, y, corr)`` rows.
 

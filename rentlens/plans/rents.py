@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions import base_name, file_folder, grouped_number_to_double, survey_year
 from rentlens.operators.cleaning import drop_flag_columns, drop_trailing_null_column, marker_to_value
-from rentlens.operators.crosswalk import alias_bridge, crosswalk_join
+from rentlens.operators.crosswalk import alias_bridge, crosswalk_join, join_measures
 from rentlens.sources import fresh_dir, read_table
 from rentlens.sources.schemas import SURVEY_MEASURES
 from rentlens.sources.sinks import write_table
@@ -75,7 +75,7 @@ def rent_by_region_rows(survey: DataFrame, aliases: DataFrame) -> DataFrame:
     keys = ["folder", "survey_year", "area"]
     avg = survey.where(F.col("statistic") == "average").select(*keys, measure_value("total").alias("average_total"))
     med = survey.where(F.col("statistic") == "median").select(*keys, measure_value("total").alias("median_total"))
-    pairs = avg.join(med, keys, "inner")
+    pairs = join_measures(avg, med, keys)
     matched = crosswalk_join(pairs, aliases, "area", "survey")
     return matched.groupBy("region_name", "survey_year").agg(
         F.avg("median_total").alias("median_rent"), F.avg("average_total").alias("average_rent")

@@ -171,3 +171,44 @@ def read_survey_csv(spark: SparkSession, root: str, encoding: str = "UTF-8", glo
     return positioned.select(
         relative_path(F.col("_path"), root).alias("release"), F.col("line_no").cast("int"), *SURVEY_CELLS_SCHEMA.names
     )
+
+
+def read_multiline_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """CSVs with a header whose quoted cells hold newlines and doubled quotes.
+
+    Types come from ``schema`` when given, else they are inferred (one extra
+    pass).  Malformed records are kept.  Files may be gzipped.
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+    )
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def read_string_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV with a header, every cell as text; a blank header at position N is ``_cN``."""
+    return spark.read.option("header", True).csv(path)
+
+
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A one-record-per-line CSV with a header and inferred types (a UTF-8 BOM is dropped)."""
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """JSON Lines, plain or gzip: missing keys are NULL, bad lines go to ``_corrupt_record``."""
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+    if schema is not None:
+        if "_corrupt_record" not in schema.names:
+            schema = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
+        reader = reader.schema(schema)
+    return reader.option("dateFormat", "yyyy-MM-dd").json(path)
+
+
+def read_points(spark: SparkSession, path: str) -> DataFrame:
+    """Point CSVs with a header: the first cell is latitude (y), the second longitude (x)."""
+    return spark.read.schema("latitude double, longitude double").option("header", True).csv(path)
