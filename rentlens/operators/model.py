@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentlens.sources.storage import ensure_checkpoint_dir
+
 LABEL = "review_scores_rating"
 ROOM_INDEX = "room_type_i"
 FEATURES = (
@@ -84,8 +86,14 @@ def assemble_features(rows: DataFrame) -> DataFrame:
 
 
 def fit_rating_model(rows: DataFrame, seed: int = SEED) -> PipelineModel:
-    """Fit indexer, assembler and boosted trees on the given rows."""
-    gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, seed=seed, **GBT_PARAMS)
+    """Fit indexer, assembler and boosted trees on the given rows.
+
+    The boosting loop checkpoints its running predictions to the shared
+    checkpoint folder, so a lost executor late in a fit does not replay
+    every earlier tree.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, seed=seed, checkpointInterval=5, **GBT_PARAMS)
     return Pipeline(stages=[_indexer(), _assembler(), gbt]).fit(model_input(rows))
 
 

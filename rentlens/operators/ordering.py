@@ -8,33 +8,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def number_lines(df: DataFrame, path_col: str, block_col: str, position_col: str = "line_no") -> DataFrame:
+    """Number rows by their position in their file, from 1.
+
+    ``df`` must carry each row's file path and split offset taken at the scan,
+    with no shuffle in between.  A split's rows are consecutive within one
+    task, so a row's index in its split is its task row id minus the split's
+    first row id; a split's offset is the row count of the earlier splits of
+    its file.  Only one small row per split is grouped and ordered, so a
+    file of any size never lands in one task.  The input is scanned twice
+    (the row ids repeat exactly on the same splits).
+    """
+    with_id = df.withColumn("_rid", F.monotonically_increasing_id())
+    splits = with_id.groupBy(path_col, block_col).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(path_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    positioned = with_id.join(offsets, [path_col, block_col], "inner")
+    position = F.col("_offset") + F.col("_rid") - F.col("_first") + 1
+    return positioned.withColumn(position_col, position).drop("_rid", "_first", "_offset")
+
+
 def with_file_position(df: DataFrame, path_col: str = "source_path", position_col: str = "line_no") -> DataFrame:
-    """Number each row by its position in the file it was read from, from 1.
+    """Number each row of a file scan by its position in its file, from 1.
 
-    Must be applied straight after a file scan: the per-task row id and the
-    split's byte offset are taken before any shuffle, so together they follow
-    the file's order even when one file is read as several splits.
+    Must be applied straight to a file scan.  See :func:`number_lines`.
     """
-    scanned = df.withColumns(
-        {
-            path_col: F.col("_metadata.file_path"),
-            "_block": F.col("_metadata.file_block_start"),
-            "_rid": F.monotonically_increasing_id(),
-        }
-    )
-    order = Window.partitionBy(path_col).orderBy("_block", "_rid")
-    return scanned.withColumn(position_col, F.row_number().over(order)).drop("_block", "_rid")
+    scanned = df.withColumns({path_col: F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start")})
+    return number_lines(scanned, path_col, "_block", position_col).drop("_block")
 
 
-def number_lines(df: DataFrame, path_col: str, block_col: str, position_col: str = "line_no") -> DataFrame:
-    """Number rows by file position given each row's file and split offset columns.
+def carry_down(df: DataFrame, column: str, file_col: str, position_col: str, block: int = 4096) -> DataFrame:
+    """Replace NULLs in ``column`` with the latest earlier non-NULL value of the same file.
 
-    For inputs that already carry the file path and split offset taken at the
-    scan (such as a stream's micro-batch); must run before any shuffle.
+    Leading NULLs stay NULL and values never cross files.  Rows are filled
+    within blocks of ``block`` consecutive positions; the value carried into
+    a block comes from a small table with one row per block, so no window
+    ever holds more than ``block`` rows, however large a file is.
     """
-    with_id = df.withColumn("_rid", F.monotonically_increasing_id())
-    order = Window.partitionBy(path_col).orderBy(block_col, "_rid")
-    return with_id.withColumn(position_col, F.row_number().over(order)).drop("_rid")
+    blocked = df.withColumn("_blk", F.floor((F.col(position_col) - 1) / block))
+    within = Window.partitionBy(file_col, "_blk").orderBy(position_col).rowsBetween(Window.unboundedPreceding, 0)
+    filled = blocked.withColumn("_in", F.last(column, ignorenulls=True).over(within))
+    per_block = blocked.groupBy(file_col, "_blk").agg(
+        F.max_by(F.col(column), F.when(F.col(column).isNotNull(), F.col(position_col))).alias("_last")
+    )
+    before = Window.partitionBy(file_col).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carries = per_block.select(file_col, "_blk", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    joined = filled.join(carries, [file_col, "_blk"], "inner")
+    return joined.withColumn(column, F.coalesce(F.col("_in"), F.col("_carry"))).drop("_blk", "_in", "_carry")
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:

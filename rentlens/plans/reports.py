@@ -20,7 +20,7 @@ from rentlens.functions import (
 )
 from rentlens.operators.cleaning import drop_incomplete_rows, empty_to_null, recode_values
 from rentlens.operators.crosswalk import crosswalk_join
-from rentlens.operators.ordering import forward_fill
+from rentlens.operators.ordering import carry_down
 from rentlens.sources import fresh_dir, read_table
 from rentlens.sources.schemas import REPORT_CELLS
 from rentlens.sources.sinks import write_table
@@ -51,7 +51,7 @@ def price_history_rows(lines: DataFrame) -> DataFrame:
     """
     cells = lines.withColumns({c: empty_to_null(c) for c in REPORT_CELLS})
     data = drop_incomplete_rows(cells, ["c10"])
-    filled = forward_fill(data, ["c0"], ["source_file"], ["line_no"])
+    filled = carry_down(data, "c0", "source_file", "line_no")
     typed = recode_values(filled, "c0", PROPERTY_TYPE_NAMES)
     return typed.select(
         F.col("c0").alias("property_type"),

@@ -7,7 +7,7 @@ relative to that root.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,8 +137,8 @@ def read_trimmed_survey_exports(
     """
     lines = _files(spark, glob).text(root)
     positioned = with_file_position(lines, "_path", "_pos")
-    per_file = Window.partitionBy("_path")
-    counted = positioned.withColumn("_n", F.count(F.lit(1)).over(per_file))
+    sizes = positioned.groupBy("_path").agg(F.count(F.lit(1)).alias("_n"))
+    counted = positioned.join(sizes, "_path", "inner")
     kept = counted.where((F.col("_pos") > head + 1) & (F.col("_pos") <= F.col("_n") - tail))
     text = F.decode(F.col("value").cast("binary"), encoding)
     ddl = ", ".join(f"{c} string" for c in SURVEY_CELLS_SCHEMA.names)

@@ -60,3 +60,23 @@ def test_titles_are_never_carried_as_labels(spark):
         ("Townhouse", "Metro", 990100, None) + (0.03,) * 7 + (datetime.date(2021, 9, 1),),
         (None, "West", 5, 1.0) + (0.47,) * 7 + (datetime.date(2021, 10, 1),),
     ]
+
+
+def test_carry_down_across_blocks_and_files(spark):
+    import random
+
+    from rentlens.operators.ordering import carry_down
+
+    rng = random.Random(11)
+    rows = []
+    for f in ("a", "b"):
+        for n in range(1, 301):
+            rows.append((f, n, rng.choice([None, None, None, f"{f}{n}"])))
+    df = spark.createDataFrame(rows, "f string, n int, label string")
+    got = {(r["f"], r["n"]): r["label"] for r in carry_down(df, "label", "f", "n", block=7).collect()}
+    expected, last = {}, {}
+    for f, n, label in rows:
+        if label is not None:
+            last[f] = label
+        expected[(f, n)] = last.get(f)
+    assert got == expected
