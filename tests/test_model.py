@@ -64,3 +64,27 @@ def test_predictions_cover_every_model_row(spark, sf01):
     preds = ratings.rating_predictions(spark, sf01)
     assert preds.count() == ratings.model_rows(spark, sf01).count()
     assert preds.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_rating_drivers_per_scrape(spark, sf1):
+    from rentlens.operators.listings import clean_listing_rows
+    from rentlens.operators.model import reviewed_rows
+
+    result = ratings.rating_drivers_per_scrape(spark, sf1).collect()
+    sizes = {
+        r[0]: r[1]
+        for r in reviewed_rows(clean_listing_rows(spark.read.parquet(f"{sf1}/listing_snapshots.parquet")), scraped_on=None)
+        .groupBy("scrape_id")
+        .count()
+        .collect()
+    }
+    per_run = {}
+    for r in result:
+        per_run.setdefault(r["scrape_id"], []).append(r)
+    assert per_run.keys() == sizes.keys()
+    for run, rows in per_run.items():
+        assert sorted(r["feature"] for r in rows) == sorted(FEATURES)
+        assert sum(r["importance"] for r in rows) == pytest.approx(1.0, abs=1e-9)
+        assert sorted(r["position"] for r in rows) == list(range(1, 9))
+        if sizes[run] >= 500:
+            assert min(rows, key=lambda r: r["position"])["feature"] == "review_scores_accuracy"
