@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "benchmark_price_by_region_month": reports.benchmark_price_by_region_month,
     "report_change_consistency": reports.report_change_consistency,
     "report_month_coverage": reports.report_month_coverage,
+    "report_area_coverage": reports.report_area_coverage,
     "region_market_overview": overview.region_market_overview,
     # boundaries
     "current_region_boundaries": boundaries.current_region_boundaries,

@@ -19,7 +19,7 @@ from rentlens.functions import (
     percent_to_ratio,
 )
 from rentlens.operators.cleaning import drop_incomplete_rows, empty_to_null, recode_values
-from rentlens.operators.crosswalk import crosswalk_join
+from rentlens.operators.crosswalk import alias_bridge, crosswalk_join
 from rentlens.operators.ordering import carry_down
 from rentlens.sources import fresh_dir, read_table
 from rentlens.sources.schemas import REPORT_CELLS
@@ -42,7 +42,7 @@ HISTORY_COLUMNS = (
 )
 
 
-def price_history_rows(lines: DataFrame) -> DataFrame:
+def price_history_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed history rows from report lines ``(source_file, line_no, c0..c10)``.
 
     Lines without a last cell (blanks, titles, header fragments, damaged
@@ -54,6 +54,7 @@ def price_history_rows(lines: DataFrame) -> DataFrame:
     filled = carry_down(data, "c0", "source_file", "line_no")
     typed = recode_values(filled, "c0", PROPERTY_TYPE_NAMES)
     return typed.select(
+        *keep,
         F.col("c0").alias("property_type"),
         F.col("c1").alias("area"),
         currency_to_int("c2").alias("benchmark_price"),
@@ -122,3 +123,22 @@ def report_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     span = F.months_between("last_month", "first_month").cast("bigint") + 1
     return per_folder.withColumn("n_missing", span - F.col("n_months"))
+
+
+def report_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the report crosswalk: per report folder and area, rows, months and matching regions.
+
+    Uses the typed history rows.  ``n_regions`` counts the regions whose
+    ``report`` list names the area exactly; 0 marks areas no region picks up
+    (metro totals, renamed areas).
+    """
+    lines = read_table(spark, data_dir, REPORTS)
+    typed = price_history_rows(lines, keep=("source_file",))
+    per_area = typed.groupBy(parent_folder("source_file").alias("folder"), "area").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("time").alias("n_months")
+    )
+    bridge = alias_bridge(read_table(spark, data_dir, ALIASES), "report")
+    regions = bridge.groupBy(F.col("alias").alias("area")).agg(F.count_distinct("region_name").alias("n_regions"))
+    return per_area.join(regions, "area", "left").select(
+        "folder", "area", "n_rows", "n_months", F.coalesce("n_regions", F.lit(0)).alias("n_regions")
+    )
