@@ -170,7 +170,7 @@ def neighbourhood_region_mismatch(spark: SparkSession, data_dir: str) -> DataFra
     reported when the regions strictly containing its point and the regions
     whose ``listing`` crosswalk list names its ``neighbourhood_cleansed``
     share no region, and at least one side names some region.  Both region
-    lists are reported sorted.  All grouping is keyed by listing row, so no
+    lists are reported sorted and ``;``-separated, as crosswalk lists are.  All grouping is keyed by listing row, so no
     region or neighbourhood becomes a hot key.
     """
     rows = _points(spark, data_dir, ["id", "scrape_id", "neighbourhood_cleansed"], dedupe=True)
@@ -186,7 +186,11 @@ def neighbourhood_region_mismatch(spark: SparkSession, data_dir: str) -> DataFra
     )
     per_row = per_region.groupBy(*keys).agg(
         F.max(F.col("_point") * F.col("_name")).alias("_agree"),
-        F.sort_array(F.collect_list(F.when(F.col("_point") == 1, F.col("region")))).alias("point_regions"),
-        F.sort_array(F.collect_list(F.when(F.col("_name") == 1, F.col("region")))).alias("name_regions"),
+        F.concat_ws(";", F.sort_array(F.collect_list(F.when(F.col("_point") == 1, F.col("region"))))).alias(
+            "point_regions"
+        ),
+        F.concat_ws(";", F.sort_array(F.collect_list(F.when(F.col("_name") == 1, F.col("region"))))).alias(
+            "name_regions"
+        ),
     )
     return per_row.where(F.col("_agree") == 0).select(*keys, "point_regions", "name_regions")

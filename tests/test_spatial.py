@@ -169,9 +169,9 @@ def test_neighbourhood_region_mismatch_matches_brute_force(spark, sf001):
         inside = {n for n, polys in polygons.items() if _contains(polys, x, y)}
         named = names.get(hood, set())
         if (inside or named) and not (inside & named):
-            expected.add((id_, run, hood, tuple(sorted(inside)), tuple(sorted(named))))
+            expected.add((id_, run, hood, ";".join(sorted(inside)), ";".join(sorted(named))))
     got = {
-        (r["id"], r["scrape_id"], r["neighbourhood_cleansed"], tuple(r["point_regions"]), tuple(r["name_regions"]))
+        (r["id"], r["scrape_id"], r["neighbourhood_cleansed"], r["point_regions"], r["name_regions"])
         for r in boundaries.neighbourhood_region_mismatch(spark, data_dir).collect()
     }
     assert got == expected
