@@ -45,10 +45,12 @@ def percent_to_ratio(c: Column | str, scale: int = 3) -> Column:
     """Percent text (``-0.8 %``) to a ratio rounded half up (``-0.008``).
 
     ``%`` and white space are removed anywhere in the cell, so OCR spacing
-    such as ``47 .`` still reads as 47.
+    such as ``47 .`` still reads as 47.  The division and rounding are done
+    in decimal arithmetic, so a written ``1.45 %`` rounds up to 0.015 exactly
+    as written, whatever its nearest binary double is.
     """
-    value = F.regexp_replace(_col(c), r"[%\s]", "").try_cast("double")
-    return F.round(value / 100, scale)
+    value = F.regexp_replace(_col(c), r"[%\s]", "").try_cast("decimal(38,10)")
+    return F.round(value / F.lit(100), scale).cast("double")
 
 
 def base_name(c: Column | str) -> Column:

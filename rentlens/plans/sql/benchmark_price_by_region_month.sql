@@ -18,13 +18,13 @@ SELECT
   c1 AS area,
   TRY_CAST(trunc(TRY_CAST(regexp_replace(c2, '[$,\s]', '', 'g') AS DECIMAL(38, 10))) AS INTEGER) AS benchmark_price,
   TRY_CAST(c3 AS DOUBLE) AS price_index,
-  round(TRY_CAST(regexp_replace(c4, '[%\s]', '', 'g') AS DOUBLE) / 100, 3) AS "1_month_change_percentage",
-  round(TRY_CAST(regexp_replace(c5, '[%\s]', '', 'g') AS DOUBLE) / 100, 3) AS "3_month_change_percentage",
-  round(TRY_CAST(regexp_replace(c6, '[%\s]', '', 'g') AS DOUBLE) / 100, 3) AS "6_month_change_percentage",
-  round(TRY_CAST(regexp_replace(c7, '[%\s]', '', 'g') AS DOUBLE) / 100, 3) AS "1_year_change_percentage",
-  round(TRY_CAST(regexp_replace(c8, '[%\s]', '', 'g') AS DOUBLE) / 100, 3) AS "3_year_change_percentage",
-  round(TRY_CAST(regexp_replace(c9, '[%\s]', '', 'g') AS DOUBLE) / 100, 3) AS "5_year_change_percentage",
-  round(TRY_CAST(regexp_replace(c10, '[%\s]', '', 'g') AS DOUBLE) / 100, 3) AS "10_year_change_percentage",
+  CAST(round(TRY_CAST(regexp_replace(c4, '[%\s]', '', 'g') AS DECIMAL(38, 10)) * 0.01, 3) AS DOUBLE) AS "1_month_change_percentage",
+  CAST(round(TRY_CAST(regexp_replace(c5, '[%\s]', '', 'g') AS DECIMAL(38, 10)) * 0.01, 3) AS DOUBLE) AS "3_month_change_percentage",
+  CAST(round(TRY_CAST(regexp_replace(c6, '[%\s]', '', 'g') AS DECIMAL(38, 10)) * 0.01, 3) AS DOUBLE) AS "6_month_change_percentage",
+  CAST(round(TRY_CAST(regexp_replace(c7, '[%\s]', '', 'g') AS DECIMAL(38, 10)) * 0.01, 3) AS DOUBLE) AS "1_year_change_percentage",
+  CAST(round(TRY_CAST(regexp_replace(c8, '[%\s]', '', 'g') AS DECIMAL(38, 10)) * 0.01, 3) AS DOUBLE) AS "3_year_change_percentage",
+  CAST(round(TRY_CAST(regexp_replace(c9, '[%\s]', '', 'g') AS DECIMAL(38, 10)) * 0.01, 3) AS DOUBLE) AS "5_year_change_percentage",
+  CAST(round(TRY_CAST(regexp_replace(c10, '[%\s]', '', 'g') AS DECIMAL(38, 10)) * 0.01, 3) AS DOUBLE) AS "10_year_change_percentage",
   CASE WHEN mon <> '' AND instr('JanFebMarAprMayJunJulAugSepOctNovDec', upper(substr(mon, 1, 1)) || lower(substr(mon, 2))) % 3 = 1
        THEN make_date(CAST(yr AS INTEGER),
                       CAST((instr('JanFebMarAprMayJunJulAugSepOctNovDec', upper(substr(mon, 1, 1)) || lower(substr(mon, 2))) + 2) / 3 AS INTEGER), 1)
