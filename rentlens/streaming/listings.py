@@ -1,7 +1,9 @@
 """Listing jobs kept up to date as scrape rows stream in.
 
 Each job reads new listing files from a folder and, once caught up, gives
-the same result as its batch counterpart over all rows seen so far.
+the same result as its batch counterpart over all rows seen so far.  Each
+run processes what has arrived and stops; ``max_files_per_trigger`` splits a
+large backlog into several bounded micro-batches, each committed on its own.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ def clean_listings_stream(
     output: str | None = None,
     checkpoint: str | None = None,
     source: DataFrame | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append cleaned 61-column rows to a table as scrape rows arrive.
 
@@ -33,7 +36,7 @@ def clean_listings_stream(
     Returns the table's summary columns.
     """
     out, ckpt = stream_dirs(spark, "clean_listings_stream", output, checkpoint)
-    rows = source if source is not None else listing_stream(spark, data_dir)
+    rows = source if source is not None else listing_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     query = (
         clean_listing_rows(rows)
         .writeStream.format("parquet")
@@ -53,6 +56,7 @@ def dedupe_listings_stream(
     output: str | None = None,
     checkpoint: str | None = None,
     source: DataFrame | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append the first copy of every ``(id, scrape_id)`` as scrape rows arrive.
 
@@ -62,7 +66,7 @@ def dedupe_listings_stream(
     state store keeps it out of executor memory.
     """
     out, ckpt = stream_dirs(spark, "dedupe_listings_stream", output, checkpoint)
-    rows = source if source is not None else listing_stream(spark, data_dir)
+    rows = source if source is not None else listing_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     query = (
         rows.dropDuplicates(list(LISTING_KEY))
         .writeStream.format("parquet")
@@ -82,6 +86,7 @@ def current_listings_stream(
     target: str | None = None,
     checkpoint: str | None = None,
     source: DataFrame | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Upsert every arriving scrape row into the current-listing table keyed by id.
 
@@ -90,7 +95,7 @@ def current_listings_stream(
     same id never replaces it, and replaying a batch changes nothing.
     """
     out, ckpt = stream_dirs(spark, "current_listings_stream", target, checkpoint)
-    rows = source if source is not None else listing_stream(spark, data_dir)
+    rows = source if source is not None else listing_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     query = (
         rows.writeStream.foreachBatch(lambda df, _: upsert_latest(df, out))
         .option("checkpointLocation", ckpt)
@@ -110,6 +115,7 @@ def listings_per_region_stream(
     output: str | None = None,
     checkpoint: str | None = None,
     source: DataFrame | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running count of listing rows strictly inside each region.
 
@@ -120,7 +126,7 @@ def listings_per_region_stream(
     """
     out, ckpt = stream_dirs(spark, "listings_per_region_stream", output, checkpoint)
     geoms = region_geometries(read_table(spark, data_dir, SHAPES))
-    rows = source if source is not None else listing_stream(spark, data_dir)
+    rows = source if source is not None else listing_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     points = rows.select("latitude", "longitude")
     counts = points_in_regions(points, geoms).groupBy("region").agg(F.count(F.lit(1)).alias("n"))
     query = (
@@ -144,6 +150,7 @@ def price_trend_stream(
     output: str | None = None,
     checkpoint: str | None = None,
     source: DataFrame | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Quarterly average price lines kept up to date as rows stream in.
 
@@ -151,7 +158,7 @@ def price_trend_stream(
     watermark, and a late row still counts in its own quarter.
     """
     out, ckpt = stream_dirs(spark, "price_trend_stream", output, checkpoint)
-    rows = source if source is not None else listing_stream(spark, data_dir)
+    rows = source if source is not None else listing_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     clean = clean_listing_rows(rows)
     entire = F.when(F.col("room_type").contains("Entire"), F.col("price"))
     sums = clean.groupBy(quarter_start("last_scraped").alias("snapshot")).agg(

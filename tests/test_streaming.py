@@ -81,3 +81,19 @@ def test_price_trend_stream_counts_late_rows_in_their_quarter(spark):
         )
 
     _run_waves(spark, streams.price_trend_stream, ["snapshot", "avg_price", "avg_price_entire"], expected)
+
+
+def test_backlog_in_bounded_batches(spark):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    for wave in range(len(WAVES)):
+        _deliver(spark, folder, wave)
+    out = tempfile.mkdtemp(prefix="stream-out-") + "/t"
+    ckpt = tempfile.mkdtemp(prefix="stream-ckpt-")
+    source = file_stream(spark, folder, LISTING_SCHEMA, recursiveFileLookup="true", max_files_per_trigger=1)
+    got = streams.dedupe_listings_stream(spark, folder, out, ckpt, source=source)
+    expected = _all_rows(spark, len(WAVES) - 1).dropDuplicates(["id", "scrape_id"])
+    cols = ["id", "scrape_id", "price"]
+    assert normalise(got.select(*cols).collect()) == normalise(expected.select(*cols).collect())
+    import os
+
+    assert len([n for n in os.listdir(f"{ckpt}/commits") if not n.startswith(".")]) == len(WAVES)
