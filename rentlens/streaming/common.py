@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.sources import fresh_dir
+from rentlens.sources.schemas import LISTING_SCHEMA
 from rentlens.sources.storage import list_names, path_exists
 from rentlens.sources.tables import LISTINGS
 
@@ -34,9 +35,12 @@ def file_stream(
 
 
 def listing_stream(spark: SparkSession, data_dir: str, glob: str | None = None, **kw) -> DataFrame:
-    """The listing scrape rows arriving in ``data_dir`` as a stream."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{LISTINGS}.parquet").schema
-    return file_stream(spark, data_dir, schema, glob or f"{LISTINGS}.parquet", **kw)
+    """The listing scrape rows arriving in ``data_dir`` as a stream of Parquet files.
+
+    ``glob`` picks the files (by default the listing table's own file name);
+    rows are read with the 75-column listing schema.
+    """
+    return file_stream(spark, data_dir, LISTING_SCHEMA, glob or f"{LISTINGS}.parquet", **kw)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -28,6 +28,7 @@ def clean_listings_stream(
     checkpoint: str | None = None,
     source: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Append cleaned 61-column rows to a table as scrape rows arrive.
 
@@ -36,7 +37,7 @@ def clean_listings_stream(
     Returns the table's summary columns.
     """
     out, ckpt = stream_dirs(spark, "clean_listings_stream", output, checkpoint)
-    rows = source if source is not None else listing_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    rows = source if source is not None else listing_stream(spark, data_dir, glob, max_files_per_trigger=max_files_per_trigger)
     query = (
         clean_listing_rows(rows)
         .writeStream.format("parquet")
@@ -57,6 +58,7 @@ def dedupe_listings_stream(
     checkpoint: str | None = None,
     source: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Append the first copy of every ``(id, scrape_id)`` as scrape rows arrive.
 
@@ -66,7 +68,7 @@ def dedupe_listings_stream(
     state store keeps it out of executor memory.
     """
     out, ckpt = stream_dirs(spark, "dedupe_listings_stream", output, checkpoint)
-    rows = source if source is not None else listing_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    rows = source if source is not None else listing_stream(spark, data_dir, glob, max_files_per_trigger=max_files_per_trigger)
     query = (
         rows.dropDuplicates(list(LISTING_KEY))
         .writeStream.format("parquet")
@@ -87,6 +89,7 @@ def current_listings_stream(
     checkpoint: str | None = None,
     source: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Upsert every arriving scrape row into the current-listing table keyed by id.
 
@@ -95,7 +98,7 @@ def current_listings_stream(
     same id never replaces it, and replaying a batch changes nothing.
     """
     out, ckpt = stream_dirs(spark, "current_listings_stream", target, checkpoint)
-    rows = source if source is not None else listing_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    rows = source if source is not None else listing_stream(spark, data_dir, glob, max_files_per_trigger=max_files_per_trigger)
     query = (
         rows.writeStream.foreachBatch(lambda df, _: upsert_latest(df, out))
         .option("checkpointLocation", ckpt)
@@ -116,6 +119,7 @@ def listings_per_region_stream(
     checkpoint: str | None = None,
     source: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Running count of listing rows strictly inside each region.
 
@@ -126,7 +130,7 @@ def listings_per_region_stream(
     """
     out, ckpt = stream_dirs(spark, "listings_per_region_stream", output, checkpoint)
     geoms = region_geometries(read_table(spark, data_dir, SHAPES))
-    rows = source if source is not None else listing_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    rows = source if source is not None else listing_stream(spark, data_dir, glob, max_files_per_trigger=max_files_per_trigger)
     points = rows.select("latitude", "longitude")
     counts = points_in_regions(points, geoms).groupBy("region").agg(F.count(F.lit(1)).alias("n"))
     query = (
@@ -151,6 +155,7 @@ def price_trend_stream(
     checkpoint: str | None = None,
     source: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Quarterly average price lines kept up to date as rows stream in.
 
@@ -158,7 +163,7 @@ def price_trend_stream(
     watermark, and a late row still counts in its own quarter.
     """
     out, ckpt = stream_dirs(spark, "price_trend_stream", output, checkpoint)
-    rows = source if source is not None else listing_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    rows = source if source is not None else listing_stream(spark, data_dir, glob, max_files_per_trigger=max_files_per_trigger)
     clean = clean_listing_rows(rows)
     entire = F.when(F.col("room_type").contains("Entire"), F.col("price"))
     sums = clean.groupBy(quarter_start("last_scraped").alias("snapshot")).agg(
