@@ -19,7 +19,7 @@ from rentlens.operators.stats import approx_distinct, compare_shapes
 from rentlens.sources import fresh_dir, read_table
 from rentlens.sources.sinks import write_table
 from rentlens.sources.tables import DICTIONARY, LISTINGS
-from rentlens.sources.versioned import upsert_latest
+from rentlens.sources.versioned import publish_version, read_current, upsert_latest
 
 SNAPSHOT_SUMMARY_COLUMNS = ("id", "scrape_id", "last_scraped", "host_id", "name", "price", "latitude", "review_scores_rating")
 CURRENT_SUMMARY_COLUMNS = (
@@ -42,19 +42,26 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the clean listing table and check it by reading it back.
 
-    Writes all 61 clean columns (replacing earlier output), reads the table
-    back and compares row and column counts of both sides; a mismatch fails
-    the job.  Returns the stored table's summary columns.
+    Writes all 61 clean columns as the newest version of the table at
+    ``output`` (readers of :func:`read_clean_listings` then see it in place of
+    any earlier output; nothing earlier is deleted), reads it back and
+    compares row and column counts of both sides; a mismatch fails the job.
+    Returns the stored table's summary columns.
     """
     cleaned = clean_listing_rows(listings(spark, data_dir))
     out = output or fresh_dir(spark, "clean_listings")
-    stored = write_table(cleaned, out, mode="overwrite")
+    stored = publish_version(cleaned, out)
     shapes = {r["stage"]: (r["n_rows"], r["n_columns"]) for r in compare_shapes(cleaned, stored).collect()}
     if shapes["written"] != shapes["read_back"]:
         raise RuntimeError(f"clean listing table changed on storage: {shapes}")
     return stored.select(*CLEAN_SUMMARY_COLUMNS)
 
 
+def read_clean_listings(spark: SparkSession, output: str) -> DataFrame | None:
+    """The newest published clean listing table at ``output``."""
+    return read_current(spark, output)
+
+
 def dedupe_listing_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the listing table with repeated scrape rows removed (all 75 columns)."""
     unique = distinct_snapshots(listings(spark, data_dir))

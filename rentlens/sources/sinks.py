@@ -10,7 +10,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     """Write a result as a Parquet table and return the stored table.
 
     The default mode fails when the output already exists, so a published
-    result is never replaced by accident; pass ``overwrite`` to replace it.
+    result is never replaced by accident; to replace results, publish
+    versions (:mod:`rentlens.sources.versioned`).
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -29,7 +30,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     )
 
 
-def write_json_gzip(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_gzip(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write gzip JSON Lines, one part per partition; NULL fields are omitted."""
     df.write.mode(mode).option("compression", "gzip").option("dateFormat", "yyyy-MM-dd").json(path)
 

@@ -1,11 +1,16 @@
-"""A table of current listing rows, kept up to date by upserts.
-
-The table lives in a folder of numbered versions; each upsert writes the
-next version as ``greatest row per id`` over the previous version and the
-new rows, and a version counts only once its write has committed.  Keeping
-the greatest ``(last_scraped, scrape_id)`` row is idempotent and ignores
-arrival order, so replaying rows after a failure, or re-applying a scrape,
-leaves the table as it was.
+"""Tables that are replaced or upserted by publishing numbered versions.
+
+A table folder holds ``v=00000001``, ``v=00000002``, ...; a version counts
+once its write has committed (Spark's ``_SUCCESS`` marker), and readers take
+the newest committed one.  Publishing never deletes anything: a new version
+is written beside the old ones, and a half-written version left by a crash is
+skipped by readers and passed over by the next publish.
+
+The current-listing table is kept this way: each upsert publishes ``greatest
+row per id`` over the previous version and the new rows.  Keeping the
+greatest ``(last_scraped, scrape_id)`` is idempotent and ignores arrival
+order, so replaying rows after a failure, or re-applying a scrape, leaves the
+table as it was.
 """
 
 from __future__ import annotations
@@ -18,35 +23,43 @@ from rentlens.sources.storage import list_names, path_exists
 _PREFIX = "v="
 
 
-def _committed_versions(spark: SparkSession, target: str) -> list[int]:
-    versions = []
+def _versions(spark: SparkSession, target: str) -> tuple[list[int], int]:
+    committed, highest = [], 0
     for name in list_names(spark, target):
-        if name.startswith(_PREFIX) and path_exists(spark, f"{target}/{name}/_SUCCESS"):
-            versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
+        if not name.startswith(_PREFIX) or not name[len(_PREFIX):].isdigit():
+            continue
+        number = int(name[len(_PREFIX):])
+        highest = max(highest, number)
+        if path_exists(spark, f"{target}/{name}/_SUCCESS"):
+            committed.append(number)
+    return sorted(committed), highest
+
+
+def _path(target: str, number: int) -> str:
+    return f"{target}/{_PREFIX}{number:08d}"
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest committed version of the table, or None if there is none."""
-    versions = _committed_versions(spark, target)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{target}/{_PREFIX}{versions[-1]:08d}")
+    """The newest committed version of the table, or None if there is none."""
+    committed, _ = _versions(spark, target)
+    return spark.read.parquet(_path(target, committed[-1])) if committed else None
+
+
+def publish_version(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as the table's next version and return the stored copy."""
+    spark = df.sparkSession
+    _, highest = _versions(spark, target)
+    path = _path(target, highest + 1)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def upsert_latest(updates: DataFrame, target: str) -> DataFrame:
     """Merge rows into the table at ``target`` keeping the latest row per id.
 
-    Returns the newly stored version.  A half-written version left by a
-    crash is replaced, never read.
+    Returns the newly published version.
     """
     spark = updates.sparkSession
-    versions = _committed_versions(spark, target)
-    merged = updates
-    if versions:
-        current = spark.read.parquet(f"{target}/{_PREFIX}{versions[-1]:08d}")
-        merged = current.unionByName(updates.select(*current.columns))
-    nxt = (versions[-1] + 1) if versions else 1
-    path = f"{target}/{_PREFIX}{nxt:08d}"
-    latest_per_listing(merged).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    current = read_current(spark, target)
+    merged = updates if current is None else current.unionByName(updates.select(*current.columns))
+    return publish_version(latest_per_listing(merged), target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from rentlens.sources.schemas import LISTING_SCHEMA
 from rentlens.sources.storage import list_names, path_exists
 from rentlens.sources.tables import LISTINGS
 
-_BATCH = "batch="
+_BATCH = "batch-"
 
 
 def file_stream(
@@ -56,18 +57,37 @@ def stream_dirs(spark: SparkSession, label: str, output: str | None, checkpoint:
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its batch id; a replay overwrites them."""
-    df.write.mode("overwrite").parquet(f"{output}/{_BATCH}{batch_id:010d}")
+    """Write one micro-batch's rows to a new folder named by its batch id.
+
+    A batch replayed after a failure writes the same rows to another folder
+    of the same id; readers take one committed folder per id, so nothing is
+    deleted and no row counts twice.
+    """
+    df.write.mode("errorifexists").parquet(f"{output}/{_BATCH}{batch_id:010d}-{uuid.uuid4().hex}")
+
+
+def committed_batches(spark: SparkSession, output: str) -> dict[int, str]:
+    """One committed folder per batch id written by :func:`write_batch`."""
+    chosen: dict[int, str] = {}
+    for name in list_names(spark, output):
+        if not name.startswith(_BATCH):
+            continue
+        number = name[len(_BATCH):].split("-", 1)[0]
+        if number.isdigit() and int(number) not in chosen and path_exists(spark, f"{output}/{name}/_SUCCESS"):
+            chosen[int(number)] = f"{output}/{name}"
+    return chosen
 
 
 def latest_batch(spark: SparkSession, output: str) -> DataFrame | None:
-    """The rows of the highest committed batch folder, or None before any batch."""
-    done = [
-        n for n in list_names(spark, output) if n.startswith(_BATCH) and path_exists(spark, f"{output}/{n}/_SUCCESS")
-    ]
-    if not done:
-        return None
-    return spark.read.parquet(f"{output}/{max(done)}")
+    """The rows of the highest committed batch, or None before any batch."""
+    done = committed_batches(spark, output)
+    return spark.read.parquet(done[max(done)]) if done else None
+
+
+def all_batches(spark: SparkSession, output: str) -> DataFrame | None:
+    """The rows of every committed batch, each batch once, or None before any batch."""
+    done = committed_batches(spark, output)
+    return spark.read.parquet(*[done[k] for k in sorted(done)]) if done else None
 
 
 def for_each_batch(handler: Callable[[DataFrame, int], None]):

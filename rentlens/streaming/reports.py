@@ -9,7 +9,17 @@ from rentlens.operators.ordering import number_lines
 from rentlens.plans.reports import HISTORY_COLUMNS, price_history_rows
 from rentlens.sources.files import relative_path
 from rentlens.sources.schemas import REPORT_CELLS_SCHEMA
-from rentlens.streaming.common import file_stream, run_until_caught_up, stream_dirs, write_batch
+from rentlens.streaming.common import all_batches, file_stream, run_until_caught_up, stream_dirs, write_batch
+
+
+def lines_schema():
+    """Schema of report lines: file, position and the eleven cells."""
+    from pyspark.sql import types as T
+
+    return T.StructType(
+        [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())]
+        + REPORT_CELLS_SCHEMA.fields
+    )
 
 
 def price_index_history_incremental(
@@ -40,4 +50,7 @@ def price_index_history_incremental(
         lines.writeStream.foreachBatch(append).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
     )
     run_until_caught_up(query)
-    return spark.read.parquet(out).select(*HISTORY_COLUMNS)
+    history_rows = all_batches(spark, out)
+    if history_rows is None:
+        return spark.createDataFrame([], price_history_rows(spark.createDataFrame([], lines_schema())).schema)
+    return history_rows.select(*HISTORY_COLUMNS)

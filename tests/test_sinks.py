@@ -23,3 +23,29 @@ def test_write_table_fails_if_output_exists(spark):
     with pytest.raises(Exception):
         write_table(df, path)
     assert write_table(df, path, mode="overwrite").count() == 1
+
+
+def test_versions_never_delete_and_skip_half_written(spark):
+    import datetime
+    import os
+
+    from rentlens.sources.versioned import publish_version, read_current, upsert_latest
+
+    target = tempfile.mkdtemp(prefix="versions-") + "/t"
+    d = datetime.date
+    rows = spark.createDataFrame(
+        [(1, 10, d(2023, 3, 1), "a"), (1, 20, d(2023, 6, 1), "b"), (2, 10, d(2023, 3, 1), "c")],
+        "id bigint, scrape_id bigint, last_scraped date, name string",
+    )
+    first = sorted(tuple(r) for r in upsert_latest(rows, target).collect())
+    assert first == [(1, 20, d(2023, 6, 1), "b"), (2, 10, d(2023, 3, 1), "c")]
+    # Re-applying the same rows changes nothing.
+    assert sorted(tuple(r) for r in upsert_latest(rows, target).collect()) == first
+    # A version left half-written by a crash is skipped, kept, and passed over.
+    os.makedirs(f"{target}/v=00000003")
+    assert sorted(tuple(r) for r in read_current(spark, target).collect()) == first
+    older = spark.createDataFrame([(1, 5, d(2022, 1, 1), "old")], rows.schema)
+    assert sorted(tuple(r) for r in upsert_latest(older, target).collect()) == first
+    assert sorted(os.listdir(target)) == ["v=00000001", "v=00000002", "v=00000003", "v=00000004"]
+    replaced = publish_version(rows.limit(1), target)
+    assert replaced.count() == 1 and read_current(spark, target).count() == 1
