@@ -72,7 +72,7 @@ def rating_drivers(spark: SparkSession, data_dir: str, output: str | None = None
     """Publish the importance of each of the eight features, fitted on all model rows."""
     rows = model_rows(spark, data_dir).cache()
     try:
-        importances = feature_importances(spark, fit_rating_model(rows))
+        importances = feature_importances(spark, fit_rating_model(rows, n_rows=rows.count()))
     finally:
         rows.unpersist()
     return write_table(importances, output or fresh_dir(spark, "rating_drivers"))
@@ -80,7 +80,8 @@ def rating_drivers(spark: SparkSession, data_dir: str, output: str | None = None
 
 def _split_fit(spark: SparkSession, data_dir: str, seed: int):
     rows = model_rows(spark, data_dir).withColumn("split", split_column(seed)).cache()
-    model = fit_rating_model(rows.where(F.col("split") == "train"), seed)
+    train = rows.where(F.col("split") == "train")
+    model = fit_rating_model(train, seed, n_rows=train.count())
     return rows, model
 
 
@@ -114,10 +115,12 @@ def rating_drivers_per_scrape(spark: SparkSession, data_dir: str, max_parallel:
     Spark job; several fits are submitted at once so the cluster stays busy.
     """
     rows = reviewed_rows(_clean(spark, data_dir), scraped_on=None).cache()
-    runs = [r["scrape_id"] for r in rows.select("scrape_id").distinct().collect()]
+    # One row per scrape run: the runs and their sizes.
+    sizes = {r["scrape_id"]: r["count"] for r in rows.groupBy("scrape_id").count().collect()}
+    runs = list(sizes)
 
     def fit(run: int) -> DataFrame:
-        model = fit_rating_model(rows.where(F.col("scrape_id") == run))
+        model = fit_rating_model(rows.where(F.col("scrape_id") == run), n_rows=sizes[run])
         return feature_importances(spark, model).select(F.lit(run).cast("bigint").alias("scrape_id"), "*")
 
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
