@@ -24,7 +24,7 @@ from rentlens.operators.spatial import (
 )
 from rentlens.operators.stats import nearest_rank
 from rentlens.sources import fresh_dir, read_table
-from rentlens.sources.sinks import write_json_map
+from rentlens.sources.sinks import read_json_map, write_json_map
 from rentlens.sources.tables import ALIASES, LISTINGS, SHAPES
 
 
@@ -59,11 +59,13 @@ def region_counts(points: DataFrame, geoms: RegionIndex) -> DataFrame:
 def listings_per_region(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Listing rows strictly inside each region (repeats count each time), zeros included.
 
-    The counts are also written as one JSON object mapping region to count.
+    The counts are written as one JSON object mapping region to count, and
+    the stored object is returned as rows, so the join runs once.
     """
     counts = region_counts(_points(spark, data_dir, [], dedupe=False), regions(spark, data_dir))
-    write_json_map(counts, "region", "n", output or fresh_dir(spark, "listings_per_region"))
-    return counts
+    path = output or fresh_dir(spark, "listings_per_region")
+    write_json_map(counts, "region", "n", path)
+    return read_json_map(spark, path).select(F.col("key").alias("region"), F.col("value").alias("n"))
 
 
 def region_listing_counts_by_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
