@@ -16,7 +16,6 @@ from rentlens.operators.cleaning import (
 )
 
 LISTING_KEY = ("id", "scrape_id")
-_NARROW = 16
 ENTIRE_HOME = "Entire home/apt"
 
 # Columns a caller sees of the clean listing table.
@@ -67,16 +66,15 @@ def cleaned_price(df: DataFrame) -> Column:
 
 
 def distinct_snapshots(df: DataFrame) -> DataFrame:
-    """Collapse exact repeats of scrape rows.
+    """Collapse exact repeats of scrape rows (NULL equal to NULL).
 
-    Rows that agree on ``(id, scrape_id)`` are copies of each other.  A narrow
-    projection is de-duplicated on all its columns with a hash aggregate
-    (repeats collapse map-side before the shuffle); a wide one on the key
-    pair, so long text columns are carried but never hashed.
+    A hash aggregate on all columns collapses copies within each task
+    before the shuffle, so even a group of copies holding a large share of
+    the rows reaches the final step as a handful of partial rows.  It is also
+    faster than keeping the first row per ``(id, scrape_id)``, which needs a
+    sort because its text buffers are not fixed-width.
     """
-    if len(df.columns) <= _NARROW:
-        return df.distinct()
-    return df.dropDuplicates(list(LISTING_KEY))
+    return df.distinct()
 
 
 def scrape_dates(df: DataFrame) -> DataFrame:
