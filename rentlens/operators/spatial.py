@@ -124,18 +124,23 @@ def _index_stats(regions: DataFrame) -> _IndexStats:
 
 
 def choose_cell_size(regions: DataFrame) -> float:
-    """A power-of-two grid cell about half the median polygon's extent.
+    """A power-of-two grid cell about an eighth of the median polygon's extent.
 
-    Typical polygons then cover a handful of cells, so points meet few
-    candidate regions and region cells stay few.
+    Typical polygons then cover some tens of cells, most of them wholly
+    inside, while a point still meets only the few regions around it.
     """
     return _cell_size_for(_index_stats(regions))
 
 
+# Grid cells across a median polygon: finer cells leave more cells wholly
+# inside a polygon, where points need no edge test.
+CELLS_ACROSS = 8
+
+
 def _cell_size_for(stats: _IndexStats) -> float:
     if not stats.median_extent:
         return DEFAULT_CELL_SIZE
-    return float(2.0 ** math.floor(math.log2(stats.median_extent / 2)))
+    return float(2.0 ** math.floor(math.log2(stats.median_extent / CELLS_ACROSS)))
 
 
 @dataclass(frozen=True)
@@ -143,8 +148,9 @@ class RegionIndex:
     """Regions ready for point matching.
 
     ``shapes``: ``region, polygons`` (raw rings) and ``parts`` (one edge array
-    per polygon, holes included); ``cells``: ``region, cx, cy`` for every grid
-    cell a polygon's bounding box covers; ``cell_size``: the grid spacing;
+    per polygon, holes included); ``cells``: ``region, cx, cy, interior`` for
+    every grid cell a polygon's bounding box covers that is not wholly
+    outside it (``interior`` when wholly inside); ``cell_size``: the grid spacing;
     ``broadcast``: whether the checked size allows sending both to every task.
     """
 
@@ -157,11 +163,36 @@ class RegionIndex:
         return self.shapes.select(*cols)
 
 
+def _touches_box(e: Column, bx0: Column, bx1: Column, by0: Column, by1: Column) -> Column:
+    """Whether an edge meets a closed box: bounding boxes overlap and the
+    edge's line does not leave all four corners strictly on one side.
+    Touching corners count, so the test errs toward "meets"."""
+    overlap = (
+        (F.greatest(e["x1"], e["x2"]) >= bx0)
+        & (F.least(e["x1"], e["x2"]) <= bx1)
+        & (F.greatest(e["y1"], e["y2"]) >= by0)
+        & (F.least(e["y1"], e["y2"]) <= by1)
+    )
+    sides = [_cross(e, cx, cy) for cx in (bx0, bx1) for cy in (by0, by1)]
+    all_above = sides[0] > 0
+    all_below = sides[0] < 0
+    for side in sides[1:]:
+        all_above = all_above & (side > 0)
+        all_below = all_below & (side < 0)
+    return overlap & ~(all_above | all_below)
+
+
 def region_geometries(shapes: DataFrame, cell_size: float | None = None) -> RegionIndex:
     """Current regions with their polygons as edge arrays, and their grid cells.
 
     Regions are named by feature name; the current features of one name are
     merged.  Without a ``cell_size`` one is chosen from the data.
+
+    Each cell of a polygon's bounding box is classified once, on this small
+    side of the join: a cell no edge touches lies wholly inside or wholly
+    outside the polygon (decided at its centre), so outside cells are
+    dropped and points in inside cells match without any edge test; only
+    cells an edge touches keep the full test.
     """
     current = current_features(shapes).select(
         F.col("name").alias("region"), polygons_from_geojson(F.col("geometry")).alias("polygons")
@@ -189,10 +220,20 @@ def region_geometries(shapes: DataFrame, cell_size: float | None = None) -> Regi
         "polygons",
         F.transform("polygons", lambda p: F.flatten(F.transform(p, _ring_edges))).alias("parts"),
     )
+    part_cells_rows = regions.select("region", F.explode("polygons").alias("p")).select(
+        "region", F.flatten(F.transform("p", _ring_edges)).alias("edges"), F.inline(part_cells(F.col("p")))
+    )
+    bx0, by0 = F.col("cx") * size, F.col("cy") * size
+    bx1, by1 = bx0 + size, by0 + size
+    touched = F.exists("edges", lambda e: _touches_box(e, bx0, bx1, by0, by1))
+    mx, my = bx0 + size / 2, by0 + size / 2
+    centre_inside = F.size(F.filter("edges", lambda e: _crosses_right(e, mx, my))) % 2 == 1
+    state = F.when(touched, 1).when(centre_inside, 2).otherwise(0)
     cells = (
-        regions.select("region", F.explode("polygons").alias("p"))
-        .select("region", F.inline(part_cells(F.col("p"))))
-        .distinct()
+        part_cells_rows.groupBy("region", "cx", "cy")
+        .agg(F.max(state).alias("_state"))
+        .where(F.col("_state") > 0)
+        .select("region", "cx", "cy", (F.col("_state") == 2).alias("interior"))
     )
     return RegionIndex(geoms, cells, size, small)
 
@@ -251,4 +292,6 @@ def points_in_regions(
     )
     candidates = located.join(cells, ["_cx", "_cy"], "inner").drop("_cx", "_cy")
     matched = candidates.join(shapes, candidates["region"] == shapes["_region"], "inner")
-    return matched.where(strictly_inside(F.col("parts"), F.col(x), F.col(y))).drop("_region", "parts")
+    # Interior cells decide the match alone; the edge test runs only in cells an edge touches.
+    inside = F.col("interior") | strictly_inside(F.col("parts"), F.col(x), F.col(y))
+    return matched.where(inside).drop("_region", "parts", "interior")

@@ -71,7 +71,7 @@ def test_later_feature_replaces_earlier(spark):
 def test_polygon_area(spark):
     regions = region_geometries(_shapes(spark, FEATURES))
     areas = {r["region"]: r["a"] for r in regions.select("region", polygon_area(F.col("polygons")).alias("a")).collect()}
-    assert regions.cell_size == 1.0
+    assert regions.cell_size == 0.25
     assert areas == {"A": 15.0, "B": 12.0, "C": 3.0, "D": 1.0}
 
 
