@@ -295,3 +295,30 @@ def points_in_regions(
     # Interior cells decide the match alone; the edge test runs only in cells an edge touches.
     inside = F.col("interior") | strictly_inside(F.col("parts"), F.col(x), F.col(y))
     return matched.where(inside).drop("_region", "parts", "interior")
+
+
+def count_containing(
+    points: DataFrame,
+    regions: RegionIndex,
+    keys: list[str],
+    x: str = "longitude",
+    y: str = "latitude",
+) -> DataFrame:
+    """Every located point with ``n_regions``, the number of regions strictly containing it.
+
+    Points keep their rows even when no region is near (left joins), and the
+    count is one grouping by ``keys`` (which must identify a point), so the
+    point side is shuffled once.
+    """
+    size = regions.cell_size
+    shapes = regions.shapes.select(F.col("region").alias("_region"), "parts")
+    cells = regions.cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"})
+    if regions.broadcast:
+        shapes, cells = F.broadcast(shapes), F.broadcast(cells)
+    located = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumns(
+        {"_cx": cell_of(F.col(x), size), "_cy": cell_of(F.col(y), size)}
+    )
+    candidates = located.join(cells, ["_cx", "_cy"], "left")
+    matched = candidates.join(shapes, candidates["region"] == shapes["_region"], "left")
+    inside = F.col("region").isNotNull() & (F.col("interior") | strictly_inside(F.col("parts"), F.col(x), F.col(y)))
+    return matched.groupBy(*keys).agg(F.count_if(inside).cast("int").alias("n_regions"))

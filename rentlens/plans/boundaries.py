@@ -17,6 +17,7 @@ from rentlens.operators.crosswalk import crosswalk_join
 from rentlens.operators.listings import distinct_snapshots
 from rentlens.operators.spatial import (
     RegionIndex,
+    count_containing,
     current_features,
     points_in_regions,
     polygon_area,
@@ -94,12 +95,7 @@ def listings_with_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _containment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct located listing row with the number of regions containing it."""
     points = _points(spark, data_dir, ["id", "scrape_id"], dedupe=True)
-    inside = points_in_regions(points, regions(spark, data_dir)).groupBy("id", "scrape_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_regions")
-    )
-    return points.join(inside, ["id", "scrape_id"], "left").withColumn(
-        "n_regions", F.coalesce("n_regions", F.lit(0))
-    )
+    return count_containing(points, regions(spark, data_dir), ["id", "scrape_id", "latitude", "longitude"])
 
 
 def listings_outside_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +105,13 @@ def listings_outside_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listings_in_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing rows inside two or more overlapping regions."""
-    points = _points(spark, data_dir, ["id", "scrape_id"], dedupe=True)
-    inside = points_in_regions(points, regions(spark, data_dir)).groupBy("id", "scrape_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_regions")
-    )
-    return inside.where(F.col("n_regions") >= 2)
+    """Listing rows inside two or more overlapping regions.
+
+    Counting by the same columns the de-duplication used lets both share one
+    shuffle of the point rows.
+    """
+    counted = _containment_counts(spark, data_dir)
+    return counted.where(F.col("n_regions") >= 2).select("id", "scrape_id", "n_regions")
 
 
 def listing_density_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
