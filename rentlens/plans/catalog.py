@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "report_month_coverage": reports.report_month_coverage,
     "report_area_coverage": reports.report_area_coverage,
     "region_market_overview": overview.region_market_overview,
+    "short_term_vs_long_term_rent": overview.short_term_vs_long_term_rent,
     # boundaries
     "current_region_boundaries": boundaries.current_region_boundaries,
     "listings_per_region": boundaries.listings_per_region,

@@ -52,3 +52,26 @@ def region_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_nightly_price",
         "composite_price",
     )
+
+
+# Nights in the month used to compare nightly prices with monthly rents.
+NIGHTS_PER_MONTH = 30
+
+
+def short_term_vs_long_term_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether short-term renting out-earns long-term letting, per region and year.
+
+    ``monthly_short_term`` is thirty nights at the region's mean nightly
+    price; ``ratio`` divides it by the mean long-term average rent.  Only
+    regions and years with both figures appear.
+    """
+    overview = region_market_overview(spark, data_dir)
+    both = overview.where(F.col("avg_nightly_price").isNotNull() & F.col("average_rent").isNotNull())
+    monthly = F.col("avg_nightly_price") * NIGHTS_PER_MONTH
+    return both.select(
+        "region_name",
+        "year",
+        "average_rent",
+        monthly.alias("monthly_short_term"),
+        F.when(F.col("average_rent") != 0, monthly / F.col("average_rent")).alias("ratio"),
+    )
