@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rentlens.functions import base_name, file_folder, grouped_number_to_double, survey_year
 from rentlens.operators.cleaning import drop_flag_columns, drop_trailing_null_column, marker_to_value
 from rentlens.operators.crosswalk import alias_bridge, crosswalk_join, join_measures
+from rentlens.operators.stats import grouped_means
 from rentlens.sources import fresh_dir, read_table
 from rentlens.sources.schemas import SURVEY_MEASURES
 from rentlens.sources.sinks import write_table
@@ -77,8 +78,8 @@ def rent_by_region_rows(survey: DataFrame, aliases: DataFrame) -> DataFrame:
     med = survey.where(F.col("statistic") == "median").select(*keys, measure_value("total").alias("median_total"))
     pairs = join_measures(avg, med, keys)
     matched = crosswalk_join(pairs, aliases, "area", "survey")
-    return matched.groupBy("region_name", "survey_year").agg(
-        F.avg("median_total").alias("median_rent"), F.avg("average_total").alias("average_rent")
+    return grouped_means(
+        matched, ["region_name", "survey_year"], {"median_rent": "median_total", "average_rent": "average_total"}
     )
 
 
@@ -92,9 +93,7 @@ def bedroom_rent_by_region(spark: SparkSession, data_dir: str, output: str | Non
     """Publish mean average rent by bedroom count per region and survey year."""
     rows = survey_rows(spark, data_dir).where(F.col("statistic") == "average")
     matched = crosswalk_join(rows, read_table(spark, data_dir, ALIASES), "area", "survey")
-    result = matched.groupBy("region_name", "survey_year").agg(
-        *[F.avg(measure_value(m)).alias(m) for m in SURVEY_MEASURES]
-    )
+    result = grouped_means(matched, ["region_name", "survey_year"], {m: measure_value(m) for m in SURVEY_MEASURES})
     return write_table(result, output or fresh_dir(spark, "bedroom_rent_by_region"))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -88,10 +87,3 @@ def all_batches(spark: SparkSession, output: str) -> DataFrame | None:
     """The rows of every committed batch, each batch once, or None before any batch."""
     done = committed_batches(spark, output)
     return spark.read.parquet(*[done[k] for k in sorted(done)]) if done else None
-
-
-def for_each_batch(handler: Callable[[DataFrame, int], None]):
-    def run(df: DataFrame, batch_id: int) -> None:
-        handler(df, batch_id)
-
-    return run
