@@ -68,3 +68,30 @@ def test_small_operators(spark):
     assert means == {"q1": 75.0, "q2": 0.0}
     cond = dict(tuple(r) for r in conditional_mean_per_snapshot(df, "s", "price", F.col("room").contains("Entire")).collect())
     assert cond == {"q1": 100.0, "q2": 0.0}
+
+
+def test_trimmed_exports_count_blank_records(spark):
+    from rentlens.sources.files import read_trimmed_survey_exports
+
+    root = tempfile.mkdtemp(prefix="trim-")
+    header = "Area,Bachelor,r1,One,r2,Two,r3,Three,r4,Total,r5,blank"
+    data = "Área Nord,\"1,204\",a ,**,,2,b ,3,c ,4,d ,"
+    notes = ["Notes", "", "n2", "n3", "n4", "n5", "n6", "n7", "n8"]  # nine records, one of them blank
+    files = {
+        "eleven.csv": ["t1", "t2"] + notes,  # nothing survives
+        "twelve.csv": ["t1", "t2", header] + notes,  # only the header survives
+        "full.csv": ["t1", "t2", header, data, data] + notes,
+    }
+    for name, records in files.items():
+        with open(os.path.join(root, name), "w", encoding="latin-1") as fh:
+            fh.write("\n".join(records) + "\n")
+    rows = read_trimmed_survey_exports(spark, root).orderBy("release", "line_no").collect()
+    assert [(r["release"], r["line_no"]) for r in rows] == [("full.csv", 1), ("full.csv", 2)]
+    first = rows[0]
+    assert (first["area"], first["bachelor"], first["bachelor_rel"], first["one_bedroom"], first["one_bedroom_rel"]) == (
+        "Área Nord",
+        "1,204",
+        "a ",
+        "**",
+        None,
+    )
