@@ -97,3 +97,36 @@ def test_backlog_in_bounded_batches(spark):
     import os
 
     assert len([n for n in os.listdir(f"{ckpt}/commits") if not n.startswith(".")]) == len(WAVES)
+
+
+def test_region_count_stream_across_waves(spark):
+    import json
+
+    from rentlens.operators.spatial import region_geometries
+    from rentlens.plans.boundaries import region_counts
+
+    def square(x0, y0, x1, y1):
+        return [[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]
+
+    # Made-up boundaries: A holds the point (0.5, 0.5) used by every wave's rows; B is empty.
+    shapes = spark.createDataFrame(
+        [
+            ("c.geojson", 0, "A", "Polygon", json.dumps({"type": "Polygon", "coordinates": [square(0, 0, 1, 1)]}), "{}"),
+            ("c.geojson", 1, "B", "Polygon", json.dumps({"type": "Polygon", "coordinates": [square(5, 5, 6, 6)]}), "{}"),
+        ],
+        "collection string, feature_pos int, name string, geometry_type string, geometry string, properties string",
+    )
+    tables = tempfile.mkdtemp(prefix="tables-")
+    shapes.write.parquet(f"{tables}/region_shapes.parquet")
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="stream-out-") + "/t"
+    ckpt = tempfile.mkdtemp(prefix="stream-ckpt-")
+    index = region_geometries(shapes)
+    for wave in range(len(WAVES)):
+        _deliver(spark, folder, wave)
+        got = streams.listings_per_region_stream(spark, tables, out, ckpt, source=_source(spark, folder))
+        expected = region_counts(_all_rows(spark, wave), index)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect()), wave
+    again = streams.listings_per_region_stream(spark, tables, out, ckpt, source=_source(spark, folder))
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in expected.collect())
+    assert dict(tuple(r) for r in again.collect())["B"] == 0
