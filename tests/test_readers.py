@@ -74,6 +74,7 @@ def test_trimmed_exports_count_blank_records(spark):
     from rentlens.sources.files import read_trimmed_survey_exports
 
     root = tempfile.mkdtemp(prefix="trim-")
+    # Made-up export records for the test.
     header = "Area,Bachelor,r1,One,r2,Two,r3,Three,r4,Total,r5,blank"
     data = "Área Nord,\"1,204\",a ,**,,2,b ,3,c ,4,d ,"
     notes = ["Notes", "", "n2", "n3", "n4", "n5", "n6", "n7", "n8"]  # nine records, one of them blank
