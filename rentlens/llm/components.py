@@ -1,0 +1,38 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rentlens.llm.tables import stored
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (``u``, ``v``) with the smallest node it can reach.
+
+    Returns ``node`` and ``root``.  Each round maps every node to the smallest
+    of itself and its neighbours and contracts the edges by that map, until no
+    edge is left; the number of nodes with edges at least halves each round.
+    All steps are joins and grouped minima with map-side aggregation, so a
+    node with very many edges is no burden for one task.
+    """
+    edges = stored(edges.where("u != v").distinct(), "edges")
+    labels = None
+    while not edges.isEmpty():
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        step = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("to")), "node-map")
+        if labels is None:
+            labels = step.select(F.col("u").alias("node"), F.col("to").alias("root"))
+        else:
+            labels = stored(
+                labels.join(step, labels["root"] == step["u"], "left").select("node", F.coalesce("to", "root").alias("root")),
+                "node-labels",
+            )
+        left = step.select(F.col("u"), F.col("to").alias("u_to"))
+        right = step.select(F.col("u").alias("v"), F.col("to").alias("v_to"))
+        edges = stored(
+            edges.join(left, "u").join(right, "v").select(F.col("u_to").alias("u"), F.col("v_to").alias("v")).where("u != v").distinct(),
+            "edges",
+        )
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")) if labels is None else labels
