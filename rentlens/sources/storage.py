@@ -2,12 +2,13 @@
 
 Jobs that write tables, checkpoints or stream progress place them under the
 session's ``spark.checkpoint.dir``, which on a cluster names a folder every
-executor can reach.  Only when the session names none (a local run or a
-test) is a local folder made and recorded on the session.
+executor can reach.  When the session names none, a local run makes a local
+folder and records it on the session; on a cluster that is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,6 +23,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="rentlens-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
