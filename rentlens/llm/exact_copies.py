@@ -7,9 +7,8 @@ and a few that do not.  In the second pass only the rows that this filter
 reports are shuffled and compared by their SHA-256 digest; all others are
 single for certain and pass straight through.
 
-The filter has ``BITS_PER_ROW`` bits for each row up to ``MAX_FILTER_BYTES``.
-Beyond that size it reports more single rows as possible copies: they are
-shuffled too, and the result stays the same.
+The filter's size is bounded.  A table too large for it has more single rows
+reported as possible copies: they are shuffled too, and the result stays the same.
 
 Texts are equal when they are identical after lower-casing A-Z; a NULL text
 counts as empty.  Of equal texts the row with the largest id stays; a NULL id
@@ -18,94 +17,12 @@ ranks below all others.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.llm.bloom import MAX_FILTER_BYTES, build_filter, tester
 from rentlens.llm.tables import ascii_lower, stored
 
-BITS_PER_ROW = 16
-MAX_FILTER_BYTES = 32 << 20
-_PIECE_BYTES = 1 << 16
-
-
-def _bit_positions(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two filter bits of each hash; ``bits`` is a power of two."""
-    h = hashes.view(np.uint64)
-    mask = np.uint64(bits - 1)
-    return h & mask, (h * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)) & mask
-
-
-def _add(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> None:
-    for pos in _bit_positions(hashes, bits):
-        np.bitwise_or.at(bitmap, pos >> np.uint64(3), np.left_shift(1, pos & np.uint64(7)).astype(np.uint8))
-
-
-def _has(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
-    found = np.ones(len(hashes), dtype=bool)
-    for pos in _bit_positions(hashes, bits):
-        found &= (bitmap[pos >> np.uint64(3)] >> (pos & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    return found
-
-
-def repeat_filter(hashes: DataFrame, rows: int, max_bytes: int = MAX_FILTER_BYTES) -> np.ndarray:
-    """Bloom filter of the values that occur at least twice in a column of longs.
-
-    Each task sends only the pieces of its filters that have bits set, and the
-    pieces are merged in separate groups.  The merged filter, at most
-    ``max_bytes`` long, comes back to the caller.
-    """
-    size = 1024
-    while size * 8 < rows * BITS_PER_ROW and size * 2 <= max_bytes:
-        size *= 2
-    piece = min(size, _PIECE_BYTES)
-    name = hashes.columns[0]
-
-    def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, again = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
-        for frame in frames:
-            values, counts = np.unique(frame[name].to_numpy(np.int64), return_counts=True)
-            _add(again, values[(counts > 1) | _has(seen, values, size * 8)], size * 8)
-            _add(seen, values, size * 8)
-        for i in range(0, size, piece):
-            if seen[i : i + piece].any():
-                yield pd.DataFrame(
-                    {"piece": [i // piece], "seen": [seen[i : i + piece].tobytes()], "again": [again[i : i + piece].tobytes()]}
-                )
-
-    def merge(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, again = np.zeros(piece, np.uint8), np.zeros(piece, np.uint8)
-        for frame in frames:
-            for s, a in zip(frame["seen"], frame["again"]):
-                s = np.frombuffer(s, np.uint8)
-                again |= np.frombuffer(a, np.uint8) | (seen & s)
-                seen |= s
-        yield pd.DataFrame({"piece": [key[0]], "again": [again.tobytes()]})
-
-    pieces = (
-        hashes.mapInPandas(fill, "piece int, seen binary, again binary")
-        .groupBy("piece")
-        .applyInPandas(merge, "piece int, again binary")
-    )
-    merged = np.zeros(size, np.uint8)
-    for row in pieces.toLocalIterator():
-        merged[row["piece"] * piece : (row["piece"] + 1) * piece] = np.frombuffer(row["again"], np.uint8)
-    return merged
-
-
-def _tester(spark, bitmap: np.ndarray):
-    shared = spark.sparkContext.broadcast(bitmap)
-
-    @F.pandas_udf("boolean")
-    def maybe_repeated(hashes: pd.Series) -> pd.Series:
-        return pd.Series(_has(shared.value, hashes.to_numpy(np.int64), len(shared.value) * 8))
-
-    return maybe_repeated
-
-
 def _normal(text: Column) -> Column:
     return ascii_lower(F.coalesce(text, F.lit("")))
 
@@ -125,8 +42,8 @@ def mark_copies(
         .withColumn("hash", F.xxhash64("digest")),
         "text-digests",
     )
-    tester = _tester(docs.sparkSession, repeat_filter(digests.select("hash"), digests.count(), max_filter_bytes))
-    tested = digests.withColumn("maybe", tester("hash"))
+    repeats = build_filter(digests.select("hash"), digests.count(), repeated=True, max_bytes=max_filter_bytes)
+    tested = digests.withColumn("maybe", tester(docs.sparkSession, repeats)("hash"))
     single = tested.where(~F.col("maybe")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
@@ -153,8 +70,8 @@ def drop_copies(
     rows = docs.select(F.struct("*").alias("row"), _normal(F.col(text_col)).alias("normal"))
     hashed = rows.select("row", F.xxhash64("normal").alias("hash"), F.unhex(F.sha2("normal", 256)).alias("digest"))
     hashes = stored(hashed.select("hash"), "text-hashes")
-    tester = _tester(docs.sparkSession, repeat_filter(hashes, hashes.count(), max_filter_bytes))
-    tested = hashed.withColumn("maybe", tester("hash"))
+    repeats = build_filter(hashes, hashes.count(), repeated=True, max_bytes=max_filter_bytes)
+    tested = hashed.withColumn("maybe", tester(docs.sparkSession, repeats)("hash"))
     rank = F.struct(F.col("row").getField(id_col), F.to_json("row"))
     kept = tested.where("maybe").groupBy("digest").agg(F.max_by("row", rank).alias("row"))
     return tested.where(~F.col("maybe")).select("row").union(kept.select("row")).select("row.*")

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rentlens.llm.bloom import build_filter, tester
 from rentlens.llm.components import components
 from rentlens.llm.shingles import mix, shingle_sets
 from rentlens.llm.tables import slices_by_size, stored
@@ -223,8 +224,9 @@ def near_copy_groups(
         "comparison-tasks",
     )
     edge = StructType([StructField("u", id_type), StructField("v", id_type)])
+    chosen = tester(docs.sparkSession, build_filter(placed.select(F.xxhash64("id")), placed.count()))
     found = (
-        texts.join(placed, "id").repartition("task").sortWithinPartitions("task")
+        texts.where(chosen(F.xxhash64("id"))).join(placed, "id").repartition("task").sortWithinPartitions("task")
         .mapInPandas(_compare(shingle_words, percent), edge)
     )
     roots = components(found)
@@ -241,6 +243,8 @@ def near_copy_groups(
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one of each near-copy group, all columns kept."""
     groups = near_copy_groups(docs, id_col, text_col, shingle_words, percent)
-    dropped = groups.where("not kept").select(F.col(id_col).alias("dropped_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("key"))
-    return rows.join(dropped, F.col("key") == F.col("dropped_id"), "left_anti").select("row.*")
+    dropped = stored(groups.where("not kept").select(F.col(id_col).alias("dropped_id")).distinct(), "near-copies")
+    listed = tester(docs.sparkSession, build_filter(dropped.select(F.xxhash64("dropped_id")), dropped.count()))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("key")).withColumn("maybe", listed(F.xxhash64("key")))
+    checked = rows.where("maybe").join(dropped, F.col("key") == F.col("dropped_id"), "left_anti")
+    return rows.where("not maybe").select("row").union(checked.select("row")).select("row.*")
