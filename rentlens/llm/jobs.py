@@ -8,8 +8,9 @@ the whole table and returns one row per document or finding.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentlens.llm import exact_copies, near_copies
+from rentlens.llm import decontamination, exact_copies, near_copies
 from rentlens.sources.tables import read_table
 
 
@@ -21,3 +22,16 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark, and of which items."""
+    found = decontamination.find_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
