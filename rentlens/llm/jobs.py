@@ -7,10 +7,12 @@ the whole table and returns one row per document or finding.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import decontamination, exact_copies, near_copies
+from rentlens.llm import bpe, decontamination, exact_copies, near_copies
 from rentlens.sources.tables import read_table
 
 
@@ -35,3 +37,16 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of each document, as a count and digests of the ids and of the text they decode to.
+
+    The tokenizer file is ``word_bpe_49k.json`` in ``tokenizer_dir``, by default
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = bpe.tokenize(read_table(spark, data_dir, "documents"), path)
+    return found.select(
+        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
