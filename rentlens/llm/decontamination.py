@@ -40,12 +40,7 @@ def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col:
     length = F.least(F.size("words"), F.lit(WINDOW))
     starts = F.sequence(F.lit(1), F.size("words") - length + 1)
     windows = items.select("item", length.alias("length"), F.explode(F.transform(starts, lambda i: F.slice("words", i, length))).alias("window"))
-    return windows.groupBy("length", "window").agg(F.collect_set("item").alias("items")).withColumn("hash", _hash_of(F.col("window"), F.lit(0), WINDOW, F.col("length")))
-
-
-def _hash_of(array: Column, start: Column, longest: int, length: Column) -> Column:
-    """A hash of ``length`` elements from ``start`` (from 0); missing elements are skipped."""
-    return F.xxhash64(length, *[F.get(array, start + k) for k in range(longest)])
+    return windows.groupBy("length", "window").agg(F.collect_set("item").alias("items")).withColumn("hash", F.xxhash64("window"))
 
 
 def find_hits(
@@ -65,7 +60,7 @@ def find_hits(
     lengths = [r["length"] for r in windows.select("length").distinct().collect()] or [WINDOW]
     scanned = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), words(F.col(text_col)).alias("words"))
     placed = scanned.select("*", F.posexplode_outer("words").alias("pos", "word")).drop("word")
-    hashes = [_hash_of(F.col("words"), F.col("pos"), n, F.lit(n)) for n in lengths]
+    hashes = [F.xxhash64(F.slice("words", F.col("pos") + 1, n)) for n in lengths]
     keyed = placed.withColumn("key", hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes)))
 
     def matches(part: int) -> DataFrame:
