@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, decontamination, exact_copies, near_copies
+from rentlens.llm import bpe, decontamination, exact_copies, near_copies, quality
+from rentlens.llm.sampling import fold
 from rentlens.sources.tables import read_table
 
 
@@ -50,3 +51,12 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return found.select(
         "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document; one third of the labels is held out from training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold("doc_id", 3) == 1
+    model = quality.fit(docs, labels.where(~held_out))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
