@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, decontamination, exact_copies, near_copies, quality
+from rentlens.llm import bpe, conversations, decontamination, exact_copies, near_copies, quality, repeated_lines
+from rentlens.llm import repeated_passages as passages
 from rentlens.llm.sampling import fold
 from rentlens.sources.tables import read_table
 
@@ -60,3 +61,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(docs, labels.where(~held_out))
     scored = quality.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the blocks of lines that occur earlier in the corpus."""
+    return repeated_lines.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that occur earlier in the corpus, with their original offsets."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations of the log that are no beginnings of longer ones, as training text."""
+    return conversations.render_conversations(read_table(spark, data_dir, "conversations"))
