@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, conversations, decontamination, exact_copies, near_copies, quality, repeated_lines
+from rentlens.llm import bpe, conversations, decontamination, exact_copies, near_copies, quality, repeated_lines, toxicity
 from rentlens.llm import repeated_passages as passages
 from rentlens.llm.sampling import fold
 from rentlens.sources.tables import read_table
@@ -76,3 +76,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversations of the log that are no beginnings of longer ones, as training text."""
     return conversations.render_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; one quarter of the labels is held out from training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold("doc_id", 4) == 2
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "worst")
