@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, conversations, decontamination, exact_copies, near_copies, quality, repeated_lines, toxicity
+from rentlens.llm import bpe, conversations, decontamination, exact_copies, near_copies, personal_data, quality
+from rentlens.llm import repeated_lines, toxicity
 from rentlens.llm import repeated_passages as passages
 from rentlens.llm.sampling import fold
 from rentlens.sources.tables import read_table
@@ -84,3 +85,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "worst")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail addresses, IP addresses, card and phone numbers."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    return found.withColumn("base", F.sha2("base", 256)).withColumnRenamed("base", "base_sha256")
