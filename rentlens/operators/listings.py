@@ -88,6 +88,16 @@ def scrape_dates(df: DataFrame) -> DataFrame:
     return per_date.groupBy("scrape_id").agg(best.alias("scrape_date"))
 
 
+def per_scrape(values: DataFrame, column: str) -> Column:
+    """Look up ``column`` of ``values``, a table of one row per scrape run, by ``scrape_id``.
+
+    Runs are few, so their values fit one map; rows are not shuffled to join them.
+    """
+    entries = F.map_from_entries(F.collect_list(F.struct("scrape_id", column)))
+    found = values.where(F.col("scrape_id").isNotNull()).select(entries).scalar()
+    return F.try_element_at(found, F.col("scrape_id"))
+
+
 def latest_per_listing(df: DataFrame) -> DataFrame:
     """One row per ``id``: the row with the greatest ``(last_scraped, scrape_id)``.
 

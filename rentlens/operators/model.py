@@ -7,8 +7,6 @@ gradient-boosted regression trees (Spark ML, distributed over the rows).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -75,6 +73,10 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
 
+#: What fitting, predicting and reporting read of a listing row.
+MODEL_COLUMNS = ("id", "scrape_id", "room_type", *(c for c in FEATURES if c != ROOM_INDEX), LABEL)
+
+
 def model_input(rows: DataFrame) -> DataFrame:
     """Rows with numeric features and label (price as double)."""
     return rows.withColumn("price", F.col("price").cast("double")).withColumn(LABEL, F.col(LABEL).cast("double"))
@@ -87,31 +89,14 @@ def assemble_features(rows: DataFrame) -> DataFrame:
     return indexed.select("id", "scrape_id", *FEATURES, F.col(LABEL).alias("label"))
 
 
-# Rows per partition when a fit's input is narrowed to its size.
-ROWS_PER_PARTITION = 1_000_000
-
-
-def sized_for_fit(rows: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Merge a fit's input into as many partitions as its size needs.
-
-    Boosting runs several Spark jobs per tree; a small input spread over many
-    partitions pays task overhead in each of them.  Merging only ever lowers
-    the partition count (no shuffle), so a large input keeps its parallelism.
-    """
-    return rows.coalesce(max(1, math.ceil(n_rows / rows_per_partition)))
-
-
-def fit_rating_model(rows: DataFrame, seed: int = SEED, n_rows: int | None = None) -> PipelineModel:
+def fit_rating_model(rows: DataFrame, seed: int = SEED) -> PipelineModel:
     """Fit indexer, assembler and boosted trees on the given rows.
 
-    With ``n_rows`` known, the input is first merged to the partitions its
-    size needs.  The boosting loop checkpoints its running predictions to the
+    The boosting loop checkpoints its running predictions to the
     shared checkpoint folder, so a lost executor late in a fit does not
     replay every earlier tree.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    if n_rows is not None:
-        rows = sized_for_fit(rows, n_rows)
     gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, seed=seed, checkpointInterval=5, **GBT_PARAMS)
     return Pipeline(stages=[_indexer(), _assembler(), gbt]).fit(model_input(rows))
 

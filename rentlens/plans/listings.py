@@ -13,6 +13,7 @@ from rentlens.operators.listings import (
     clean_listing_rows,
     distinct_snapshots,
     latest_per_listing,
+    per_scrape,
     scrape_dates,
 )
 from rentlens.operators.stats import approx_distinct, compare_shapes
@@ -94,7 +95,7 @@ def late_scrape_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = distinct_snapshots(listings(spark, data_dir).select("id", "scrape_id", "last_scraped"))
     dates = scrape_dates(rows)
     return (
-        rows.join(dates, "scrape_id")
+        rows.withColumn("scrape_date", per_scrape(dates, "scrape_date"))
         .where(F.col("last_scraped") != F.col("scrape_date"))
         .select(
             "id",
@@ -114,7 +115,7 @@ def scrape_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = listings(spark, data_dir).select("id", "scrape_id", "last_scraped", "price", "latitude", "longitude")
     dates = scrape_dates(rows)
-    flagged = rows.join(dates, "scrape_id")
+    flagged = rows.where(F.col("scrape_id").isNotNull()).withColumn("scrape_date", per_scrape(dates, "scrape_date"))
     return flagged.groupBy("scrape_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("id").alias("n_listings"),
@@ -187,12 +188,8 @@ def listing_turnover_per_scrape(spark: SparkSession, data_dir: str) -> DataFrame
     runs = rows.groupBy("scrape_id").agg(F.min("last_scraped").alias("scrape_date"))
     # The run list has one row per scrape run, so ordering it needs no partitioning.
     order = Window.orderBy("scrape_id")
-    following = runs.select(
-        F.col("scrape_id").alias("_from"), F.lead("scrape_id").over(order).alias("_next")
-    ).where(F.col("_next").isNotNull())
-    carried = pairs.join(following, pairs["scrape_id"] == following["_from"]).select(
-        "id", F.col("_next").alias("scrape_id")
-    )
+    following = runs.select("scrape_id", F.lead("scrape_id").over(order).alias("next_id"))
+    carried = pairs.select("id", per_scrape(following, "next_id").alias("scrape_id")).where(F.col("scrape_id").isNotNull())
     gone = carried.join(pairs, ["id", "scrape_id"], "left_anti").groupBy("scrape_id").agg(
         F.count(F.lit(1)).alias("n_gone")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rentlens.operators.listings import clean_listing_rows
 from rentlens.operators.model import (
     LABEL,
+    MODEL_COLUMNS,
     SEED,
     assemble_features,
     feature_importances,
@@ -70,19 +71,22 @@ def listing_train_validation_split(spark: SparkSession, data_dir: str, seed: int
 
 def rating_drivers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the importance of each of the eight features, fitted on all model rows."""
-    rows = model_rows(spark, data_dir).cache()
+    rows = model_rows(spark, data_dir).select(*MODEL_COLUMNS).cache()
     try:
-        importances = feature_importances(spark, fit_rating_model(rows, n_rows=rows.count()))
+        importances = feature_importances(spark, fit_rating_model(rows))
     finally:
         rows.unpersist()
     return write_table(importances, output or fresh_dir(spark, "rating_drivers"))
 
 
 def _split_fit(spark: SparkSession, data_dir: str, seed: int):
-    rows = model_rows(spark, data_dir).withColumn("split", split_column(seed)).cache()
-    train = rows.where(F.col("split") == "train")
-    model = fit_rating_model(train, seed, n_rows=train.count())
-    return rows, model
+    """The model rows with their split, and the model fitted on the train split."""
+    rows = model_rows(spark, data_dir).select(*MODEL_COLUMNS).withColumn("split", split_column(seed))
+    train = rows.where(F.col("split") == "train").cache()
+    try:
+        return rows, fit_rating_model(train, seed)
+    finally:
+        train.unpersist()
 
 
 def rating_predictions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -114,13 +118,13 @@ def rating_drivers_per_scrape(spark: SparkSession, data_dir: str, max_parallel:
     Runs are few (one per quarter), and each fit is itself a distributed
     Spark job; several fits are submitted at once so the cluster stays busy.
     """
-    rows = reviewed_rows(_clean(spark, data_dir), scraped_on=None).cache()
-    # One row per scrape run: the runs and their sizes.
-    sizes = {r["scrape_id"]: r["count"] for r in rows.groupBy("scrape_id").count().collect()}
-    runs = list(sizes)
+    rows = reviewed_rows(_clean(spark, data_dir), scraped_on=None).select(*MODEL_COLUMNS)
+    # Ordered by run, a fit skips the cached blocks of other runs; a large run spans several.
+    rows = rows.repartitionByRange("scrape_id", "id").cache()
+    runs = [r["scrape_id"] for r in rows.select("scrape_id").distinct().collect()]
 
     def fit(run: int) -> DataFrame:
-        model = fit_rating_model(rows.where(F.col("scrape_id") == run), n_rows=sizes[run])
+        model = fit_rating_model(rows.where(F.col("scrape_id") == run))
         return feature_importances(spark, model).select(F.lit(run).cast("bigint").alias("scrape_id"), "*")
 
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:

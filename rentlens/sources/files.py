@@ -38,13 +38,15 @@ def read_positional_csv(spark: SparkSession, root: str, glob: str = "*.csv") ->
 
     Records never span lines, so files split freely across tasks; each
     line's position is recovered from its split's offset and its order in
-    the split.  Empty cells are NULL.
+    the split.  Blank lines count in the positions and are left out.  Two double
+    quotes in a quoted cell stand for one.  Empty cells are NULL.
     """
-    scanned = _files(spark, glob).schema(REPORT_CELLS_SCHEMA).option("header", False).csv(root)
-    positioned = with_file_position(scanned, "_path", "line_no")
-    return positioned.select(
-        relative_path(F.col("_path"), root).alias("source_file"), F.col("line_no").cast("int"), *REPORT_CELLS_SCHEMA.names
-    )
+    positioned = with_file_position(_files(spark, glob).text(root), "_path", "line_no")
+    ddl = ", ".join(f"{c} string" for c in REPORT_CELLS_SCHEMA.names)
+    cells = F.from_csv(F.col("value"), ddl, {"escape": '"'})
+    return positioned.where(F.trim("value") != "").select(
+        relative_path(F.col("_path"), root).alias("source_file"), F.col("line_no").cast("int"), cells.alias("c")
+    ).select("source_file", "line_no", "c.*")
 
 
 _GEOJSON_SCHEMA = T.StructType(
@@ -142,7 +144,7 @@ def read_trimmed_survey_exports(
     kept = counted.where((F.col("_pos") > head + 1) & (F.col("_pos") <= F.col("_n") - tail))
     text = F.decode(F.col("value").cast("binary"), encoding)
     ddl = ", ".join(f"{c} string" for c in SURVEY_CELLS_SCHEMA.names)
-    cells = F.from_csv(text, ddl, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    cells = F.from_csv(text, ddl, {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
     return kept.select(
         relative_path(F.col("_path"), root).alias("release"),
         (F.col("_pos") - head - 1).cast("int").alias("line_no"),

@@ -1,10 +1,12 @@
 """Tables that are replaced or upserted by publishing numbered versions.
 
-A table folder holds ``v=00000001``, ``v=00000002``, ...; a version counts
+A table folder holds ``version-00000001``, ``version-00000002``, ...; a version counts
 once its write has committed (Spark's ``_SUCCESS`` marker), and readers take
 the newest committed one.  Publishing never deletes anything: a new version
 is written beside the old ones, and a half-written version left by a crash is
-skipped by readers and passed over by the next publish.
+skipped by readers and passed over by the next publish.  Read such a table with
+:func:`read_current`: Spark finds no files in the table folder itself, so a plain
+read of it fails rather than mixing versions.
 
 The current-listing table is kept this way: each upsert publishes ``greatest
 row per id`` over the previous version and the new rows.  Keeping the
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.operators.listings import latest_per_listing
 from rentlens.sources.storage import list_names, path_exists
 
-_PREFIX = "v="
+_PREFIX = "version-"
 
 
 def _versions(spark: SparkSession, target: str) -> tuple[list[int], int]:

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.sources import fresh_dir
 from rentlens.sources.schemas import LISTING_SCHEMA
-from rentlens.sources.storage import list_names, path_exists
-from rentlens.sources.tables import LISTINGS
+from rentlens.sources.storage import is_folder, list_names, path_exists
+from rentlens.sources.tables import LISTINGS, table_path
 
 _BATCH = "batch-"
 
@@ -37,9 +37,15 @@ def file_stream(
 def listing_stream(spark: SparkSession, data_dir: str, glob: str | None = None, **kw) -> DataFrame:
     """The listing scrape rows arriving in ``data_dir`` as a stream of Parquet files.
 
-    ``glob`` picks the files (by default the listing table's own file name);
-    rows are read with the 75-column listing schema.
+    ``glob`` picks the files.  By default they are the listing table itself,
+    whether it is one file or a folder of part files; a missing table is an
+    error, not an empty stream.  Rows are read with the 75-column listing schema.
     """
+    table = table_path(data_dir, LISTINGS)
+    if glob is None and is_folder(spark, table):
+        return file_stream(spark, table, LISTING_SCHEMA, "*.parquet", **kw)
+    if glob is None and not path_exists(spark, table):
+        raise FileNotFoundError(f"no listing table at {table}")
     return file_stream(spark, data_dir, LISTING_SCHEMA, glob or f"{LISTINGS}.parquet", **kw)
 
 

@@ -38,7 +38,7 @@ def price_index_history_incremental(
     """
     out, ckpt = stream_dirs(spark, "price_index_history", history, checkpoint)
     lines = file_stream(
-        spark, source, REPORT_CELLS_SCHEMA, glob="*.csv", file_format="csv", header="false", recursiveFileLookup="true"
+        spark, source, REPORT_CELLS_SCHEMA, glob="*.csv", file_format="csv", header="false", escape='"', recursiveFileLookup="true"
     ).select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"))
 
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -42,10 +42,10 @@ def test_versions_never_delete_and_skip_half_written(spark):
     # Re-applying the same rows changes nothing.
     assert sorted(tuple(r) for r in upsert_latest(rows, target).collect()) == first
     # A version left half-written by a crash is skipped, kept, and passed over.
-    os.makedirs(f"{target}/v=00000003")
+    os.makedirs(f"{target}/version-00000003")
     assert sorted(tuple(r) for r in read_current(spark, target).collect()) == first
     older = spark.createDataFrame([(1, 5, d(2022, 1, 1), "old")], rows.schema)
     assert sorted(tuple(r) for r in upsert_latest(older, target).collect()) == first
-    assert sorted(os.listdir(target)) == ["v=00000001", "v=00000002", "v=00000003", "v=00000004"]
+    assert sorted(os.listdir(target)) == ["version-00000001", "version-00000002", "version-00000003", "version-00000004"]
     replaced = publish_version(rows.limit(1), target)
     assert replaced.count() == 1 and read_current(spark, target).count() == 1
