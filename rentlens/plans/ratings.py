@@ -71,7 +71,8 @@ def listing_train_validation_split(spark: SparkSession, data_dir: str, seed: int
 
 def rating_drivers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the importance of each of the eight features, fitted on all model rows."""
-    rows = model_rows(spark, data_dir).select(*MODEL_COLUMNS).cache()
+    # Each tree takes several passes: Spark sizes the partitions by the bytes they hold.
+    rows = model_rows(spark, data_dir).select(*MODEL_COLUMNS).hint("rebalance").cache()
     try:
         importances = feature_importances(spark, fit_rating_model(rows))
     finally:
@@ -82,7 +83,7 @@ def rating_drivers(spark: SparkSession, data_dir: str, output: str | None = None
 def _split_fit(spark: SparkSession, data_dir: str, seed: int):
     """The model rows with their split, and the model fitted on the train split."""
     rows = model_rows(spark, data_dir).select(*MODEL_COLUMNS).withColumn("split", split_column(seed))
-    train = rows.where(F.col("split") == "train").cache()
+    train = rows.where(F.col("split") == "train").hint("rebalance").cache()
     try:
         return rows, fit_rating_model(train, seed)
     finally:
@@ -119,8 +120,10 @@ def rating_drivers_per_scrape(spark: SparkSession, data_dir: str, max_parallel:
     Spark job; several fits are submitted at once so the cluster stays busy.
     """
     rows = reviewed_rows(_clean(spark, data_dir), scraped_on=None).select(*MODEL_COLUMNS)
-    # Ordered by run, a fit skips the cached blocks of other runs; a large run spans several.
-    rows = rows.repartitionByRange("scrape_id", "id").cache()
+    # Stored by run, so that a fit reads its own run's files only.
+    path = fresh_dir(spark, "rating_rows")
+    rows.hint("rebalance", "scrape_id").write.partitionBy("scrape_id").parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
     runs = [r["scrape_id"] for r in rows.select("scrape_id").distinct().collect()]
 
     def fit(run: int) -> DataFrame:
@@ -129,7 +132,6 @@ def rating_drivers_per_scrape(spark: SparkSession, data_dir: str, max_parallel:
 
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         tables = list(pool.map(fit, sorted(runs)))
-    rows.unpersist()
     if not tables:
         return spark.createDataFrame([], "scrape_id bigint, feature string, importance double, position int")
     result = tables[0]
