@@ -38,7 +38,7 @@ def availability_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_status_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings with a registration number, exempt, or missing a license, per region and run."""
     rows = _regional_rows(spark, data_dir, ["license"])
-    text = F.trim(F.col("license"))
+    text = F.trim(F.col("license"), F.lit(" \t\r\n"))
     missing = text.isNull() | (text == "")
     exempt = ~missing & (F.lower(text) == "exempt")
     return rows.groupBy("region_name", "scrape_id").agg(

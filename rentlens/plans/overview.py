@@ -35,7 +35,7 @@ def region_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("id").alias("n_listings"), F.avg(currency_to_int("price")).alias("avg_nightly_price")
     )
 
-    composite = price_history(spark, data_dir).where(F.col("property_type") == "Composite")
+    composite = price_history(spark, data_dir).where((F.col("property_type") == "Composite") & F.col("time").isNotNull())
     homes = (
         crosswalk_join(composite, aliases, "area", "report")
         .groupBy("region_name", F.year("time").alias("year"))

@@ -224,7 +224,7 @@ def survey_reliability_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     long = rows.select("release", F.inline(cells))
-    rel = F.trim(F.col("rel"))
+    rel = F.trim(F.col("rel"), F.lit(" \t\r\n"))
     grade = F.when(F.col("cell") == SUPPRESSED, F.lit(SUPPRESSED)).when(
         rel.isNull() | (rel == ""), F.lit("none")
     ).otherwise(rel)
