@@ -123,21 +123,29 @@ def _index_stats(regions: DataFrame) -> _IndexStats:
     return _IndexStats(row["median"], row["max"] or 0.0, row["n"] or 0, row["v"] or 0)
 
 
-def choose_cell_size(regions: DataFrame) -> float:
-    """A power-of-two grid cell about an eighth of the median polygon's extent.
-
-    Typical polygons then cover some tens of cells, most of them wholly
-    inside, while a point still meets only the few regions around it.
-    """
-    return _cell_size_for(_index_stats(regions))
-
-
 # Grid cells across a median polygon: finer cells leave more cells wholly
 # inside a polygon, where points need no edge test.
 CELLS_ACROSS = 8
 
 
+# A region with more cells across than this is indexed by cells four times as
+# wide, or sixteen times, and so on: its cells stay below about a thousand.
+MAX_CELLS_ACROSS = 32
+
+
+def _level_count(max_extent: float, size: float) -> int:
+    """How many cell widths the regions need; 1 unless some are very large."""
+    if max_extent <= size * MAX_CELLS_ACROSS:
+        return 1
+    return 1 + math.ceil(math.log2(max_extent / (size * MAX_CELLS_ACROSS)) / 2)
+
+
 def _cell_size_for(stats: _IndexStats) -> float:
+    """A power-of-two grid cell about an eighth of the median polygon's extent.
+
+    Typical polygons then cover some tens of cells, most of them wholly
+    inside, while a point still meets only the few regions around it.
+    """
     if not stats.median_extent:
         return DEFAULT_CELL_SIZE
     return float(2.0 ** math.floor(math.log2(stats.median_extent / CELLS_ACROSS)))
@@ -148,9 +156,10 @@ class RegionIndex:
     """Regions ready for point matching.
 
     ``shapes``: ``region, polygons`` (raw rings) and ``parts`` (one edge array
-    per polygon, holes included); ``cells``: ``region, cx, cy, interior`` for
-    every grid cell a polygon's bounding box covers that is not wholly
-    outside it (``interior`` when wholly inside); ``cell_size``: the grid spacing;
+    per polygon, holes included); ``cells``: ``region, level, cx, cy, interior``
+    for every grid cell a polygon's bounding box covers that is not wholly
+    outside it (``interior`` when wholly inside); ``cell_size``: the grid spacing
+    of level 0, four times as wide on each next one; ``levels``: their number;
     ``broadcast``: whether the checked size allows sending both to every task.
     """
 
@@ -158,6 +167,7 @@ class RegionIndex:
     cells: DataFrame
     cell_size: float
     broadcast: bool = True
+    levels: int = 1
 
     def select(self, *cols):
         return self.shapes.select(*cols)
@@ -200,14 +210,21 @@ def region_geometries(shapes: DataFrame, cell_size: float | None = None) -> Regi
     regions = current.groupBy("region").agg(F.flatten(F.collect_list("polygons")).alias("polygons"))
     stats = _index_stats(regions)
     size = cell_size if cell_size else _cell_size_for(stats)
-    cells_bound = stats.n_polygons * (math.floor(stats.max_extent / size) + 2) ** 2
+    levels = _level_count(stats.max_extent, size)
+    cells_bound = stats.n_polygons * (min(MAX_CELLS_ACROSS, math.floor(stats.max_extent / size)) + 2) ** 2
     small = cells_bound <= BROADCAST_MAX_CELLS and stats.n_vertices <= BROADCAST_MAX_VERTICES
 
+    # All polygons of a region share its level, so a point meets the region on one level only.
+    extent = F.array_max(F.transform("polygons", _outer_extent))
+    level = F.when(extent <= size * MAX_CELLS_ACROSS, 0).otherwise(F.ceil(F.log2(extent / (size * MAX_CELLS_ACROSS)) / 2))
+    level = F.coalesce(F.least(level, F.lit(levels - 1)), F.lit(0)).cast("int")
+    width = F.lit(size) * F.pow(F.lit(4.0), F.col("level"))
+
     def part_cells(p: Column) -> Column:
         xs = F.transform(p[0], lambda v: v[0])
         ys = F.transform(p[0], lambda v: v[1])
-        x0, x1 = F.floor(F.array_min(xs) / size), F.floor(F.array_max(xs) / size)
-        y0, y1 = F.floor(F.array_min(ys) / size), F.floor(F.array_max(ys) / size)
+        x0, x1 = F.floor(F.array_min(xs) / width), F.floor(F.array_max(xs) / width)
+        y0, y1 = F.floor(F.array_min(ys) / width), F.floor(F.array_max(ys) / width)
         return F.flatten(
             F.transform(
                 F.sequence(x0, x1),
@@ -220,22 +237,22 @@ def region_geometries(shapes: DataFrame, cell_size: float | None = None) -> Regi
         "polygons",
         F.transform("polygons", lambda p: F.flatten(F.transform(p, _ring_edges))).alias("parts"),
     )
-    part_cells_rows = regions.select("region", F.explode("polygons").alias("p")).select(
-        "region", F.flatten(F.transform("p", _ring_edges)).alias("edges"), F.inline(part_cells(F.col("p")))
+    part_cells_rows = regions.select("region", level.alias("level"), F.explode("polygons").alias("p")).select(
+        "region", "level", F.flatten(F.transform("p", _ring_edges)).alias("edges"), F.inline(part_cells(F.col("p")))
     )
-    bx0, by0 = F.col("cx") * size, F.col("cy") * size
-    bx1, by1 = bx0 + size, by0 + size
+    bx0, by0 = F.col("cx") * width, F.col("cy") * width
+    bx1, by1 = bx0 + width, by0 + width
     touched = F.exists("edges", lambda e: _touches_box(e, bx0, bx1, by0, by1))
-    mx, my = bx0 + size / 2, by0 + size / 2
+    mx, my = bx0 + width / 2, by0 + width / 2
     centre_inside = F.size(F.filter("edges", lambda e: _crosses_right(e, mx, my))) % 2 == 1
     state = F.when(touched, 1).when(centre_inside, 2).otherwise(0)
     cells = (
-        part_cells_rows.groupBy("region", "cx", "cy")
+        part_cells_rows.groupBy("region", "level", "cx", "cy")
         .agg(F.max(state).alias("_state"))
         .where(F.col("_state") > 0)
-        .select("region", "cx", "cy", (F.col("_state") == 2).alias("interior"))
+        .select("region", "level", "cx", "cy", (F.col("_state") == 2).alias("interior"))
     )
-    return RegionIndex(geoms, cells, size, small)
+    return RegionIndex(geoms, cells, size, small, levels)
 
 
 def _cross(e: Column, x: Column, y: Column) -> Column:
@@ -266,8 +283,12 @@ def strictly_inside(parts: Column, x: Column, y: Column) -> Column:
     )
 
 
-def cell_of(value: Column, cell_size: float = DEFAULT_CELL_SIZE) -> Column:
-    return F.floor(value / cell_size)
+def _located(points: DataFrame, regions: RegionIndex, x: str, y: str) -> DataFrame:
+    """Points with a position, each with its grid cell on every level in use."""
+    placed = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    levels = F.lit(0) if regions.levels == 1 else F.explode(F.sequence(F.lit(0), F.lit(regions.levels - 1)))
+    width = F.lit(regions.cell_size) * F.pow(F.lit(4.0), F.col("_level"))
+    return placed.withColumn("_level", levels).withColumns({"_cx": F.floor(F.col(x) / width), "_cy": F.floor(F.col(y) / width)})
 
 
 def points_in_regions(
@@ -282,15 +303,11 @@ def points_in_regions(
     output row per containing region, carrying all of the point's columns
     plus ``region``.
     """
-    size = regions.cell_size
     shapes = regions.shapes.select(F.col("region").alias("_region"), "parts")
-    cells = regions.cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"})
+    cells = regions.cells.withColumnsRenamed({"level": "_level", "cx": "_cx", "cy": "_cy"})
     if regions.broadcast:
         shapes, cells = F.broadcast(shapes), F.broadcast(cells)
-    located = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumns(
-        {"_cx": cell_of(F.col(x), size), "_cy": cell_of(F.col(y), size)}
-    )
-    candidates = located.join(cells, ["_cx", "_cy"], "inner").drop("_cx", "_cy")
+    candidates = _located(points, regions, x, y).join(cells, ["_level", "_cx", "_cy"], "inner").drop("_level", "_cx", "_cy")
     matched = candidates.join(shapes, candidates["region"] == shapes["_region"], "inner")
     # Interior cells decide the match alone; the edge test runs only in cells an edge touches.
     inside = F.col("interior") | strictly_inside(F.col("parts"), F.col(x), F.col(y))
@@ -310,15 +327,11 @@ def count_containing(
     count is one grouping by ``keys`` (which must identify a point), so the
     point side is shuffled once.
     """
-    size = regions.cell_size
     shapes = regions.shapes.select(F.col("region").alias("_region"), "parts")
-    cells = regions.cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"})
+    cells = regions.cells.withColumnsRenamed({"level": "_level", "cx": "_cx", "cy": "_cy"})
     if regions.broadcast:
         shapes, cells = F.broadcast(shapes), F.broadcast(cells)
-    located = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumns(
-        {"_cx": cell_of(F.col(x), size), "_cy": cell_of(F.col(y), size)}
-    )
-    candidates = located.join(cells, ["_cx", "_cy"], "left")
+    candidates = _located(points, regions, x, y).join(cells, ["_level", "_cx", "_cy"], "left")
     matched = candidates.join(shapes, candidates["region"] == shapes["_region"], "left")
     inside = F.col("region").isNotNull() & (F.col("interior") | strictly_inside(F.col("parts"), F.col(x), F.col(y)))
     return matched.groupBy(*keys).agg(F.count_if(inside).cast("int").alias("n_regions"))

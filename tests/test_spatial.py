@@ -175,3 +175,17 @@ def test_neighbourhood_region_mismatch_matches_brute_force(spark, sf001):
         for r in boundaries.neighbourhood_region_mismatch(spark, data_dir).collect()
     }
     assert got == expected
+
+
+def test_a_very_large_region_adds_few_cells(spark):
+    small = [(f"S{i}", "Polygon", [_square(i, 0, i + 1, 1)]) for i in range(9)]
+    # An island of the large region lies inside it, so a point there must still match once.
+    large = ("L", "MultiPolygon", [[_square(-500, -500, 500, 500)], [_square(2.25, 0.25, 2.75, 0.75)]])
+    regions = region_geometries(_shapes(spark, [*small, large]))
+    assert regions.levels > 1
+    assert regions.cells.where("region = 'L'").count() < 3000
+    points = spark.createDataFrame(
+        [(0, 2.5, 0.5), (1, -499.5, 3.0), (2, 500.0, 1.0), (3, 8.5, 0.5), (4, 700.0, 0.0), (5, 1.0, 0.5)], "id int, longitude double, latitude double"
+    )
+    found = sorted((r["id"], r["region"]) for r in points_in_regions(points, regions).collect())
+    assert found == [(0, "L"), (0, "S2"), (1, "L"), (3, "L"), (3, "S8"), (5, "L")]
