@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,9 @@ CURRENT_SUMMARY_COLUMNS = (
 )
 
 
+_LOG = logging.getLogger(__name__)
+
+
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LISTINGS)
 
@@ -46,13 +51,15 @@ def clean_listings(spark: SparkSession, data_dir: str, output: str | None = None
     Writes all 61 clean columns as the newest version of the table at
     ``output`` (readers of :func:`read_clean_listings` then see it in place of
     any earlier output; nothing earlier is deleted), reads it back and
-    compares row and column counts of both sides; a mismatch fails the job.
+    compares row and column counts of both sides, which it logs; a mismatch fails the job.
     Returns the stored table's summary columns.
     """
     cleaned = clean_listing_rows(listings(spark, data_dir))
     out = output or fresh_dir(spark, "clean_listings")
     stored = publish_version(cleaned, out)
     shapes = {r["stage"]: (r["n_rows"], r["n_columns"]) for r in compare_shapes(cleaned, stored).collect()}
+    for stage, (n_rows, n_columns) in shapes.items():
+        _LOG.info("clean listings, %s: %d rows, %d columns", stage, n_rows, n_columns)
     if shapes["written"] != shapes["read_back"]:
         raise RuntimeError(f"clean listing table changed on storage: {shapes}")
     return stored.select(*CLEAN_SUMMARY_COLUMNS)

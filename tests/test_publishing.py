@@ -37,3 +37,10 @@ def test_publish_once_jobs_refuse_existing_output(spark, sf001, job):
     job(spark, sf001, out)
     with pytest.raises(Exception):
         job(spark, sf001, out)
+
+
+def test_clean_listings_logs_both_sides_counts(spark, sf001, tmp_path, caplog):
+    with caplog.at_level("INFO", logger="rentlens.plans.listings"):
+        listings.clean_listings(spark, sf001, str(tmp_path / "clean"))
+    counts = [r.getMessage().split(": ")[1] for r in caplog.records if "clean listings" in r.getMessage()]
+    assert len(counts) == 2 and counts[0] == counts[1] and "61 columns" in counts[0]
