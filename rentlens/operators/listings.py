@@ -61,10 +61,6 @@ def clean_listing_schema(raw_schema: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
-def cleaned_price(df: DataFrame) -> Column:
-    return currency_to_int(df["price"]) if "price" in df.columns else F.lit(None).cast("int")
-
-
 def distinct_snapshots(df: DataFrame) -> DataFrame:
     """Collapse exact repeats of scrape rows (NULL equal to NULL).
 

@@ -335,3 +335,80 @@ def count_containing(
     matched = candidates.join(shapes, candidates["region"] == shapes["_region"], "left")
     inside = F.col("region").isNotNull() & (F.col("interior") | strictly_inside(F.col("parts"), F.col(x), F.col(y)))
     return matched.groupBy(*keys).agg(F.count_if(inside).cast("int").alias("n_regions"))
+
+
+def _ring_distance(parts: Column, x: Column, y: Column) -> Column:
+    """Distance from (x, y) to the closest point on any edge."""
+
+    def squared(e: Column) -> Column:
+        dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+        along = F.try_divide((x - e["x1"]) * dx + (y - e["y1"]) * dy, dx * dx + dy * dy)
+        t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(along, F.lit(0.0))))
+        px, py = x - e["x1"] - t * dx, y - e["y1"] - t * dy
+        return px * px + py * py
+
+    return F.sqrt(F.array_min(F.transform(F.flatten(parts), squared)))
+
+
+def nearest_region(
+    points: DataFrame, regions: RegionIndex, keys: list[str], x: str = "longitude", y: str = "latitude", tie: float = 1e-9
+) -> DataFrame:
+    """``keys, region, distance``: the region whose edge is closest to each point.
+
+    For points outside every region, with finite coordinates; ``keys`` must
+    identify a point.  Regions within ``tie`` of the smallest distance tie, and
+    the smallest name wins.
+
+    The region cells are repeated on every wider level of the grid, each with
+    the cells around it.  A point first finds its finest level with a region
+    in or beside its cell.  That region is less than three cell widths away,
+    so the closest one lies in or beside the point's cell on the next level,
+    which is four times as wide.  Only points off the map, which share the top
+    level, are compared with all regions.
+    """
+    scale = F.greatest(F.abs("cx"), F.abs("cy")) * F.pow(F.lit(4.0), F.col("level"))
+    reach = regions.cells.agg(F.max(scale)).first()[0]
+    if reach is None:
+        nothing = [F.lit(None).cast("string").alias("region"), F.lit(None).cast("double").alias("distance")]
+        return points.select(*keys, *nothing).where(F.lit(False))
+    # On the top level every region lies in a cell beside the origin.
+    top = max(regions.levels, math.ceil(math.log(reach + 2, 4)))
+
+    around = F.sequence(F.lit(-1), F.lit(1))
+    up = F.pow(F.lit(4.0), F.col("_level") - F.col("level"))
+    own = (F.col("_level") == F.col("level")).alias("_own")
+    cells = (
+        regions.cells.withColumn("_level", F.explode(F.sequence("level", F.lit(top))))
+        .select("region", "_level", own, F.floor(F.col("cx") / up).alias("cx"), F.floor(F.col("cy") / up).alias("cy"))
+        .distinct()
+        .withColumn("_cx", F.explode(F.transform(around, lambda d: F.col("cx") + d)))
+        .withColumn("_cy", F.explode(F.transform(around, lambda d: F.col("cy") + d)))
+        .select("region", "_level", "_own", "_cx", "_cy")
+        .distinct()
+    )
+    shapes = regions.shapes.select("region", "parts")
+    occupied = cells.select("_level", "_cx", "_cy").distinct()
+    if regions.broadcast:
+        shapes, cells, occupied = F.broadcast(shapes), F.broadcast(cells), F.broadcast(occupied)
+
+    def placed(rows: DataFrame, lowest: Column) -> DataFrame:
+        width = F.lit(regions.cell_size) * F.pow(F.lit(4.0), F.col("_level"))
+
+        def cell(c: str) -> Column:
+            return F.when(F.col("_level") == top, F.lit(0).cast("bigint")).otherwise(F.floor(F.col(c) / width))
+
+        levels = F.explode(F.sequence(lowest, F.lit(top)))
+        return rows.withColumn("_level", levels).withColumns({"_cx": cell(x), "_cy": cell(y)})
+
+    located = points.select(*dict.fromkeys([*keys, x, y]))
+    finest = placed(located, F.lit(0)).join(occupied, ["_level", "_cx", "_cy"]).groupBy(*located.columns).agg(
+        F.least(F.min("_level") + 1, F.lit(top)).alias("_from")
+    )
+    # Regions too large for the starting level are met on their own, wider one.
+    near = placed(finest, F.col("_from")).join(cells, ["_level", "_cx", "_cy"])
+    near = near.where((F.col("_level") == F.col("_from")) | F.col("_own")).join(shapes, "region")
+    distance = _ring_distance(F.col("parts"), F.col(x), F.col(y))
+    measured = near.select(*keys, F.struct("region", distance.alias("d")).alias("_r"))
+    grouped = measured.groupBy(*keys).agg(F.min("_r.d").alias("distance"), F.collect_list("_r").alias("_all"))
+    tied = F.filter("_all", lambda r: r["d"] <= F.col("distance") + tie)
+    return grouped.select(*keys, F.array_min(F.transform(tied, lambda r: r["region"])).alias("region"), "distance")

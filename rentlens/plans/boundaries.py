@@ -19,6 +19,7 @@ from rentlens.operators.spatial import (
     RegionIndex,
     count_containing,
     current_features,
+    nearest_region,
     points_in_regions,
     polygon_area,
     region_geometries,
@@ -104,6 +105,14 @@ def listings_outside_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.where(F.col("n_regions") == 0).select("id", "scrape_id", "latitude", "longitude")
 
 
+def nearest_region_for_unplaced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest region, and its distance in degrees, of every listing row inside no region."""
+    finite = [F.abs(c) < float("inf") for c in ("latitude", "longitude")]
+    outside = listings_outside_regions(spark, data_dir).where(finite[0] & finite[1])
+    placed = nearest_region(outside, regions(spark, data_dir), ["id", "scrape_id"])
+    return placed.select("id", "scrape_id", "region", F.round("distance", 9).alias("distance"))
+
+
 def listings_in_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows inside two or more overlapping regions.
 

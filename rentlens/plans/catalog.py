@@ -6,7 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.plans import boundaries, listings, markets, overview, quality, ratings, reports, rents, trends
+from rentlens.plans import (
+    audits,
+    boundaries,
+    estimates,
+    listings,
+    markets,
+    overview,
+    quality,
+    ratings,
+    reports,
+    rents,
+    trends,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -20,6 +32,8 @@ JOBS: dict[str, Job] = {
     "listing_price_history": listings.listing_price_history,
     "price_change_between_scrapes": listings.price_change_between_scrapes,
     "listing_turnover_per_scrape": listings.listing_turnover_per_scrape,
+    "listing_cohort_retention": listings.listing_cohort_retention,
+    "listing_column_audit": audits.listing_column_audit,
     "host_portfolio": listings.host_portfolio,
     "top_hosts_by_listings": listings.top_hosts_by_listings,
     "amenity_counts": listings.amenity_counts,
@@ -28,6 +42,8 @@ JOBS: dict[str, Job] = {
     "validate_listing_rows": quality.validate_listing_rows,
     "price_trend": trends.price_trend,
     "price_trend_by_neighbourhood": trends.price_trend_by_neighbourhood,
+    "matched_price_index": trends.matched_price_index,
+    "nightly_price_estimates": estimates.nightly_price_estimates,
     # listing markets by crosswalk region
     "availability_by_region": markets.availability_by_region,
     "license_status_by_region": markets.license_status_by_region,
@@ -41,6 +57,7 @@ JOBS: dict[str, Job] = {
     "rent_by_region": rents.rent_by_region,
     "bedroom_rent_by_region": rents.bedroom_rent_by_region,
     "region_alias_bridge": rents.region_alias_bridge,
+    "crosswalk_repairs": audits.crosswalk_repairs,
     "regions_without_rent": rents.regions_without_rent,
     "metro_rent_totals": rents.metro_rent_totals,
     "survey_area_coverage": rents.survey_area_coverage,
@@ -62,6 +79,7 @@ JOBS: dict[str, Job] = {
     "region_listing_counts_by_scrape": boundaries.region_listing_counts_by_scrape,
     "listings_with_regions": boundaries.listings_with_regions,
     "listings_outside_regions": boundaries.listings_outside_regions,
+    "nearest_region_for_unplaced_listings": boundaries.nearest_region_for_unplaced_listings,
     "listings_in_overlaps": boundaries.listings_in_overlaps,
     "listing_density_by_region": boundaries.listing_density_by_region,
     "avg_price_by_region_scrape": boundaries.avg_price_by_region_scrape,

@@ -14,7 +14,6 @@ from rentlens.operators.listings import (
     ENTIRE_HOME,
     clean_listing_rows,
     distinct_snapshots,
-    latest_per_listing,
     per_scrape,
     scrape_dates,
 )
@@ -88,11 +87,6 @@ def current_listings(spark: SparkSession, data_dir: str, target: str | None = No
     return stored.select(*CURRENT_SUMMARY_COLUMNS)
 
 
-def current_listing_rows(df: DataFrame) -> DataFrame:
-    """Latest row per listing, computed in one pass (no stored table)."""
-    return latest_per_listing(df)
-
-
 def late_scrape_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows stamped on a date other than their scrape run's usual date.
 
@@ -218,6 +212,38 @@ def listing_turnover_per_scrape(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def listing_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings first seen in one scrape run are live in each later run.
+
+    The runs of a listing are gathered as a set, which holds at most one entry
+    per run, so the listing rows are shuffled once.  A cohort has a row for
+    every run from its own on, also where none of its listings is left.
+    """
+    rows = listings(spark, data_dir).select("id", "scrape_id")
+    seen = rows.groupBy("id").agg(F.collect_set("scrape_id").alias("_runs"))
+    live = (
+        seen.select(F.array_min("_runs").alias("cohort_scrape_id"), F.explode("_runs").alias("scrape_id"))
+        .groupBy("cohort_scrape_id", "scrape_id")
+        .agg(F.count(F.lit(1)).alias("n_live"))
+    )
+    runs = rows.agg(F.sort_array(F.collect_set("scrape_id"))).scalar()
+    cohorts = live.where(F.col("cohort_scrape_id") == F.col("scrape_id")).select(
+        "cohort_scrape_id", F.col("n_live").alias("n_started"), runs.alias("_runs")
+    )
+    own = F.array_position("_runs", F.col("cohort_scrape_id")).cast("int")
+    later = F.slice("_runs", own, F.size("_runs"))
+    grid = cohorts.select("cohort_scrape_id", "n_started", F.posexplode(later).alias("runs_later", "scrape_id"))
+    n_live = F.coalesce("n_live", F.lit(0))
+    return grid.join(live, ["cohort_scrape_id", "scrape_id"], "left").select(
+        "cohort_scrape_id",
+        "scrape_id",
+        "runs_later",
+        "n_started",
+        n_live.alias("n_live"),
+        (n_live / F.col("n_started")).alias("retention"),
+    )
+
+
 def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: listings, rows, entire homes, first and last scrape dates, mean price.
 

@@ -42,6 +42,11 @@ HISTORY_COLUMNS = (
 )
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The report lines that hold data, which are those with a last cell; empty cells are NULL."""
+    return drop_incomplete_rows(lines.withColumns({c: empty_to_null(c) for c in REPORT_CELLS}), ["c10"])
+
+
 def price_history_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed history rows from report lines ``(source_file, line_no, c0..c10)``.
 
@@ -49,9 +54,7 @@ def price_history_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     lines) are dropped before labels are carried down, so a title is never
     taken for a property type.  Labels are carried within a file only.
     """
-    cells = lines.withColumns({c: empty_to_null(c) for c in REPORT_CELLS})
-    data = drop_incomplete_rows(cells, ["c10"])
-    filled = carry_down(data, "c0", "source_file", "line_no")
+    filled = carry_down(data_lines(lines), "c0", "source_file", "line_no")
     typed = recode_values(filled, "c0", PROPERTY_TYPE_NAMES)
     return typed.select(
         *keep,

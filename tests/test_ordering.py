@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from rentlens.operators.ordering import forward_fill
+from rentlens.operators.ordering import carry_down
 from rentlens.plans.reports import price_history_rows
 from rentlens.sources.files import read_positional_csv
 
@@ -32,12 +32,12 @@ def test_positions_survive_tiny_splits(spark):
     assert all(r["source_file"] == r["c0"] and r["line_no"] == r["c1"] for r in rows)
 
 
-def test_forward_fill_stays_in_file(spark):
+def test_labels_carry_across_blocks_within_a_file(spark):
     df = spark.createDataFrame(
         [("f1", 1, "A"), ("f1", 2, None), ("f1", 3, "B"), ("f1", 4, None), ("f2", 1, None), ("f2", 2, "C")],
         "f string, n int, label string",
     )
-    got = sorted(tuple(r) for r in forward_fill(df, ["label"], ["f"], ["n"]).collect())
+    got = sorted(tuple(r) for r in carry_down(df, "label", "f", "n", block=2).select("f", "n", "label").collect())
     assert got == [("f1", 1, "A"), ("f1", 2, "A"), ("f1", 3, "B"), ("f1", 4, "B"), ("f2", 1, None), ("f2", 2, "C")]
 
 

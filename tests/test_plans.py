@@ -7,10 +7,10 @@ import pytest
 from rentlens.plans.catalog import JOBS
 
 # Jobs whose only global window or ordering runs over a table bounded by a
-# small dimension (room types, the top-k result).
-BOUNDED_GLOBAL_WINDOWS = {"index_room_types", "top_hosts_by_listings"}
+# small dimension (room types, scrape runs, the top-k result).
+BOUNDED_GLOBAL_WINDOWS = {"index_room_types", "matched_price_index", "top_hosts_by_listings"}
 # Model fits run many Spark ML jobs; their plans are checked by the model tests.
-MODEL_JOBS = {"rating_drivers", "rating_model_r2", "rating_predictions", "rating_drivers_per_scrape"}
+MODEL_JOBS = {"rating_drivers", "rating_model_r2", "rating_predictions", "rating_drivers_per_scrape", "nightly_price_estimates"}
 
 
 def _plan(df) -> str:
