@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlens.sources.sinks import write_table
+from rentlens.sources.storage import fresh_dir
+
 
 def number_lines(df: DataFrame, path_col: str, block_col: str, position_col: str = "line_no") -> DataFrame:
     """Number rows by their position in their file, from 1.
@@ -14,10 +17,11 @@ def number_lines(df: DataFrame, path_col: str, block_col: str, position_col: str
     task, so a row's index in its split is its task row id minus the split's
     first row id; a split's offset is the row count of the earlier splits of
     its file.  Only one small row per split is grouped and ordered, so a
-    file of any size never lands in one task.  The input is scanned twice
-    (the row ids repeat exactly on the same splits).
+    file of any size never lands in one task.  The rows are stored with their
+    ids in the shared folder first: a second scan could cut the files into
+    other splits when executors have come or gone.
     """
-    with_id = df.withColumn("_rid", F.monotonically_increasing_id())
+    with_id = write_table(df.withColumn("_rid", F.monotonically_increasing_id()), fresh_dir(df.sparkSession, "lines"))
     splits = with_id.groupBy(path_col, block_col).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(path_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")

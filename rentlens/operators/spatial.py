@@ -34,9 +34,9 @@ DEFAULT_CELL_SIZE = 1.0 / 64
 _RINGS = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 
 
-def current_features(shapes: DataFrame) -> DataFrame:
+def current_features(shapes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``(collection, name)``: its feature with the highest position."""
-    latest = F.max_by(F.struct("feature_pos", "geometry_type", "geometry"), F.col("feature_pos"))
+    latest = F.max_by(F.struct("feature_pos", "geometry_type", "geometry", *keep), F.col("feature_pos"))
     return (
         shapes.groupBy("collection", "name")
         .agg(latest.alias("f"))
@@ -46,6 +46,7 @@ def current_features(shapes: DataFrame) -> DataFrame:
             F.col("f.feature_pos").alias("feature_pos"),
             F.col("f.geometry_type").alias("geometry_type"),
             F.col("f.geometry").alias("geometry"),
+            *[F.col(f"f.{c}").alias(c) for c in keep],
         )
     )
 

@@ -58,6 +58,17 @@ def region_counts(points: DataFrame, geoms: RegionIndex) -> DataFrame:
     )
 
 
+def region_counts_by_file(points: DataFrame, shapes: DataFrame) -> DataFrame:
+    """``(collection, region, n)``: points strictly inside each region of each boundary file.
+
+    Regions of one name in two files stay apart.
+    """
+    named = shapes.withColumn("name", F.struct("collection", "name"))
+    return region_counts(points, region_geometries(named)).select(
+        F.col("region.collection").alias("collection"), F.col("region.name").alias("region"), "n"
+    )
+
+
 def listings_per_region(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Listing rows strictly inside each region (repeats count each time), zeros included.
 

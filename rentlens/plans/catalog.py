@@ -13,6 +13,7 @@ from rentlens.plans import (
     listings,
     markets,
     overview,
+    published,
     quality,
     ratings,
     reports,
@@ -86,6 +87,7 @@ JOBS: dict[str, Job] = {
     "price_percentiles_by_region": boundaries.price_percentiles_by_region,
     "approx_price_quantiles_by_region": boundaries.approx_price_quantiles_by_region,
     "neighbourhood_region_mismatch": boundaries.neighbourhood_region_mismatch,
+    "region_map_layers": published.region_map_layers,
     # ratings
     "review_score_correlation": ratings.review_score_correlation,
     "correlation_by_room_type": ratings.correlation_by_room_type,

@@ -9,15 +9,16 @@ from rentlens.operators.listings import CLEAN_SUMMARY_COLUMNS
 from rentlens.operators.spatial import current_features
 from rentlens.sources import fresh_dir
 from rentlens.sources.files import (
+    csv_records,
     read_clean_listings_json,
     read_geojson_features,
     read_listing_export,
     read_positional_csv,
-    read_survey_csv,
-    read_trimmed_survey_exports,
+    read_survey_exports,
+    survey_cells,
+    without_notes,
 )
-from rentlens.sources.schemas import SURVEY_CELLS
-from rentlens.sources.sinks import write_table
+from rentlens.sources.sinks import read_named_texts, write_named_texts, write_table
 
 LISTING_EXPORT_COLUMNS = (
     "id",
@@ -58,36 +59,20 @@ def ingest_listing_export(spark: SparkSession, root: str, output: str | None = N
 
 
 def trim_survey_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Header and data records of raw Latin-1 survey exports, titles and notes dropped."""
-    return read_trimmed_survey_exports(spark, root)
+    """The data records of raw Latin-1 survey exports, titles and notes dropped."""
+    return survey_cells(without_notes(read_survey_exports(spark, root, encoding="ISO-8859-1")))
+
+
+def copy_survey_exports(exports: DataFrame, target: str) -> DataFrame:
+    """Write each export as a UTF-8 file of its own and return the exports read back."""
+    spark = exports.sparkSession
+    write_named_texts(exports.select("release", F.array_join("records", "\n").alias("text")), "release", "text", target)
+    copies = read_named_texts(spark, "release", target)
+    return copies.select("release", csv_records(F.col("value")).alias("records"))
 
 
 def transcode_survey_exports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write UTF-8 copies of Latin-1 survey exports and return them read back.
-
-    The copies keep each record's release and position next to its cells,
-    so the conversion runs in parallel over all files.
-    """
-    rows = read_survey_csv(spark, source, encoding="ISO-8859-1")
-    out = target or fresh_dir(spark, "survey_utf8")
-    (
-        rows.write.mode("errorifexists")
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(out)
-    )
-    schema = "release string, line_no int, " + ", ".join(f"{c} string" for c in SURVEY_CELLS)
-    back = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("escape", '"')
-        .option("nullValue", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(out)
-    )
-    return back.select("release", F.col("line_no"), *SURVEY_CELLS)
+    """Write a UTF-8 copy of every Latin-1 survey export and return the copies' records."""
+    exports = read_survey_exports(spark, source, encoding="ISO-8859-1")
+    copies = copy_survey_exports(exports, target or fresh_dir(spark, "survey_utf8"))
+    return survey_cells(copies, empty_text_is_null=False)

@@ -44,6 +44,15 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LISTINGS)
 
 
+def check_stored(cleaned: DataFrame, stored: DataFrame) -> None:
+    """Log the row and column counts of both tables, and fail if they differ."""
+    shapes = {r["stage"]: (r["n_rows"], r["n_columns"]) for r in compare_shapes(cleaned, stored).collect()}
+    for stage, (n_rows, n_columns) in shapes.items():
+        _LOG.info("clean listings, %s: %d rows, %d columns", stage, n_rows, n_columns)
+    if shapes["written"] != shapes["read_back"]:
+        raise RuntimeError(f"clean listing table changed on storage: {shapes}")
+
+
 def clean_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the clean listing table and check it by reading it back.
 
@@ -56,11 +65,7 @@ def clean_listings(spark: SparkSession, data_dir: str, output: str | None = None
     cleaned = clean_listing_rows(listings(spark, data_dir))
     out = output or fresh_dir(spark, "clean_listings")
     stored = publish_version(cleaned, out)
-    shapes = {r["stage"]: (r["n_rows"], r["n_columns"]) for r in compare_shapes(cleaned, stored).collect()}
-    for stage, (n_rows, n_columns) in shapes.items():
-        _LOG.info("clean listings, %s: %d rows, %d columns", stage, n_rows, n_columns)
-    if shapes["written"] != shapes["read_back"]:
-        raise RuntimeError(f"clean listing table changed on storage: {shapes}")
+    check_stored(cleaned, stored)
     return stored.select(*CLEAN_SUMMARY_COLUMNS)
 
 

@@ -69,14 +69,19 @@ def listing_train_validation_split(spark: SparkSession, data_dir: str, seed: int
     return model_rows(spark, data_dir).select("id", "scrape_id", split_column(seed).alias("split"))
 
 
-def rating_drivers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the importance of each of the eight features, fitted on all model rows."""
+def fit_importances(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The feature importances of the model fitted on ``rows``, and the number of rows."""
     # Each tree takes several passes: Spark sizes the partitions by the bytes they hold.
-    rows = model_rows(spark, data_dir).select(*MODEL_COLUMNS).hint("rebalance").cache()
+    rows = rows.select(*MODEL_COLUMNS).hint("rebalance").cache()
     try:
-        importances = feature_importances(spark, fit_rating_model(rows))
+        return feature_importances(rows.sparkSession, fit_rating_model(rows)), rows.count()
     finally:
         rows.unpersist()
+
+
+def rating_drivers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the importance of each of the eight features, fitted on all model rows."""
+    importances, _ = fit_importances(model_rows(spark, data_dir))
     return write_table(importances, output or fresh_dir(spark, "rating_drivers"))
 
 

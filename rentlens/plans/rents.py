@@ -41,13 +41,18 @@ def surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SURVEYS)
 
 
-def survey_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_release_parts(survey: DataFrame) -> DataFrame:
     """Survey rows with ``folder``, ``survey_year`` and ``statistic`` of their release."""
-    return surveys(spark, data_dir).withColumns(
+    return survey.withColumns(
         {"folder": file_folder("release"), "survey_year": survey_year("release"), "statistic": statistic("release")}
     )
 
 
+def survey_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey table with the parts of its release names."""
+    return with_release_parts(surveys(spark, data_dir))
+
+
 def clean_rent_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish survey rows for reading: measures as text, suppressed cells as ``-1``.
 

@@ -127,52 +127,49 @@ def read_listing_export(spark: SparkSession, root: str, glob: str = "*.csv") ->
     )
 
 
-def read_trimmed_survey_exports(
-    spark: SparkSession, root: str, head: int = 2, tail: int = 9, encoding: str = "ISO-8859-1", glob: str = "*.csv"
-) -> DataFrame:
-    """Survey exports with ``head`` title records and ``tail`` note records dropped.
-
-    Blank records count.  The first kept record is the header; data rows
-    follow with ``line_no`` counted from 1 after the header.  A file of
-    ``head + tail`` records or fewer yields nothing.  Text is decoded from
-    the given encoding; empty cells are NULL.
+# A record of a CSV file: line breaks inside quotes belong to it.
+_RECORD = r'((?:[^"\n]++|"[^"]*+"|")*+)(?:\n|$)'
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a CSV file's text, blank ones included."""
+    # The pattern also matches the nothing that is left at the end.
+    found = F.regexp_extract_all(text, F.lit(_RECORD), F.lit(1))
+    return F.transform(F.slice(found, F.lit(1), F.size(found) - 1), lambda r: F.rtrim(r, F.lit("\r")))
+
+
+def read_survey_exports(spark: SparkSession, root: str, encoding: str = "UTF-8", glob: str = "*.csv") -> DataFrame:
+    """``(release, records)`` of every survey export, ``release`` being its relative path.
+
+    An export is one printed table of a metro's areas, so a file fits one row.
     """
-    lines = _files(spark, glob).text(root)
-    positioned = with_file_position(lines, "_path", "_pos")
-    sizes = positioned.groupBy("_path").agg(F.count(F.lit(1)).alias("_n"))
-    counted = positioned.join(sizes, "_path", "inner")
-    kept = counted.where((F.col("_pos") > head + 1) & (F.col("_pos") <= F.col("_n") - tail))
+    files = _files(spark, glob).text(root, wholetext=True)
     text = F.decode(F.col("value").cast("binary"), encoding)
-    ddl = ", ".join(f"{c} string" for c in SURVEY_CELLS_SCHEMA.names)
-    cells = F.from_csv(text, ddl, {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-    return kept.select(
-        relative_path(F.col("_path"), root).alias("release"),
-        (F.col("_pos") - head - 1).cast("int").alias("line_no"),
-        cells.alias("c"),
-    ).select("release", "line_no", "c.*")
+    return files.select(relative_path(F.col("_metadata.file_path"), root).alias("release"), csv_records(text).alias("records"))
 
 
-def read_survey_csv(spark: SparkSession, root: str, encoding: str = "UTF-8", glob: str = "*.csv") -> DataFrame:
-    """Survey exports with a header in the given encoding, cells as text.
+def without_notes(exports: DataFrame, head: int = 2, tail: int = 9) -> DataFrame:
+    """Exports without their ``head`` title records and ``tail`` note records.
 
-    Adds ``release`` (relative path) and ``line_no`` (record after the header,
-    from 1).  Cells keep their spaces; empty quoted cells stay empty text.
+    Blank records count.  The first record kept is the header.  An export of
+    ``head + tail`` records or fewer is dropped.
     """
-    scanned = (
-        _files(spark, glob)
-        .schema(SURVEY_CELLS_SCHEMA)
-        .option("header", True)
-        .option("encoding", encoding)
-        .option("escape", '"')
-        .option("nullValue", _NO_NULL_TEXT)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(root)
-    )
-    positioned = with_file_position(scanned, "_path", "line_no")
-    return positioned.select(
-        relative_path(F.col("_path"), root).alias("release"), F.col("line_no").cast("int"), *SURVEY_CELLS_SCHEMA.names
-    )
+    kept = F.slice("records", F.lit(head + 1), F.greatest(F.size("records") - (head + tail), F.lit(0)))
+    return exports.select("release", kept.alias("records")).where(F.size("records") > 0)
+
+
+def survey_cells(exports: DataFrame, empty_text_is_null: bool = True) -> DataFrame:
+    """``release, line_no`` and the text cells of every record after the header, counted from 1.
+
+    Cells keep their spaces.  An empty cell is NULL; a quoted empty one is
+    too, unless ``empty_text_is_null`` is off.
+    """
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    if not empty_text_is_null:
+        options["nullValue"] = _NO_NULL_TEXT
+    ddl = ", ".join(f"{c} string" for c in SURVEY_CELLS_SCHEMA.names)
+    lines = exports.select("release", F.posexplode("records").alias("line_no", "_record")).where(F.col("line_no") > 0)
+    return lines.select("release", "line_no", F.from_csv("_record", ddl, options).alias("c")).select("release", "line_no", "c.*")
 
 
 def read_multiline_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

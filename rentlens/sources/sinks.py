@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.sources.storage import list_names
+
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a result as a Parquet table and return the stored table.
@@ -19,7 +21,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write CSV with a header; cell text is written exactly, never trimmed."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode(mode)
         .option("header", True)
@@ -54,3 +56,16 @@ def read_json_map(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
     parsed = F.from_json(F.col("value"), "map<string,bigint>")
     return text.select(F.explode(parsed).alias("key", "value"))
+
+
+def write_named_texts(df: DataFrame, name: str, text: str, path: str, mode: str = "errorifexists") -> None:
+    """Write each row's text as a UTF-8 file of its own, in the folder ``<name>=<value>``."""
+    df.select(name, text).write.mode(mode).partitionBy(name).text(path)
+
+
+def read_named_texts(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """``(name, value)`` of the files written by :func:`write_named_texts`, one row per file."""
+    schema = f"value string, `{name}` string"
+    if not any(folder.startswith(f"{name}=") for folder in list_names(spark, path)):
+        return spark.createDataFrame([], schema).select(name, "value")
+    return spark.read.schema(schema).text(path, wholetext=True).select(name, "value")

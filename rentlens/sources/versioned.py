@@ -43,15 +43,26 @@ def _path(target: str, number: int) -> str:
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
     """The newest committed version of the table, or None if there is none."""
+    path = current_path(spark, target)
+    return spark.read.parquet(path) if path else None
+
+
+def current_path(spark: SparkSession, target: str) -> str | None:
+    """Where the newest committed version lies, for tables in other formats than Parquet."""
     committed, _ = _versions(spark, target)
-    return spark.read.parquet(_path(target, committed[-1])) if committed else None
+    return _path(target, committed[-1]) if committed else None
+
+
+def next_path(spark: SparkSession, target: str) -> str:
+    """Where to write the next version."""
+    _, highest = _versions(spark, target)
+    return _path(target, highest + 1)
 
 
 def publish_version(df: DataFrame, target: str) -> DataFrame:
     """Write ``df`` as the table's next version and return the stored copy."""
     spark = df.sparkSession
-    _, highest = _versions(spark, target)
-    path = _path(target, highest + 1)
+    path = next_path(spark, target)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

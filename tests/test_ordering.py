@@ -80,24 +80,3 @@ def test_carry_down_across_blocks_and_files(spark):
             last[f] = label
         expected[(f, n)] = last.get(f)
     assert got == expected
-
-
-def test_header_csv_positions_survive_tiny_splits(spark):
-    from rentlens.sources.files import read_survey_csv
-    from rentlens.sources.schemas import SURVEY_CELLS
-
-    root = tempfile.mkdtemp(prefix="survey-")
-    os.makedirs(os.path.join(root, "m"))
-    with open(os.path.join(root, "m", "average_rent_oct-2022.csv"), "w", encoding="latin-1") as fh:
-        fh.write(",".join(SURVEY_CELLS) + "\n")
-        for i in range(1, 2501):
-            fh.write(f"Côte {i},{i},a ,,,,,,,,,\n")
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        rows = read_survey_csv(spark, root, encoding="ISO-8859-1").select("release", "line_no", "area", "bachelor").collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert len(rows) == 2500
-    assert all(r["release"] == "m/average_rent_oct-2022.csv" for r in rows)
-    assert all(r["area"] == f"Côte {r['line_no']}" and r["bachelor"] == str(r["line_no"]) for r in rows)

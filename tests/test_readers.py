@@ -71,7 +71,7 @@ def test_small_operators(spark):
 
 
 def test_trimmed_exports_count_blank_records(spark):
-    from rentlens.sources.files import read_trimmed_survey_exports
+    from rentlens.plans.ingest import trim_survey_exports
 
     root = tempfile.mkdtemp(prefix="trim-")
     # Made-up export records for the test.
@@ -86,7 +86,7 @@ def test_trimmed_exports_count_blank_records(spark):
     for name, records in files.items():
         with open(os.path.join(root, name), "w", encoding="latin-1") as fh:
             fh.write("\n".join(records) + "\n")
-    rows = read_trimmed_survey_exports(spark, root).orderBy("release", "line_no").collect()
+    rows = trim_survey_exports(spark, root).orderBy("release", "line_no").collect()
     assert [(r["release"], r["line_no"]) for r in rows] == [("full.csv", 1), ("full.csv", 2)]
     first = rows[0]
     assert (first["area"], first["bachelor"], first["bachelor_rel"], first["one_bedroom"], first["one_bedroom_rel"]) == (
