@@ -7,15 +7,15 @@ are not inside.
 
 The join runs in three steps, all in Spark's own expressions:
 
-1. Each region becomes one row holding its polygons as arrays of edges, and
-   the grid cells its polygons' bounding boxes cover.
+1. Each region becomes one row per grid cell that it reaches, holding the edges
+   that decide for points in that cell, or a mark that the cell lies wholly inside.
 2. Points are given their grid cell and equi-joined to the region cells, so
    a point only meets the few regions near it.  The region side grows with
    the map, not with the listings; when a check of its size on the data
    bounds it, it is broadcast and the point side is never shuffled for the
    match, and otherwise both sides are shuffled on the cell.
 3. Each remaining pair is decided by an even-odd crossing count over the
-   polygon's edges with exact cross products, plus an on-edge test.
+   cell's edges with exact cross products, plus an on-edge test.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentlens.sources.sinks import write_table
+from rentlens.sources.storage import fresh_dir
+
 # Grid cell edge in coordinate units (degrees) when the data gives no better
 # choice; powers of two keep cell borders exact in binary.
 DEFAULT_CELL_SIZE = 1.0 / 64
@@ -101,7 +104,7 @@ def _outer_extent(p: Column) -> Column:
 # Region tables are broadcast to every task only below these sizes, checked
 # on the data; above them the joins fall back to shuffled equi-joins.
 BROADCAST_MAX_CELLS = 2_000_000
-BROADCAST_MAX_VERTICES = 5_000_000
+BROADCAST_MAX_EDGES = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -110,18 +113,21 @@ class _IndexStats:
     max_extent: float
     n_polygons: int
     n_vertices: int
+    total_rise: float
 
 
 def _index_stats(regions: DataFrame) -> _IndexStats:
     """Polygon extents and sizes of the region table, in one small job."""
     parts = regions.select(F.explode("polygons").alias("p"))
+    edges = F.flatten(F.transform("p", _ring_edges))
     row = parts.agg(
         F.percentile_approx(F.when(_outer_extent(F.col("p")) > 0, _outer_extent(F.col("p"))), 0.5).alias("median"),
         F.max(_outer_extent(F.col("p"))).alias("max"),
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.aggregate(F.transform("p", F.size), F.lit(0), lambda a, b: a + b)).alias("v"),
+        F.sum(F.size(edges)).alias("v"),
+        F.sum(F.aggregate(edges, F.lit(0.0), lambda a, e: a + F.abs(e["y2"] - e["y1"]))).alias("rise"),
     ).first()
-    return _IndexStats(row["median"], row["max"] or 0.0, row["n"] or 0, row["v"] or 0)
+    return _IndexStats(row["median"], row["max"] or 0.0, row["n"] or 0, row["v"] or 0, row["rise"] or 0.0)
 
 
 # Grid cells across a median polygon: finer cells leave more cells wholly
@@ -157,9 +163,10 @@ class RegionIndex:
     """Regions ready for point matching.
 
     ``shapes``: ``region, polygons`` (raw rings) and ``parts`` (one edge array
-    per polygon, holes included); ``cells``: ``region, level, cx, cy, interior``
+    per polygon, holes included); ``cells``: ``region, level, cx, cy, interior, parts``
     for every grid cell a polygon's bounding box covers that is not wholly
-    outside it (``interior`` when wholly inside); ``cell_size``: the grid spacing
+    outside it (``interior`` when wholly inside, else with the edges that decide
+    for points in the cell); ``cell_size``: the grid spacing
     of level 0, four times as wide on each next one; ``levels``: their number;
     ``broadcast``: whether the checked size allows sending both to every task.
     """
@@ -213,7 +220,9 @@ def region_geometries(shapes: DataFrame, cell_size: float | None = None) -> Regi
     size = cell_size if cell_size else _cell_size_for(stats)
     levels = _level_count(stats.max_extent, size)
     cells_bound = stats.n_polygons * (min(MAX_CELLS_ACROSS, math.floor(stats.max_extent / size)) + 2) ** 2
-    small = cells_bound <= BROADCAST_MAX_CELLS and stats.n_vertices <= BROADCAST_MAX_VERTICES
+    # An edge is kept by the cells to its left in every row of cells that it reaches.
+    edges_bound = (stats.total_rise / size + 2 * stats.n_vertices) * (MAX_CELLS_ACROSS + 2)
+    small = cells_bound <= BROADCAST_MAX_CELLS and edges_bound <= BROADCAST_MAX_EDGES
 
     # All polygons of a region share its level, so a point meets the region on one level only.
     extent = F.array_max(F.transform("polygons", _outer_extent))
@@ -247,11 +256,27 @@ def region_geometries(shapes: DataFrame, cell_size: float | None = None) -> Regi
     mx, my = bx0 + width / 2, by0 + width / 2
     centre_inside = F.size(F.filter("edges", lambda e: _crosses_right(e, mx, my))) % 2 == 1
     state = F.when(touched, 1).when(centre_inside, 2).otherwise(0)
+    # A ray toward +x from inside the cell meets no other edges.
+    needed = F.filter(
+        "edges",
+        lambda e: (F.greatest(e["y1"], e["y2"]) >= by0)
+        & (F.least(e["y1"], e["y2"]) <= by1)
+        & (F.greatest(e["x1"], e["x2"]) >= bx0),
+    )
     cells = (
-        part_cells_rows.groupBy("region", "level", "cx", "cy")
-        .agg(F.max(state).alias("_state"))
+        part_cells_rows.withColumn("_state", state)
+        .select("region", "level", "cx", "cy", "_state", F.when(F.col("_state") == 1, needed).alias("_needed"))
+        .groupBy("region", "level", "cx", "cy")
+        .agg(F.max("_state").alias("_state"), F.collect_list("_needed").alias("_parts"))
         .where(F.col("_state") > 0)
-        .select("region", "level", "cx", "cy", (F.col("_state") == 2).alias("interior"))
+        .select(
+            "region",
+            "level",
+            "cx",
+            "cy",
+            (F.col("_state") == 2).alias("interior"),
+            F.when(F.col("_state") == 1, F.col("_parts")).alias("parts"),
+        )
     )
     return RegionIndex(geoms, cells, size, small, levels)
 
@@ -292,6 +317,11 @@ def _located(points: DataFrame, regions: RegionIndex, x: str, y: str) -> DataFra
     return placed.withColumn("_level", levels).withColumns({"_cx": F.floor(F.col(x) / width), "_cy": F.floor(F.col(y) / width)})
 
 
+def _cells(regions: RegionIndex) -> DataFrame:
+    cells = regions.cells.withColumnsRenamed({"level": "_level", "cx": "_cx", "cy": "_cy"})
+    return F.broadcast(cells) if regions.broadcast else cells
+
+
 def points_in_regions(
     points: DataFrame,
     regions: RegionIndex,
@@ -304,15 +334,10 @@ def points_in_regions(
     output row per containing region, carrying all of the point's columns
     plus ``region``.
     """
-    shapes = regions.shapes.select(F.col("region").alias("_region"), "parts")
-    cells = regions.cells.withColumnsRenamed({"level": "_level", "cx": "_cx", "cy": "_cy"})
-    if regions.broadcast:
-        shapes, cells = F.broadcast(shapes), F.broadcast(cells)
-    candidates = _located(points, regions, x, y).join(cells, ["_level", "_cx", "_cy"], "inner").drop("_level", "_cx", "_cy")
-    matched = candidates.join(shapes, candidates["region"] == shapes["_region"], "inner")
+    matched = _located(points, regions, x, y).join(_cells(regions), ["_level", "_cx", "_cy"], "inner")
     # Interior cells decide the match alone; the edge test runs only in cells an edge touches.
     inside = F.col("interior") | strictly_inside(F.col("parts"), F.col(x), F.col(y))
-    return matched.where(inside).drop("_region", "parts", "interior")
+    return matched.where(inside).drop("_level", "_cx", "_cy", "parts", "interior")
 
 
 def count_containing(
@@ -328,12 +353,7 @@ def count_containing(
     count is one grouping by ``keys`` (which must identify a point), so the
     point side is shuffled once.
     """
-    shapes = regions.shapes.select(F.col("region").alias("_region"), "parts")
-    cells = regions.cells.withColumnsRenamed({"level": "_level", "cx": "_cx", "cy": "_cy"})
-    if regions.broadcast:
-        shapes, cells = F.broadcast(shapes), F.broadcast(cells)
-    candidates = _located(points, regions, x, y).join(cells, ["_level", "_cx", "_cy"], "left")
-    matched = candidates.join(shapes, candidates["region"] == shapes["_region"], "left")
+    matched = _located(points, regions, x, y).join(_cells(regions), ["_level", "_cx", "_cy"], "left")
     inside = F.col("region").isNotNull() & (F.col("interior") | strictly_inside(F.col("parts"), F.col(x), F.col(y)))
     return matched.groupBy(*keys).agg(F.count_if(inside).cast("int").alias("n_regions"))
 
@@ -367,8 +387,11 @@ def nearest_region(
     which is four times as wide.  Only points off the map, which share the top
     level, are compared with all regions.
     """
+    # Stored, as three steps read them.
+    reached = regions.cells.select("region", "level", "cx", "cy")
+    reached = write_table(reached, fresh_dir(points.sparkSession, "region_cells"))
     scale = F.greatest(F.abs("cx"), F.abs("cy")) * F.pow(F.lit(4.0), F.col("level"))
-    reach = regions.cells.agg(F.max(scale)).first()[0]
+    reach = reached.agg(F.max(scale)).first()[0]
     if reach is None:
         nothing = [F.lit(None).cast("string").alias("region"), F.lit(None).cast("double").alias("distance")]
         return points.select(*keys, *nothing).where(F.lit(False))
@@ -379,7 +402,7 @@ def nearest_region(
     up = F.pow(F.lit(4.0), F.col("_level") - F.col("level"))
     own = (F.col("_level") == F.col("level")).alias("_own")
     cells = (
-        regions.cells.withColumn("_level", F.explode(F.sequence("level", F.lit(top))))
+        reached.withColumn("_level", F.explode(F.sequence("level", F.lit(top))))
         .select("region", "_level", own, F.floor(F.col("cx") / up).alias("cx"), F.floor(F.col("cy") / up).alias("cy"))
         .distinct()
         .withColumn("_cx", F.explode(F.transform(around, lambda d: F.col("cx") + d)))

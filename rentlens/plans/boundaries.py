@@ -104,10 +104,10 @@ def listings_with_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return points_in_regions(points, regions(spark, data_dir)).select("id", "scrape_id", "region")
 
 
-def _containment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _containment_counts(spark: SparkSession, data_dir: str, geoms: RegionIndex | None = None) -> DataFrame:
     """Each distinct located listing row with the number of regions containing it."""
     points = _points(spark, data_dir, ["id", "scrape_id"], dedupe=True)
-    return count_containing(points, regions(spark, data_dir), ["id", "scrape_id", "latitude", "longitude"])
+    return count_containing(points, geoms or regions(spark, data_dir), ["id", "scrape_id", "latitude", "longitude"])
 
 
 def listings_outside_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +119,9 @@ def listings_outside_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_region_for_unplaced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest region, and its distance in degrees, of every listing row inside no region."""
     finite = [F.abs(c) < float("inf") for c in ("latitude", "longitude")]
-    outside = listings_outside_regions(spark, data_dir).where(finite[0] & finite[1])
-    placed = nearest_region(outside, regions(spark, data_dir), ["id", "scrape_id"])
+    geoms = regions(spark, data_dir)
+    outside = _containment_counts(spark, data_dir, geoms).where((F.col("n_regions") == 0) & finite[0] & finite[1])
+    placed = nearest_region(outside, geoms, ["id", "scrape_id"])
     return placed.select("id", "scrape_id", "region", F.round("distance", 9).alias("distance"))
 
 

@@ -8,11 +8,12 @@ skipped by readers and passed over by the next publish.  Read such a table with
 :func:`read_current`: Spark finds no files in the table folder itself, so a plain
 read of it fails rather than mixing versions.
 
-The current-listing table is kept this way: each upsert publishes ``greatest
-row per id`` over the previous version and the new rows.  Keeping the
-greatest ``(last_scraped, scrape_id)`` is idempotent and ignores arrival
-order, so replaying rows after a failure, or re-applying a scrape, leaves the
-table as it was.
+The current-listing table is kept by id.  An upsert writes only its own rows, as
+``changes-00000002`` and so on, and readers keep the greatest row per id of the
+newest version and the changes after it.  After ``MAX_CHANGES`` upserts the
+merged table is published as a version.  Keeping the greatest ``(last_scraped,
+scrape_id)`` is idempotent and ignores arrival order, so replaying rows after
+a failure, or re-applying a scrape, leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -22,41 +23,51 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.operators.listings import latest_per_listing
 from rentlens.sources.storage import list_names, path_exists
 
-_PREFIX = "version-"
+_VERSION = "version-"
+_CHANGES = "changes-"
+MAX_CHANGES = 16
 
 
-def _versions(spark: SparkSession, target: str) -> tuple[list[int], int]:
-    committed, highest = [], 0
+def _numbers(spark: SparkSession, target: str) -> tuple[list[int], list[int], int]:
+    """Committed versions, committed changes since the newest of them, and the highest number in use."""
+    committed: dict[str, list[int]] = {_VERSION: [], _CHANGES: []}
+    highest = 0
     for name in list_names(spark, target):
-        if not name.startswith(_PREFIX) or not name[len(_PREFIX):].isdigit():
-            continue
-        number = int(name[len(_PREFIX):])
-        highest = max(highest, number)
-        if path_exists(spark, f"{target}/{name}/_SUCCESS"):
-            committed.append(number)
-    return sorted(committed), highest
+        for prefix, numbers in committed.items():
+            if name.startswith(prefix) and name[len(prefix):].isdigit():
+                highest = max(highest, int(name[len(prefix):]))
+                if path_exists(spark, f"{target}/{name}/_SUCCESS"):
+                    numbers.append(int(name[len(prefix):]))
+    versions = sorted(committed[_VERSION])
+    since = sorted(n for n in committed[_CHANGES] if not versions or n > versions[-1])
+    return versions, since, highest
 
 
-def _path(target: str, number: int) -> str:
-    return f"{target}/{_PREFIX}{number:08d}"
+def _path(target: str, number: int, prefix: str = _VERSION) -> str:
+    return f"{target}/{prefix}{number:08d}"
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest committed version of the table, or None if there is none."""
-    path = current_path(spark, target)
-    return spark.read.parquet(path) if path else None
+    """The newest committed state of the table, or None if there is none."""
+    versions, changes, _ = _numbers(spark, target)
+    if not versions:
+        return None
+    table = spark.read.parquet(_path(target, versions[-1]))
+    if not changes:
+        return table
+    changed = spark.read.schema(table.schema).parquet(*[_path(target, n, _CHANGES) for n in changes])
+    return latest_per_listing(table.unionByName(changed))
 
 
 def current_path(spark: SparkSession, target: str) -> str | None:
     """Where the newest committed version lies, for tables in other formats than Parquet."""
-    committed, _ = _versions(spark, target)
-    return _path(target, committed[-1]) if committed else None
+    versions, _, _ = _numbers(spark, target)
+    return _path(target, versions[-1]) if versions else None
 
 
 def next_path(spark: SparkSession, target: str) -> str:
     """Where to write the next version."""
-    _, highest = _versions(spark, target)
-    return _path(target, highest + 1)
+    return _path(target, _numbers(spark, target)[2] + 1)
 
 
 def publish_version(df: DataFrame, target: str) -> DataFrame:
@@ -68,11 +79,12 @@ def publish_version(df: DataFrame, target: str) -> DataFrame:
 
 
 def upsert_latest(updates: DataFrame, target: str) -> DataFrame:
-    """Merge rows into the table at ``target`` keeping the latest row per id.
-
-    Returns the newly published version.
-    """
+    """Merge rows into the table at ``target`` keeping the latest row per id; returns the table."""
     spark = updates.sparkSession
-    current = read_current(spark, target)
-    merged = updates if current is None else current.unionByName(updates.select(*current.columns))
-    return publish_version(latest_per_listing(merged), target)
+    versions, changes, highest = _numbers(spark, target)
+    latest = latest_per_listing(updates)
+    if not versions:
+        return publish_version(latest, target)
+    latest.write.mode("errorifexists").parquet(_path(target, highest + 1, _CHANGES))
+    table = read_current(spark, target)
+    return publish_version(table, target) if len(changes) + 1 >= MAX_CHANGES else table

@@ -41,11 +41,31 @@ def test_versions_never_delete_and_skip_half_written(spark):
     assert first == [(1, 20, d(2023, 6, 1), "b"), (2, 10, d(2023, 3, 1), "c")]
     # Re-applying the same rows changes nothing.
     assert sorted(tuple(r) for r in upsert_latest(rows, target).collect()) == first
-    # A version left half-written by a crash is skipped, kept, and passed over.
-    os.makedirs(f"{target}/version-00000003")
+    # Changes left half-written by a crash are skipped, kept, and passed over.
+    os.makedirs(f"{target}/changes-00000003")
     assert sorted(tuple(r) for r in read_current(spark, target).collect()) == first
     older = spark.createDataFrame([(1, 5, d(2022, 1, 1), "old")], rows.schema)
     assert sorted(tuple(r) for r in upsert_latest(older, target).collect()) == first
-    assert sorted(os.listdir(target)) == ["version-00000001", "version-00000002", "version-00000003", "version-00000004"]
+    assert sorted(os.listdir(target)) == ["changes-00000002", "changes-00000003", "changes-00000004", "version-00000001"]
     replaced = publish_version(rows.limit(1), target)
     assert replaced.count() == 1 and read_current(spark, target).count() == 1
+
+
+def test_an_upsert_writes_its_own_rows_only(spark):
+    import datetime
+    import os
+
+    from rentlens.sources.versioned import MAX_CHANGES, read_current, upsert_latest
+
+    target = tempfile.mkdtemp(prefix="upserts-") + "/t"
+    schema = "id bigint, scrape_id bigint, last_scraped date, name string"
+    day = datetime.date(2023, 1, 1)
+    upsert_latest(spark.range(5000).selectExpr("id", "0L AS scrape_id", "DATE '2023-01-01' AS last_scraped", "'old' AS name"), target)
+    for run in range(1, MAX_CHANGES + 2):
+        upsert_latest(spark.createDataFrame([(run % 3, run, day, f"run {run}"), (5000 + run, run, day, "new")], schema), target)
+        if run == 2:
+            assert spark.read.parquet(f"{target}/changes-00000003").count() == 2
+    assert [n for n in sorted(os.listdir(target)) if n.startswith("version")] == ["version-00000001", f"version-{MAX_CHANGES + 2:08d}"]
+    current = {r["id"]: r["name"] for r in read_current(spark, target).collect()}
+    assert len(current) == 5000 + MAX_CHANGES + 1
+    assert {current[i] for i in range(3)} == {f"run {run}" for run in range(MAX_CHANGES - 1, MAX_CHANGES + 2)}
