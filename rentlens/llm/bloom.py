@@ -39,6 +39,11 @@ def _has(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     return found
 
 
+def may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be in the filter; never wrongly no."""
+    return _has(bitmap, hashes, len(bitmap) * 8)
+
+
 def build_filter(hashes: DataFrame, rows: int, repeated: bool = False, max_bytes: int = MAX_FILTER_BYTES) -> np.ndarray:
     """Bloom filter of the values in a column of longs, or of those that occur at least twice.
 
@@ -90,6 +95,6 @@ def tester(spark: SparkSession, bitmap: np.ndarray):
 
     @F.pandas_udf("boolean")
     def maybe_in(hashes: pd.Series) -> pd.Series:
-        return pd.Series(_has(shared.value, hashes.to_numpy(np.int64), len(shared.value) * 8))
+        return pd.Series(may_hold(shared.value, hashes.to_numpy(np.int64)))
 
     return maybe_in

@@ -1,93 +1,212 @@
 """Find passages that an earlier document already holds, with their places in the text.
 
-A text is cut into units: lines, and within them sentences, which also begin at a
-capital letter.  Units are compared by the digest of their words in lower case.
-Of equal units the first one, in order of document id and place, stays.  Later ones
-that follow each other directly form a passage, which is removed if it has at least
-``LEAST_WORDS`` words; shorter ones are common phrases and stay.
-
-NULL texts and texts without words have no units.  Rows that share an id count as
+A passage is a run of at least ``LEAST_WORDS`` words, in any case; it may start and end
+anywhere, also inside a sentence.  In scripts without spaces between words, each
+character counts as a word.  Of equal passages the first one, in order of document id
+and place, stays.  Shorter ones are common phrases and stay.
+
+Every run of ``LEAST_WORDS`` words is a window, and a passage is a chain of windows that
+occur earlier.  To compare few of them, each window has an anchor: of the shorter runs
+of ``ANCHOR_WORDS`` words in it, the one with the smallest hash.  Equal windows have equal
+anchors, so only windows whose anchor occurs twice are compared.  Neighbouring windows
+with one anchor form a block; where all blocks of an anchor are equal, the block is
+compared in place of its windows.
+
+NULL texts and texts without words have no windows.  Rows that share an id count as
 one document whose texts lie over each other.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from rentlens.llm.bloom import build_filter, tester
+from rentlens.llm.bloom import build_filter, may_hold
+from rentlens.llm.shingles import mix
 from rentlens.llm.tables import slices_by_size, stored
 
 LEAST_WORDS = 40
-_SLICE_CHARS = 1 << 21
-_BOUNDARY = re.compile(r"\n\s*|(?<=[.!?])\s+|\s+(?=[A-ZÀ-ÖØ-Þ])")
-
-
-def units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
-    """Start, end, number of words and digest of each unit; together they cover the text."""
-    start = 0
-    for end in [*(m.end() for m in _BOUNDARY.finditer(text)), len(text)]:
-        words = text[start:end].lower().split()
-        if words:
-            yield start, end, len(words), hashlib.md5(" ".join(words).encode(), usedforsecurity=False).digest()
-            start = end
-
+ANCHOR_WORDS = 20
+_SLICE_CHARS = 1 << 20
+_BASE = 0x5DEECE66D9B4A1C5  # odd, so that it has an inverse modulo 2**64
+_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese: written without spaces between words.
+_UNSPACED = ((0xE00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3041, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point, its lower case, and whether it is space (1) or a word by itself (2)."""
+    lower, kind = np.arange(0x110000, dtype=np.uint32), np.zeros(0x110000, np.uint8)
+    for code in range(0x20000):
+        small = chr(code).lower()
+        lower[code] = ord(small) if len(small) == 1 else code
+        kind[code] = chr(code).isspace()
+    for first, last in _UNSPACED:
+        kind[first : last + 1] = 2
+    return lower, kind
+
+
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, dtype=np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of values, the same wherever the run lies."""
+    size = 1 << len(values).bit_length()
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[: len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+
+
+def words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts, and its hash; works through about a megabyte at a time."""
+    lower, kind = _characters()
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    found, begin = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))], 0
+    while begin < len(codes):
+        end = begin + _SLICE_CHARS
+        while end < len(codes) and not kind[codes[end]]:
+            end += 1
+        part = codes[begin:end]
+        kinds = np.concatenate(([1], kind[part], [1]))
+        here, edge = kinds[1:-1] != 1, kinds[1:-1] == 2
+        starts = np.flatnonzero(here & (edge | (kinds[:-2] > 0)))
+        ends = np.flatnonzero(here & (edge | (kinds[2:] > 0))) + 1
+        found.append((starts + begin, _run_hashes(lower[part], starts, ends)))
+        begin = end
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def _smallest(values: np.ndarray, span: int) -> np.ndarray:
+    """The place of the first smallest value in each run of ``span`` values."""
+    at, size = np.arange(len(values)), 1
+    while size < span:
+        step = min(size, span - size)
+        less = values[step:] < values[:-step]
+        at, values = np.where(less, at[step:], at[:-step]), np.where(less, values[step:], values[:-step])
+        size += step
+    return at
+
+
+@dataclass
+class Runs:
+    """Runs of words: the number of their text, hashes of their anchor and words, and offsets.
+
+    ``free`` is where an equal run may start at the earliest to count as a repeat.
+    """
 
-def _unit_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    text: np.ndarray
+    anchor: np.ndarray
+    key: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    free: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Runs:
+        return Runs(*(column[chosen] for column in vars(self).values()))
+
+    def repeat_themselves(self) -> np.ndarray:
+        """Whether each run equals an earlier one of its text that it does not overlap."""
+        order = np.lexsort((self.start, self.key, self.text))
+        text, key = self.text[order], self.key[order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (key[1:] != key[:-1])
+        first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        out = np.zeros(len(order), dtype=bool)
+        out[order] = self.free[first] <= self.start[order]
+        return out
+
+
+def windows_and_blocks(texts: list[str], least_words: int = LEAST_WORDS) -> tuple[Runs, Runs]:
+    """All windows of the texts, and all blocks; each run ends where the next word starts."""
+    begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    places, hashes = words("\n".join(texts))
+    bounds = np.searchsorted(places, begins)
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    at = np.flatnonzero(np.arange(len(places)) + least_words <= bounds[1:][text])
+    if not len(at):
+        none = Runs(*(np.zeros(0, kind) for kind in (np.int64, np.uint64, np.uint64, np.int64, np.int64, np.int64)))
+        return none, none
+    short = min(ANCHOR_WORDS, least_words)
+    first = np.arange(len(places) - short + 1)
+    smaller = _run_hashes(hashes, first, first + short)
+    anchor_at = _smallest(smaller, least_words - short + 1)[at]
+    places = np.append(places, begins[-1])
+
+    def runs(first: np.ndarray, last: np.ndarray) -> Runs:
+        of = text[at[first]]
+        stop = lambda i: np.minimum(places[at[i] + least_words], begins[of + 1] - 1) - begins[of]
+        key = _run_hashes(hashes, at[first], at[last] + least_words)
+        return Runs(of, smaller[anchor_at[first]], key, places[at[first]] - begins[of], stop(last), stop(first))
+
+    every = np.arange(len(at))
+    new = np.flatnonzero(np.diff(anchor_at, prepend=-1))
+    return runs(every, every), runs(new, np.append(new[1:], len(at)) - 1)
+
+
+def _slices(frames: Iterator[pd.DataFrame], least_words: int) -> Iterator[tuple[pd.Series, Runs, Runs]]:
     for frame in frames:
         for a, b in slices_by_size([len(t or "") for t in frame["text"]], _SLICE_CHARS):
-            part = frame.iloc[a:b]
-            rows = [(i, *u) for i, t in zip(part["id"], part["text"]) if t for u in units(t)]
-            yield pd.DataFrame(rows, columns=["id", "start", "end", "words", "digest"])
-
-
-def join_passages(found: list[tuple[int, int, int, object]], least_words: int) -> list[tuple[int, int, object]]:
-    """Merge units that follow each other into passages of at least ``least_words`` words."""
-    out, begin, end, words, source = [], None, None, 0, None
-    for start, stop, count, first in [*sorted(found, key=lambda u: u[:2]), (None, None, 0, None)]:
-        if begin is None or start != end:
-            if begin is not None and words >= least_words:
-                out.append((begin, end, source))
-            begin, words, source = start, 0, first
-        end, words = stop, words + count
-    return out
+            yield frame["id"].iloc[a:b], *windows_and_blocks([t or "" for t in frame["text"].iloc[a:b]], least_words)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """One row per passage to remove: the id, ``start``, ``end`` and ``first_id``.
 
-    Offsets count characters of the original text; ``first_id`` is the document that
-    holds the passage's first unit earliest.
+    Offsets count characters of the original text; ``first_id`` is the first document
+    that holds the passage's first ``least_words`` words.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, _, blocks in _slices(frames, least_words):
+            yield pd.DataFrame({"anchor": blocks.anchor.view(np.int64), "key": blocks.key.view(np.int64)})
+
+    counted = texts.mapInPandas(anchors, "anchor long, key long").groupBy("anchor").agg(F.count("*").alias("n"), (F.min("key") != F.max("key")).alias("differ"))
+    repeated = stored(counted.where("n > 1").select("anchor", "differ"), "repeated-anchors")
+    differing = repeated.where("differ").select("anchor")
+    filters = spark.sparkContext.broadcast([build_filter(df, df.count()) for df in (repeated.select("anchor"), differing)])
+
+    def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        twice, differ = filters.value
+        for ids, windows, blocks in _slices(frames, least_words):
+            anchors = blocks.anchor.view(np.int64)
+            whole = blocks.where(may_hold(twice, anchors) & ~may_hold(differ, anchors))
+            for runs in (whole, windows.where(may_hold(differ, windows.anchor.view(np.int64)))):
+                yield pd.DataFrame({
+                    "id": ids.iloc[runs.text].array, "start": runs.start, "end": runs.end,
+                    "anchor": runs.anchor.view(np.int64), "key": runs.key.view(np.int64), "again": runs.repeat_themselves(),
+                })
+
     id_field = StructField("id", texts.schema["id"].dataType)
-    places = [StructField(c, IntegerType()) for c in ("start", "end", "words")]
-    found = texts.mapInPandas(_unit_rows, StructType([id_field, *places, StructField("digest", BinaryType())]))
-    repeated = stored(
-        found.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n"),
-        "repeated-units",
+    places = [StructField(c, IntegerType()) for c in ("start", "end")]
+    keys = [StructField(c, LongType()) for c in ("anchor", "key")]
+    found = texts.mapInPandas(compared, StructType([id_field, *places, *keys, StructField("again", BooleanType())]))
+    # A NULL id comes before all others.
+    first = F.when(~F.max(F.col("id").isNull()), F.min("id")).alias("first_id")
+    earliest = stored(found.groupBy("anchor", "key").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-windows")
+    later = found.join(earliest, ["anchor", "key"]).where(F.col("again") | ~F.col("id").eqNullSafe(F.col("first_id")))
+    # Windows that overlap or touch form one passage.
+    in_order = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begun = later.select("id", "start", "end", "first_id", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int").alias("new"))
+    numbered = begun.withColumn("passage", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = numbered.groupBy("id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.max(F.when(F.col("new") == 1, F.col("first_id"))).alias("first_id")
     )
-    listed = tester(docs.sparkSession, build_filter(repeated.select(F.xxhash64("digest")), repeated.count()))
-    later = found.where(listed(F.xxhash64("digest"))).join(repeated, "digest").where(~F.struct("id", "start").eqNullSafe(F.col("earliest")))
-    of_document = later.groupBy("id").agg(F.collect_set(F.struct("start", "end", "words", F.col("earliest.id").alias("first_id"))).alias("units"))
-
-    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = [
-                (i, *p)
-                for i, found in zip(frame["id"], frame["units"])
-                for p in join_passages([(u["start"], u["end"], u["words"], u["first_id"]) for u in found], least_words)
-            ]
-            yield pd.DataFrame(rows, columns=["id", "start", "end", "first_id"])
-
-    shape = StructType([id_field, *places[:2], StructField("first_id", id_field.dataType)])
-    return of_document.mapInPandas(merge, shape).withColumnRenamed("id", id_col)
+    return merged.select(F.col("id").alias(id_col), "start", "end", "first_id")
 
 
 def cut_passages(text: str, spans: list[tuple[int, int]]) -> str:

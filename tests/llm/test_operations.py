@@ -228,6 +228,32 @@ def test_repeated_passages_keep_their_first_place(documents):
     assert repeated_passages.cut_passages(texts[1], [(found[0].start, found[0].end)]) == "other words More."
 
 
+def test_repeated_passages_may_start_and_end_inside_a_sentence(documents):
+    passage, signs = " ".join(prose(4, 50)), "".join(chr(0x4E00 + i * 7) for i in range(60))
+    texts = [f"before {passage} after", f"Other start {passage} other end", f"一{signs}丁", f"七{signs}丈", " ".join(prose(5, 45) * 3)]
+    found = by_id(repeated_passages.repeated_passages(documents(texts)))
+    assert {i: (r.first_id, texts[i][r.start : r.end].strip()) for i, r in found.items()} == {
+        1: (0, passage), 3: (2, signs), 4: (4, " ".join(prose(5, 45) * 2)),
+    }
+
+
+def test_repeated_passages_match_a_comparison_of_all_runs(documents):
+    rnd, least = random.Random(8), 6
+    pieces = [[rnd.choice("abcdefgh") for _ in range(rnd.randint(3, 25))] for _ in range(12)]
+    texts = [" ".join(w for _ in range(rnd.randint(1, 6)) for w in rnd.choice(pieces) + [rnd.choice("xyz")]) for _ in range(60)]
+    first, expected = {}, {}
+    for i, text in enumerate(texts):
+        split = text.split()
+        for k in range(len(split) - least + 1):
+            doc, place = first.setdefault(tuple(split[k : k + least]), (i, k))
+            if doc != i or place + least <= k:
+                expected.setdefault(i, set()).update(range(k, k + least))
+    found = {}
+    for r in repeated_passages.repeated_passages(documents(texts), least_words=least).collect():
+        found.setdefault(r.doc_id, set()).update(range(r.start // 2, (r.end + 1) // 2))
+    assert found == expected
+
+
 def test_snapshots_of_longer_conversations_are_dropped(spark):
     # Made-up chat turns.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "bye"), (None, None)]
