@@ -3,14 +3,15 @@
 A passage is a run of at least ``LEAST_WORDS`` words, in any case; it may start and end
 anywhere, also inside a sentence.  In scripts without spaces between words, each
 character counts as a word.  Of equal passages the first one, in order of document id
-and place, stays.  Shorter ones are common phrases and stay.
+and place, stays.  Shorter ones are common phrases and stay, unless they are complete lines
+of at least ``LEAST_LINE_WORDS`` words, such as footers and license lines.
 
 Every run of ``LEAST_WORDS`` words is a window, and a passage is a chain of windows that
 occur earlier.  To compare few of them, each window has an anchor: of the shorter runs
 of ``ANCHOR_WORDS`` words in it, the one with the smallest hash.  Equal windows have equal
 anchors, so only windows whose anchor occurs twice are compared.  Neighbouring windows
 with one anchor form a block; where all blocks of an anchor are equal, the block is
-compared in place of its windows.
+compared in place of its windows.  A short line is a block with an anchor of its own.
 
 NULL texts and texts without words have no windows.  Rows that share an id count as
 one document whose texts lie over each other.
@@ -18,6 +19,7 @@ one document whose texts lie over each other.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -33,6 +35,7 @@ from rentlens.llm.shingles import mix
 from rentlens.llm.tables import slices_by_size, stored
 
 LEAST_WORDS = 40
+LEAST_LINE_WORDS = 12
 ANCHOR_WORDS = 20
 _SLICE_CHARS = 1 << 20
 _BASE = 0x5DEECE66D9B4A1C5  # odd, so that it has an inverse modulo 2**64
@@ -116,6 +119,9 @@ class Runs:
     def where(self, chosen: np.ndarray) -> Runs:
         return Runs(*(column[chosen] for column in vars(self).values()))
 
+    def joined(self, other: Runs) -> Runs:
+        return Runs(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
+
     def repeat_themselves(self) -> np.ndarray:
         """Whether each run equals an earlier one of its text that it does not overlap."""
         order = np.lexsort((self.start, self.key, self.text))
@@ -131,28 +137,35 @@ class Runs:
 def windows_and_blocks(texts: list[str], least_words: int = LEAST_WORDS) -> tuple[Runs, Runs]:
     """All windows of the texts, and all blocks; each run ends where the next word starts."""
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    places, hashes = words("\n".join(texts))
+    joined = "\n".join(texts)
+    places, hashes = words(joined)
     bounds = np.searchsorted(places, begins)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
     at = np.flatnonzero(np.arange(len(places)) + least_words <= bounds[1:][text])
+    places = np.append(places, begins[-1])
+
+    def runs(first: np.ndarray, last: np.ndarray, free: np.ndarray, anchor: np.ndarray) -> Runs:
+        """Runs from a word up to another, by their numbers."""
+        of = text[first]
+        offset = lambda word: np.minimum(places[word], begins[of + 1] - 1) - begins[of]
+        return Runs(of, anchor, _run_hashes(hashes, first, last), offset(first), offset(last), offset(free))
+
+    breaks = np.searchsorted(places[:-1], [0, *(m.start() for m in re.finditer("\n", joined)), len(joined)])
+    size = np.diff(breaks)
+    short_line = np.flatnonzero((size >= LEAST_LINE_WORDS) & (size < least_words))
+    first, last = breaks[short_line], breaks[short_line + 1]
+    lines = runs(first, last, last, mix(_run_hashes(hashes, first, last)))
     if not len(at):
-        none = Runs(*(np.zeros(0, kind) for kind in (np.int64, np.uint64, np.uint64, np.int64, np.int64, np.int64)))
-        return none, none
+        return lines.where(np.zeros(0, np.int64)), lines
     short = min(ANCHOR_WORDS, least_words)
-    first = np.arange(len(places) - short + 1)
-    smaller = _run_hashes(hashes, first, first + short)
+    every = np.arange(len(hashes) - short + 1)
+    smaller = _run_hashes(hashes, every, every + short)
     anchor_at = _smallest(smaller, least_words - short + 1)[at]
-    places = np.append(places, begins[-1])
-
-    def runs(first: np.ndarray, last: np.ndarray) -> Runs:
-        of = text[at[first]]
-        stop = lambda i: np.minimum(places[at[i] + least_words], begins[of + 1] - 1) - begins[of]
-        key = _run_hashes(hashes, at[first], at[last] + least_words)
-        return Runs(of, smaller[anchor_at[first]], key, places[at[first]] - begins[of], stop(last), stop(first))
-
-    every = np.arange(len(at))
     new = np.flatnonzero(np.diff(anchor_at, prepend=-1))
-    return runs(every, every), runs(new, np.append(new[1:], len(at)) - 1)
+    last = at[np.append(new[1:], len(at)) - 1]
+    windows = runs(at, at + least_words, at + least_words, smaller[anchor_at])
+    blocks = runs(at[new], last + least_words, at[new] + least_words, smaller[anchor_at[new]])
+    return windows, blocks.joined(lines)
 
 
 def _slices(frames: Iterator[pd.DataFrame], least_words: int) -> Iterator[tuple[pd.Series, Runs, Runs]]:

@@ -237,6 +237,13 @@ def test_repeated_passages_may_start_and_end_inside_a_sentence(documents):
     }
 
 
+def test_short_repeated_lines_go_if_they_are_complete(documents):
+    footer = " ".join(prose(6, 20))
+    texts = [f"One text\n{footer}\nmore", f"{footer}\nOther text", f"Inside a line {footer} it stays", footer]
+    found = repeated_passages.repeated_passages(documents(texts)).collect()
+    assert sorted((r.doc_id, r.first_id, texts[r.doc_id][r.start : r.end].strip()) for r in found) == [(1, 0, footer), (3, 0, footer)]
+
+
 def test_repeated_passages_match_a_comparison_of_all_runs(documents):
     rnd, least = random.Random(8), 6
     pieces = [[rnd.choice("abcdefgh") for _ in range(rnd.randint(3, 25))] for _ in range(12)]
