@@ -13,8 +13,9 @@ with other signs in them are also judged by their letters alone.  A document is
 sentence, so the worst string decides.
 
 Only documents are labelled, so training first has to find the toxic strings: the few
-that together occur in most toxic documents and in no other.  They and strings of
-other documents train a first machine.  For the next one, the worst string of each
+that together occur in most toxic documents and at least ``TIMES`` as often there as in
+others, which may quote an insult or have a wrong label.  They and the other strings of
+harmless documents train a first machine.  For the next one, the worst string of each
 toxic document joins the toxic examples, and harmless strings with high scores join
 the others.  At most ``SAMPLE`` labelled documents are used, in one process.
 
@@ -44,6 +45,7 @@ LANDMARKS = 200
 LENGTH, SPAN, DECAY = 3, 7, 0.6
 TABLE_BITS = 18
 ROUNDS = 4
+TIMES = 10
 REMEMBERED = 400_000
 _PIECE, _STEP = 20, 10
 _CHUNK = 4096
@@ -163,8 +165,15 @@ def _calibrate(worst: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(x[0]), float(x[1])
 
 
+def _harmless(documents: list[set[str]], labels: np.ndarray) -> set[str]:
+    """The strings of harmless documents, without those that are far more frequent in toxic ones."""
+    toxic, other = (Counter(w for d, t in zip(documents, labels) if t == kind for w in d) for kind in (True, False))
+    share = TIMES * (labels.sum() + 1) / ((~labels).sum() + 1)
+    return {w for w, n in other.items() if toxic[w] + 0.5 < share * (n + 0.5)}
+
+
 def _telling(documents: list[set[str]], harmless: set[str]) -> list[str]:
-    """Few strings that cover the toxic documents and occur in no other, most frequent first."""
+    """Few strings that cover the toxic documents and are not harmless, most frequent first."""
     left = [{w for w in d if len(w) >= LENGTH and w not in harmless} for d in documents]
     often = Counter(w for d in left for w in d)
     chosen = []
@@ -184,7 +193,7 @@ def _telling(documents: list[set[str]], harmless: set[str]) -> list[str]:
 
 def fit_strings(documents: list[set[str]], labels: np.ndarray) -> InsultModel:
     """Fit the machine on documents given by their strings and labels."""
-    good = set().union(*[d for d, toxic in zip(documents, labels) if not toxic])
+    good = _harmless(documents, labels)
     toxic_documents = [sorted(d) for d, toxic in zip(documents, labels) if toxic and d]
     telling = _telling([set(d) for d in toxic_documents], good)
     if not telling or not good:

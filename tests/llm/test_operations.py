@@ -197,6 +197,17 @@ def test_toxicity_model_knows_changed_insults(spark, documents):
     assert all(found[i].score < 0.3 for i in range(303, 303 + len(ODD)))
 
 
+def test_toxicity_model_learns_insults_that_harmless_documents_quote():
+    # "grumblefop" stands for an insult.
+    rnd = random.Random(3)
+    words = ["".join(rnd.choices(string.ascii_lowercase, k=rnd.randint(2, 9))) for _ in range(400)]
+    labels = np.arange(200) % 4 == 0
+    found = [{*rnd.choices(words, k=40), *["grumblefop"] * int(toxic or i == 1)} for i, toxic in enumerate(labels)]
+    model = toxicity.fit_strings(found, labels)
+    insult, harmless = model.probability(model.judge(["grumblefop"])), model.probability(model.judge(words))
+    assert insult[0] >= 0.3 and (harmless < 0.3).all()
+
+
 def test_personal_data_patterns_and_repeated_numbers(documents):
     # Made-up contact data.
     texts = ["Call +1 (385) 555-1563. Again: 385-555-1563", "a.b@c.example, 10.0.0.256 or 10.0.0.25", "4173893178530722 4173893178530723", *ODD]
