@@ -3,9 +3,10 @@
 Patterns find the well-formed ones (base spans).  A skip-chain conditional random
 field then adds mentions that the patterns miss, such as a phone number repeated
 without its country code.  Its nodes are the words with a digit or an at sign.
-Neighbouring words are linked, and so are distant words of a document that are equal
-but for punctuation or end in the same seven digits.  Loopy message passing spreads
-what is known over these links, so that equal words get equal labels.
+Neighbouring nodes are linked.  Nodes of a
+document that are equal but for punctuation, or end in the same seven digits, are all
+linked to one more node that stands for their name.  Loopy message passing spreads
+what is known over these links until it settles, so that equal words get equal labels.
 
 Base spans are given to the field as known, and it never removes one.  It is fitted by
 pseudo-likelihood on the patterns' own findings in ``SAMPLE`` documents, in one process.
@@ -43,6 +44,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
 _MARGIN = ".,;:!?()[]\"'"
+#: The most rounds of messages; they settle long before.
+_MOST_ROUNDS = 1000
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -91,7 +94,10 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
 
 @dataclass
 class Words:
-    """The field's nodes: places, features, known labels, and links as pairs of node numbers."""
+    """The field's nodes: places, features, known labels, and links as pairs of node numbers.
+
+    Nodes that stand for a name come last and have no place and no features.
+    """
 
     spans: list[tuple[int, int]] = field(default_factory=list)
     features: list[tuple[float, ...]] = field(default_factory=list)
@@ -100,23 +106,21 @@ class Words:
     alike: list[tuple[int, int]] = field(default_factory=list)
 
     def add(self, text: str, base: list[Span], failed: list[tuple[int, int]]) -> None:
-        last_of: dict[str, int] = {}
+        mentions: dict[str, list[int]] = {}
         before = -2
         by_place = sorted((a, b, k) for k, a, b in base) + [(len(text) + 1, 0, OTHER)]
         bad = sorted(failed) + [(len(text) + 1, 0)]
         i = j = 0
-        for m in _WORD.finditer(text):
-            if not _SIGN.search(m[0]):
-                continue
-            start, end = m.span()
+        for start, end in (m.span() for m in _WORD.finditer(text) if _SIGN.search(m[0])):
             while by_place[i][1] <= start and i < len(by_place) - 1:
                 i += 1
             while bad[j][1] <= start and j < len(bad) - 1:
                 j += 1
-            word = m[0].strip(_MARGIN)
+            whole = text[start:end]
+            word = whole.strip(_MARGIN)
             digits = _digits(word)
             node, n = len(self.known), len(digits)
-            left = start + len(m[0]) - len(m[0].lstrip(_MARGIN))
+            left = start + len(whole) - len(whole.lstrip(_MARGIN))
             self.spans.append((left, left + len(word)))
             self.known.append(by_place[i][2] if by_place[i][0] < end else OTHER)
             self.features.append(
@@ -128,9 +132,12 @@ class Words:
             before = end
             name = digits[-7:] if n >= 7 else "".join(filter(str.isalnum, word.lower())) if len(word) >= 6 else ""
             if name:
-                if name in last_of:
-                    self.alike.append((last_of[name], node))
-                last_of[name] = node
+                mentions.setdefault(name, []).append(node)
+        for nodes in mentions.values():
+            if len(nodes) > 1:
+                self.alike += [(node, len(self.known)) for node in nodes]
+                self.known.append(min(self.known[node] for node in nodes))
+                self.features.append((0.0,) * len(self.features[0]))
 
 
 @dataclass
@@ -139,7 +146,7 @@ class FieldModel:
     near: np.ndarray
     alike: np.ndarray
 
-    def beliefs(self, words: Words, rounds: int = 15) -> np.ndarray:
+    def beliefs(self, words: Words) -> np.ndarray:
         """Probabilities of the labels of each node, by loopy belief propagation."""
         known = np.array(words.known)
         own = np.array(words.features, dtype=float) @ self.node
@@ -150,24 +157,33 @@ class FieldModel:
         weights = np.concatenate((weights, weights.transpose(0, 2, 1)))
         back = np.roll(np.arange(len(source)), len(links))
         messages = np.zeros((len(source), OTHER + 1))
-        for _ in range(rounds if len(links) else 0):
+        for _ in range(_MOST_ROUNDS if len(links) else 0):
             total = own.copy()
             np.add.at(total, target, messages)
             sent = (total[source] - messages[back])[:, :, None] + weights
             top = sent.max(axis=1)
             new = top + np.log(np.exp(sent - top[:, None]).sum(axis=1))
-            messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+            change = new - new.max(axis=1, keepdims=True) - messages
+            messages += 0.5 * change
+            if np.abs(change).max() < 1e-3:
+                break
         np.add.at(own, target, messages)
         p = np.exp(own - own.max(axis=1, keepdims=True))
         return p / p.sum(axis=1, keepdims=True)
 
 
 def fit_field(words: Words, steps: int = 300) -> FieldModel:
-    """Fit by pseudo-likelihood: each label from its node's features and its neighbours' labels."""
+    """Fit by pseudo-likelihood: each label from its node's features and its neighbours' labels.
+
+    A mention that the patterns missed, of a number they know elsewhere, teaches nothing.
+    """
     labels, features = np.array(words.known, dtype=int), np.array(words.features, dtype=float)
+    missed = {a for a, b in words.alike if labels[a] == OTHER != labels[b]}
+    taught = np.array([i not in missed for i in range(len(labels))], dtype=float)[:, None]
+    near, alike = ([link for link in links if missed.isdisjoint(link)] for links in (words.near, words.alike))
     one = np.eye(OTHER + 1)
     blocks = [features] if len(labels) else [np.zeros((0, 12))]
-    for links, turned in ((words.near, False), (words.near, True), (words.alike, False), (words.alike, True)):
+    for links, turned in ((near, False), (near, True), (alike, False), (alike, True)):
         a, b = np.array(links, dtype=int).reshape(-1, 2).T[:: -1 if turned else 1]
         around = np.zeros((len(labels), OTHER + 1))
         np.add.at(around, b, one[labels[a]])
@@ -180,7 +196,7 @@ def fit_field(words: Words, steps: int = 300) -> FieldModel:
     for t in range(1, steps + 1):
         z = design @ x
         p = np.exp(z - z.max(axis=1, keepdims=True))
-        g = design.T @ (one[labels] - p / p.sum(axis=1, keepdims=True)) / max(1, len(labels)) - 1e-4 * (x - prior)
+        g = design.T @ (taught * (one[labels] - p / p.sum(axis=1, keepdims=True))) / max(1, len(labels)) - 1e-4 * (x - prior)
         mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
         x += 0.1 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-9)
     n, k = design.shape[1] - 4 * (OTHER + 1), OTHER + 1
@@ -224,7 +240,7 @@ def added_spans(words: Words, model: FieldModel) -> list[Span]:
     out: list[Span] = []
     joined = {b for _, b in words.near}
     before = None
-    for i, (known, p) in enumerate(zip(words.known, beliefs)):
+    for i, (known, p) in enumerate(zip(words.known[: len(words.spans)], beliefs)):
         kind = int(p.argmax())
         new = known == OTHER and kind != OTHER and p[kind] >= CERTAIN
         if new and before == (i - 1, kind) and i in joined:

@@ -219,6 +219,13 @@ def test_personal_data_patterns_and_repeated_numbers(documents):
     assert personal_data.pattern_spans("4173893178530722")[0] == [(2, 0, 16)]
 
 
+def test_every_repeat_of_a_number_is_found_in_a_long_document(documents):
+    # A made-up phone number.
+    docs = documents(["Call +1 385 555 1563. " + "Again: 385-555-1563 or later. " * 60])
+    found = by_id(personal_data.find_personal_data(docs, personal_data.fit(documents(["Call +1 385 555 1563, room 12"]))))
+    assert found[0].spans.count("phone") == 61
+
+
 # repeated text
 
 
