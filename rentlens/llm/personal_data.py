@@ -2,8 +2,8 @@
 
 Patterns find the well-formed ones (base spans).  A skip-chain conditional random
 field then adds mentions that the patterns miss, such as a phone number repeated
-without its country code.  Its nodes are the words with a digit or an at sign.
-Neighbouring nodes are linked.  Nodes of a
+without its country code.  Its nodes are the words with a digit or an at sign; a number
+written in groups of digits is one node.  Neighbouring nodes are linked.  Nodes of a
 document that are equal but for punctuation, or end in the same seven digits, are all
 linked to one more node that stands for their name.  Loopy message passing spreads
 what is known over these links until it settles, so that equal words get equal labels.
@@ -44,8 +44,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
 _MARGIN = ".,;:!?()[]\"'"
-#: The most rounds of messages; they settle long before.
-_MOST_ROUNDS = 1000
+_GROUP = re.compile(r"\+?[(]?[0-9][0-9()./-]*\Z")
+_STOP = tuple(".,;:!?")
+#: The most digits of a number in groups, and rounds of messages; they settle long before.
+_MOST_DIGITS, _MOST_ROUNDS = 19, 1000
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -92,6 +94,24 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return found, failed
 
 
+def _joined_groups(text: str) -> Iterator[tuple[int, int]]:
+    """Places of the words with a digit or an at sign; neighbouring groups of digits are joined."""
+    start = end = size = 0
+    for m in _WORD.finditer(text):
+        if not _SIGN.search(m[0]):
+            continue
+        group = len(_digits(m[0])) if _GROUP.match(m[0].rstrip(_MARGIN)) else 0
+        apart = m.start() != end + 1 or text[end - 1] in _STOP or m[0][0] == "+" or min(size, group) >= 7
+        if size and group and not apart and size + group <= _MOST_DIGITS:
+            end, size = m.end(), size + group
+            continue
+        if end:
+            yield start, end
+        start, end, size = *m.span(), group
+    if end:
+        yield start, end
+
+
 @dataclass
 class Words:
     """The field's nodes: places, features, known labels, and links as pairs of node numbers.
@@ -111,7 +131,7 @@ class Words:
         by_place = sorted((a, b, k) for k, a, b in base) + [(len(text) + 1, 0, OTHER)]
         bad = sorted(failed) + [(len(text) + 1, 0)]
         i = j = 0
-        for start, end in (m.span() for m in _WORD.finditer(text) if _SIGN.search(m[0])):
+        for start, end in _joined_groups(text):
             while by_place[i][1] <= start and i < len(by_place) - 1:
                 i += 1
             while bad[j][1] <= start and j < len(bad) - 1:

@@ -213,12 +213,20 @@ def test_personal_data_patterns_and_repeated_numbers(documents):
     texts = ["Call +1 (385) 555-1563. Again: 385-555-1563", "a.b@c.example, 10.0.0.256 or 10.0.0.25", "4173893178530722 4173893178530723", *ODD]
     docs = documents(texts)
     found = by_id(personal_data.find_personal_data(docs, personal_data.fit(docs)))
-    assert found[0].base == "phone:5:22" and found[0].spans.startswith("phone:5:22")
+    assert found[0].base == "phone:5:22" and found[0].spans == "phone:5:22,phone:31:43"
     assert found[1].base == "email:0:13,ip:29:38"
     assert [found[i].base for i in range(3, len(texts))] == [""] * len(ODD)
     assert personal_data.pattern_spans("4173893178530722")[0] == [(2, 0, 16)]
 
 
+def test_numbers_in_groups_are_known_from_their_other_mentions(documents):
+    # Made-up phone numbers.
+    text = "Call +49 30 1234 5678 now. Later: 030 1234 5678, or 12 of 30"
+    docs = documents([text, "Order 1234 of 5678"])
+    found = by_id(personal_data.find_personal_data(docs, personal_data.fit(docs)))
+    assert found[0].spans == "phone:5:21,phone:34:47" and found[1].spans == ""
+
+
 def test_every_repeat_of_a_number_is_found_in_a_long_document(documents):
     # A made-up phone number.
     docs = documents(["Call +1 385 555 1563. " + "Again: 385-555-1563 or later. " * 60])
