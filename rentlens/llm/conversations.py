@@ -6,8 +6,11 @@ conversation whose last hash occurs inside a longer one is dropped.  Of equal
 conversations the one with the smallest id stays.
 
 Turns are ordered by number, then role and text; turns repeated in all of them count
-once.  A NULL text counts as empty and a NULL role as ``unknown``.  Rows with a NULL
-conversation id belong to one conversation, which is always kept.
+once.  A NULL text counts as empty and a NULL role as ``unknown``.  Each row with a NULL
+conversation id is a conversation of its own, which is always kept.
+
+A conversation of more than ``PART_CHARS`` characters is given in several parts, as one
+row could not hold it.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ from pyspark.sql import functions as F
 from rentlens.llm.tables import stored
 
 TURN_FORMAT = "<|%s|>\n%s\n"
+PART_CHARS = 1 << 24
 
 
 def absorbed_conversations(log: DataFrame) -> DataFrame:
     """Ids (``conv_id``) of conversations that begin, or equal, another one, which is ``kept_id``."""
-    turns = log.select("conv_id", "turn", F.xxhash64("role", "text").alias("a"), F.xxhash64(F.lit(1), "role", "text").alias("b")).distinct()
+    turns = log.where("conv_id IS NOT NULL").select("conv_id", "turn", F.xxhash64("role", "text").alias("a"), F.xxhash64(F.lit(1), "role", "text").alias("b")).distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "a", "b")
     placed = turns.withColumn("place", F.row_number().over(order))
     # Exclusive-or of hashes that include the place: equal only for the same turns in the same order.
@@ -35,10 +39,18 @@ def absorbed_conversations(log: DataFrame) -> DataFrame:
     return whole.join(stored(longest, "longest-conversations"), "key").where("conv_id != kept_id").select("conv_id", "kept_id")
 
 
-def render_conversations(log: DataFrame) -> DataFrame:
-    """One row per maximal conversation: ``conv_id``, ``n_turns`` and ``text``."""
+def render_conversations(log: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """One row per part of a maximal conversation: ``conv_id``, ``part`` (from 0), ``n_turns`` and ``text``."""
+    turns = log.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    line = F.format_string(TURN_FORMAT, "role", "text")
+    single = turns.where("conv_id IS NULL").select("conv_id", F.lit(0).cast("long").alias("part"), F.lit(1).alias("n_turns"), line.alias("text"))
     absorbed = stored(absorbed_conversations(log), "absorbed-conversations")
-    kept = log.select("conv_id", "turn", "role", "text").join(absorbed, "conv_id", "left_anti")
-    turns = kept.groupBy("conv_id").agg(F.array_sort(F.collect_set(F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns"))
+    kept = turns.where("conv_id IS NOT NULL").join(absorbed, "conv_id", "left_anti")
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    turn = F.struct("turn", "role", "text")
+    distinct = kept.withColumn("again", turn.eqNullSafe(F.lag(turn).over(order))).where("NOT again")
+    before = F.coalesce(F.sum(F.length(line)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = distinct.select("conv_id", "turn", "role", "text", F.floor(before / part_chars).alias("part"))
+    parts = placed.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     lines = F.transform("turns", lambda t: F.format_string(TURN_FORMAT, t["role"], t["text"]))
-    return turns.select("conv_id", F.size("turns").alias("n_turns"), F.concat_ws("", lines).alias("text"))
+    return parts.select("conv_id", "part", F.size("turns").alias("n_turns"), F.concat_ws("", lines).alias("text")).unionByName(single)

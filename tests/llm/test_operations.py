@@ -297,6 +297,16 @@ def test_snapshots_of_longer_conversations_are_dropped(spark):
     assert found[2].text == "<|user|>\nhi\n<|assistant|>\nhello\n<|user|>\nbye\n<|unknown|>\n\n"
 
 
+def test_long_conversations_come_in_parts_and_rows_without_id_one_by_one(spark):
+    # Made-up chat turns.
+    log = [(1, i, "user", "word %d" % i) for i in range(20)] * 2 + [(None, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, None, None)]
+    frame = spark.createDataFrame(log, "conv_id long, turn int, role string, text string")
+    found = sorted(conversations.render_conversations(frame, part_chars=100).collect(), key=lambda r: (r.conv_id or 0, r.part, r.text))
+    assert [(r.n_turns, r.text) for r in found[:3]] == [(1, "<|unknown|>\n\n"), (1, "<|user|>\nhi\n"), (1, "<|user|>\nhi\n")]
+    assert [r.part for r in found[3:]] == list(range(len(found) - 3)) and all(len(r.text) < 130 for r in found)
+    assert "".join(r.text for r in found[3:]) == "".join("<|user|>\nword %d\n" % i for i in range(20))
+
+
 def test_empty_tables_give_empty_results(spark, documents, tmp_path):
     empty = documents([])
     benchmark = empty.withColumnRenamed("doc_id", "item_id")
