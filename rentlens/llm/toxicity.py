@@ -169,7 +169,7 @@ def _harmless(documents: list[set[str]], labels: np.ndarray) -> set[str]:
     """The strings of harmless documents, without those that are far more frequent in toxic ones."""
     toxic, other = (Counter(w for d, t in zip(documents, labels) if t == kind for w in d) for kind in (True, False))
     share = TIMES * (labels.sum() + 1) / ((~labels).sum() + 1)
-    return {w for w, n in other.items() if toxic[w] + 0.5 < share * (n + 0.5)}
+    return {w for w, n in other.items() if toxic[w] < share * (n + 4)}
 
 
 def _telling(documents: list[set[str]], harmless: set[str]) -> list[str]:
