@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import bpe, conversations, decontamination, exact_copies, near_copies, personal_data, quality
-from rentlens.llm import repeated_lines, toxicity
+from rentlens.llm import lexical_search, repeated_lines, toxicity, warc, whitening
 from rentlens.llm import repeated_passages as passages
 from rentlens.llm.sampling import fold
+from rentlens.sources.storage import fresh_dir
 from rentlens.sources.tables import read_table
 
 
@@ -92,3 +93,26 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = personal_data.find_personal_data(docs, personal_data.fit(docs))
     return found.withColumn("base", F.sha2("base", 256)).withColumnRenamed("base", "base_sha256")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives of all web pages hold of each page, read back record by record."""
+    pages = read_table(spark, data_dir, "pages")
+    streams, archives = fresh_dir(spark, "page-streams"), fresh_dir(spark, "page-archives")
+    warc.write_archives(warc.page_records(pages), streams)
+    records = warc.read_records(warc.normalise(spark, streams, archives))
+    id_type = pages.schema["page_id"].dataType
+    return records.select(
+        warc.page_of("record_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of("refers_to").cast(id_type).alias("refers_to"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the 16 main directions of all distinct ones, scaled to equal width."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
