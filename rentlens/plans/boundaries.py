@@ -139,7 +139,7 @@ def listing_density_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points strictly inside each region per square degree of its planar area."""
     geoms = regions(spark, data_dir)
     counts = region_counts(_points(spark, data_dir, [], dedupe=False), geoms)
-    areas = geoms.select("region", polygon_area(F.col("polygons")).alias("area"))
+    areas = geoms.select("region", polygon_area("polygons").alias("area"))
     return areas.join(counts, "region").select(
         "region", "area", "n", F.when(F.col("area") != 0, F.col("n") / F.col("area")).alias("density")
     )

@@ -13,12 +13,16 @@ from pyspark.sql import types as T
 
 from rentlens.operators.listings import clean_listing_schema
 from rentlens.operators.ordering import with_file_position
+from rentlens.sources.records import BLOCK_BYTES, csv_file_records, geojson_file_features
 from rentlens.sources.schemas import LISTING_SCHEMA, REPORT_CELLS_SCHEMA, SURVEY_CELLS_SCHEMA
 
 # A null marker that never occurs in the data, so that an empty quoted cell
 # reads as empty text while an empty unquoted cell reads as NULL.
 _NO_NULL_TEXT = "\u0000"
 
+# Files above this size are shared by several tasks, also where records span lines.
+LARGE_FILE = 256 << 20
+
 
 def relative_path(path: Column, root: str) -> Column:
     """The part of a scanned file's URI after ``root`` (scheme and slashes ignored)."""
@@ -33,6 +37,12 @@ def _files(spark: SparkSession, glob: str):
     return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
 
 
+def _has_large_file(spark: SparkSession, root: str, glob: str, bytes_: int) -> bool:
+    """Whether a file is so large that several tasks should share it; reads only file sizes."""
+    largest = _files(spark, glob).format("binaryFile").load(root).agg(F.max("length")).first()[0]
+    return (largest or 0) > bytes_
+
+
 def read_positional_csv(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Report CSV files read line by line as ``source_file, line_no, c0..c10``.
 
@@ -68,20 +78,25 @@ _GEOJSON_SCHEMA = T.StructType(
 )
 
 
-def read_geojson_features(spark: SparkSession, root: str, glob: str = "*.geojson") -> DataFrame:
+def read_geojson_features(
+    spark: SparkSession, root: str, glob: str = "*.geojson", large_file: int = LARGE_FILE, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Every feature of every GeoJSON FeatureCollection below ``root``.
 
     Columns: ``collection`` (relative path), ``feature_pos`` (from 0),
     ``name`` (``properties.name``), ``geometry_type`` and ``geometry``
-    (the geometry object as JSON text).
+    (the geometry object as JSON text).  Each file is read by one task, unless one
+    has more than ``large_file`` bytes; then all are cut into blocks of features.
     """
-    files = _files(spark, glob).option("multiLine", True).schema(_GEOJSON_SCHEMA).json(root)
-    features = files.select(
-        relative_path(F.col("_metadata.file_path"), root).alias("collection"),
-        F.posexplode("features").alias("feature_pos", "f"),
-    )
+    if _has_large_file(spark, root, glob, large_file):
+        features = geojson_file_features(_files(spark, glob), root, block_bytes)
+        parsed = F.from_json(F.col("record").cast("string"), "properties string, geometry string")
+        features = features.select("path", F.col("record_no").alias("feature_pos"), parsed.alias("f"))
+    else:
+        files = _files(spark, glob).option("multiLine", True).schema(_GEOJSON_SCHEMA).json(root)
+        features = files.select(F.col("_metadata.file_path").alias("path"), F.posexplode("features").alias("feature_pos", "f"))
     return features.select(
-        "collection",
+        relative_path(F.col("path"), root).alias("collection"),
         F.col("feature_pos").cast("int"),
         F.get_json_object("f.properties", "$.name").alias("name"),
         F.get_json_object("f.geometry", "$.type").alias("geometry_type"),
@@ -105,26 +120,39 @@ def read_clean_listings_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_listing_export(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+def read_wide_csv(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    glob: str = "*.csv",
+    large_file: int = LARGE_FILE,
+    block_bytes: int = BLOCK_BYTES,
+    **options: str,
+) -> DataFrame:
+    """CSVs with a header whose quoted cells hold newlines and doubled quotes.
+
+    Cells are matched with ``schema`` by position.  Blank lines are left out.  A
+    record that does not fit the schema keeps what parses instead of failing.
+    Each file is read by one task, unless one has more than ``large_file`` bytes;
+    then all are cut into blocks of records.
+    """
+    options = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE", **options}
+    if not _has_large_file(spark, root, glob, large_file):
+        return _files(spark, glob).schema(schema).options(header=True, **options).csv(root)
+    records = csv_file_records(_files(spark, glob), root, block_bytes).where("record_no > 0")
+    text = F.rtrim(F.col("record").cast("string"), F.lit("\r\n"))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    return records.where(text != "").select(F.from_csv(text, ddl, options).alias("c")).select("c.*")
+
+
+def read_listing_export(spark: SparkSession, root: str, glob: str = "*.csv", large_file: int = LARGE_FILE) -> DataFrame:
     """Raw listing export CSVs: header, quoted multi-line cells, doubled quotes.
 
     Read with the 75-column listing schema.  Empty quoted text stays empty
-    text; an empty unquoted cell is NULL; outer spaces are kept.  A record
-    that does not fit the schema keeps what parses instead of failing.
+    text; an empty unquoted cell is NULL; outer spaces are kept.
     """
-    return (
-        _files(spark, glob)
-        .schema(LISTING_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", _NO_NULL_TEXT)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(root)
-    )
+    kept = {"nullValue": _NO_NULL_TEXT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return read_wide_csv(spark, root, LISTING_SCHEMA, glob, large_file, dateFormat="yyyy-MM-dd", **kept)
 
 
 # A record of a CSV file: line breaks inside quotes belong to it.
@@ -175,8 +203,9 @@ def survey_cells(exports: DataFrame, empty_text_is_null: bool = True) -> DataFra
 def read_multiline_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSVs with a header whose quoted cells hold newlines and doubled quotes.
 
-    Types come from ``schema`` when given, else they are inferred (one extra
-    pass).  Malformed records are kept.  Files may be gzipped.
+    For files that fit one task; :func:`read_wide_csv` splits larger ones.  Types
+    come from ``schema`` when given, else they are inferred (one extra pass).
+    Malformed records are kept.  Files may be gzipped.
     """
     reader = (
         spark.read.option("header", True)

@@ -4,7 +4,10 @@ import json
 import math
 import random
 
-from rentlens.operators.spatial import nearest_region, region_geometries
+import numpy as np
+import pytest
+
+from rentlens.operators.spatial import MAX_BOXES, _BoxTree, nearest_region, region_geometries
 
 
 def _distance(rings, x, y):
@@ -31,7 +34,8 @@ def _shapes(spark, regions):
     )
 
 
-def test_matches_every_edge_comparison(spark):
+@pytest.mark.parametrize("max_boxes", [5, MAX_BOXES])
+def test_matches_every_edge_comparison(spark, max_boxes):
     rng = random.Random(5)
     regions = {f"r{i}": [_square(rng.uniform(-3, 3), rng.uniform(-3, 3), 0.1)] for i in range(40)}
     # A region 300 times as wide as the others, far away, and one with a hole.
@@ -51,6 +55,7 @@ def test_matches_every_edge_comparison(spark):
         spark.createDataFrame(points, "id int, longitude double, latitude double"),
         region_geometries(_shapes(spark, regions)),
         ["id"],
+        max_boxes=max_boxes,
     )
     got = {r["id"]: r for r in found.collect()}
     assert len(got) == len(points)
@@ -61,6 +66,15 @@ def test_matches_every_edge_comparison(spark):
         assert distances[got[i]["region"]] <= least + 1e-8
 
 
+def test_far_points_measure_few_regions():
+    rng = np.random.default_rng(4)
+    corners = rng.uniform(-50, 50, (2000, 2))
+    tree = _BoxTree(np.hstack([corners, corners + 0.5]))
+    x, y = rng.uniform(500, 900, 300), rng.uniform(-900, 900, 300)
+    point, _ = tree.closest(x, y, 1e-9)
+    assert set(point) == set(range(300)) and len(point) < 5 * 300
+
+
 def test_ties_go_to_the_smallest_name(spark):
     regions = {"b": [_square(0.0, 0.0, 1.0)], "B": [_square(2.0, 0.0, 1.0)], "é": [_square(1.0, 1.0, 1.0)]}
     points = spark.createDataFrame([(1, 1.5, 0.5), (2, 1.0, 1.0)], "id int, longitude double, latitude double")

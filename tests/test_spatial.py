@@ -1,6 +1,8 @@
 """Point-in-polygon matching: hand-made shapes and a brute-force cross-check."""
 
 import json
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,7 +72,7 @@ def test_later_feature_replaces_earlier(spark):
 
 def test_polygon_area(spark):
     regions = region_geometries(_shapes(spark, FEATURES))
-    areas = {r["region"]: r["a"] for r in regions.select("region", polygon_area(F.col("polygons")).alias("a")).collect()}
+    areas = {r["region"]: r["a"] for r in regions.select("region", polygon_area("polygons").alias("a")).collect()}
     assert regions.cell_size == 0.25
     assert areas == {"A": 15.0, "B": 12.0, "C": 3.0, "D": 1.0}
 
@@ -189,3 +191,29 @@ def test_a_very_large_region_adds_few_cells(spark):
     )
     found = sorted((r["id"], r["region"]) for r in points_in_regions(points, regions).collect())
     assert found == [(0, "L"), (0, "S2"), (1, "L"), (3, "L"), (3, "S8"), (5, "L")]
+
+
+def _star(rng, n, x, y):
+    """A simple polygon around (x, y) whose vertices lie on a coarse lattice, so many share a line with cell borders."""
+    angles = sorted({rng.uniform(0, 2 * math.pi) for _ in range(n)})
+    ring = [[x + round(rng.uniform(4, 16) * math.cos(a)) / 8, y + round(rng.uniform(4, 16) * math.sin(a)) / 8] for a in angles]
+    return [*ring, ring[0]]
+
+
+def test_cells_keep_their_own_edges_only(spark):
+    rng = random.Random(6)
+    shapes = {f"s{i}": [_star(rng, 40, i % 3, i // 3)] for i in range(6)}
+    shapes["holed"] = [_square(0, 0, 4, 4)[0], _star(rng, 30, 2, 2)] if isinstance(_square(0, 0, 4, 4)[0][0], list) else None
+    shapes = {name: rings for name, rings in shapes.items() if rings}
+    rows = [(name, "Polygon", rings) for name, rings in shapes.items()]
+    points = [(i, rng.randrange(-24, 56) / 8, rng.randrange(-24, 56) / 8) for i in range(1500)]
+    points += [(i, rng.uniform(-3, 7), rng.uniform(-3, 7)) for i in range(1500, 3000)]
+    frame = spark.createDataFrame(points, "id int, longitude double, latitude double")
+    expected = {(i, name) for i, x, y in points for name, rings in shapes.items() if _contains([rings], x, y)}
+    kept = {}
+    for size in (0.5, 0.125):
+        regions = region_geometries(_shapes(spark, rows), size)
+        assert {(r["id"], r["region"]) for r in points_in_regions(frame, regions).collect()} == expected
+        kept[size] = regions.cells.selectExpr("sum(aggregate(parts, 0, (a, p) -> a + size(p.edges) + size(p.turns))) AS n").first()["n"]
+    # Cells a quarter as wide meet a line four times as often.
+    assert kept[0.125] < 4.5 * kept[0.5]
