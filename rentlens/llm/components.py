@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.tables import stored
@@ -11,17 +11,22 @@ from rentlens.llm.tables import stored
 def components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (``u``, ``v``) with the smallest node it can reach.
 
-    Returns ``node`` and ``root``.  Each round maps every node to the smallest
-    of itself and its neighbours and contracts the edges by that map, until no
-    edge is left; the number of nodes with edges at least halves each round.
-    All steps are joins and grouped minima with map-side aggregation, so a
-    node with very many edges is no burden for one task.
+    Returns ``node`` and ``root``.  Each round gives every node a random rank, maps
+    it to the lowest-ranked of itself and its neighbours and contracts the edges by
+    that map, until no edge is left.  About half of the nodes go in each round, also
+    on long chains.  All steps are joins and grouped minima with map-side
+    aggregation, so a node with very many edges is no burden for one task.
     """
     edges = stored(edges.where("u != v").distinct(), "edges")
-    labels = None
+    labels, turn = None, 0
     while not edges.isEmpty():
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        step = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("to")), "node-map")
+
+        def ranked(node: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("node"))
+
+        lowest = both.groupBy("u").agg(F.min(ranked("v")).alias("near"))
+        step = stored(lowest.select("u", F.least(ranked("u"), "near").getField("node").alias("to")), "node-map")
         if labels is None:
             labels = step.select(F.col("u").alias("node"), F.col("to").alias("root"))
         else:
@@ -35,4 +40,8 @@ def components(edges: DataFrame) -> DataFrame:
             edges.join(left, "u").join(right, "v").select(F.col("u_to").alias("u"), F.col("v_to").alias("v")).where("u != v").distinct(),
             "edges",
         )
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")) if labels is None else labels
+        turn += 1
+    if labels is None:
+        return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    smallest = labels.groupBy("root").agg(F.min("node").alias("smallest"))
+    return labels.join(smallest, "root").select("node", F.col("smallest").alias("root"))
