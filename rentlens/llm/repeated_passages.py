@@ -13,8 +13,9 @@ anchors, so only windows whose anchor occurs twice are compared.  Neighbouring w
 with one anchor form a block; where all blocks of an anchor are equal, the block is
 compared in place of its windows.  A short line is a block with an anchor of its own.
 
-NULL texts and texts without words have no windows.  Rows that share an id count as
-one document whose texts lie over each other.
+NULL texts and texts without words have no windows.  Rows that share both id and text
+count as one document; those that share only an id, or have none, are told apart by a
+hash of their text.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from rentlens.llm.bloom import build_filter, may_hold
+from rentlens.llm.bloom import MAX_FILTER_BYTES, build_filter, may_hold
 from rentlens.llm.shingles import mix
 from rentlens.llm.tables import slices_by_size, stored
 
@@ -134,8 +135,8 @@ class Runs:
         return out
 
 
-def windows_and_blocks(texts: list[str], least_words: int = LEAST_WORDS) -> tuple[Runs, Runs]:
-    """All windows of the texts, and all blocks; each run ends where the next word starts."""
+def runs_of(texts: list[str], least_words: int = LEAST_WORDS) -> tuple[Runs, Runs, Runs]:
+    """All windows, blocks and short lines of the texts; each run ends where the next word starts."""
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
     joined = "\n".join(texts)
     places, hashes = words(joined)
@@ -156,7 +157,8 @@ def windows_and_blocks(texts: list[str], least_words: int = LEAST_WORDS) -> tupl
     first, last = breaks[short_line], breaks[short_line + 1]
     lines = runs(first, last, last, mix(_run_hashes(hashes, first, last)))
     if not len(at):
-        return lines.where(np.zeros(0, np.int64)), lines
+        none = lines.where(np.zeros(0, np.int64))
+        return none, none, lines
     short = min(ANCHOR_WORDS, least_words)
     every = np.arange(len(hashes) - short + 1)
     smaller = _run_hashes(hashes, every, every + short)
@@ -165,61 +167,68 @@ def windows_and_blocks(texts: list[str], least_words: int = LEAST_WORDS) -> tupl
     last = at[np.append(new[1:], len(at)) - 1]
     windows = runs(at, at + least_words, at + least_words, smaller[anchor_at])
     blocks = runs(at[new], last + least_words, at[new] + least_words, smaller[anchor_at[new]])
-    return windows, blocks.joined(lines)
+    return windows, blocks, lines
 
 
-def _slices(frames: Iterator[pd.DataFrame], least_words: int) -> Iterator[tuple[pd.Series, Runs, Runs]]:
+def _slices(frames: Iterator[pd.DataFrame], least_words: int) -> Iterator[tuple[pd.DataFrame, Runs, Runs, Runs]]:
     for frame in frames:
         for a, b in slices_by_size([len(t or "") for t in frame["text"]], _SLICE_CHARS):
-            yield frame["id"].iloc[a:b], *windows_and_blocks([t or "" for t in frame["text"].iloc[a:b]], least_words)
+            yield frame.iloc[a:b], *runs_of([t or "" for t in frame["text"].iloc[a:b]], least_words)
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """One row per passage to remove: the id, ``start``, ``end`` and ``first_id``.
+def repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
+    """One row per passage to remove: the id, ``start``, ``end``, ``first_id`` and ``text_hash``.
 
     Offsets count characters of the original text; ``first_id`` is the first document
-    that holds the passage's first ``least_words`` words.
+    that holds the passage's first ``least_words`` words; ``text_hash`` is Spark's
+    ``xxhash64`` of the text, for rows that share an id.  The size of the filters changes
+    only how many runs are compared.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
 
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, _, blocks in _slices(frames, least_words):
-            yield pd.DataFrame({"anchor": blocks.anchor.view(np.int64), "key": blocks.key.view(np.int64)})
+        for _, _, blocks, lines in _slices(frames, least_words):
+            both = blocks.joined(lines)
+            yield pd.DataFrame({"anchor": both.anchor.view(np.int64), "key": both.key.view(np.int64)})
 
     counted = texts.mapInPandas(anchors, "anchor long, key long").groupBy("anchor").agg(F.count("*").alias("n"), (F.min("key") != F.max("key")).alias("differ"))
     repeated = stored(counted.where("n > 1").select("anchor", "differ"), "repeated-anchors")
     differing = repeated.where("differ").select("anchor")
-    filters = spark.sparkContext.broadcast([build_filter(df, df.count()) for df in (repeated.select("anchor"), differing)])
+    filters = spark.sparkContext.broadcast([build_filter(df, df.count(), max_bytes=max_filter_bytes) for df in (repeated.select("anchor"), differing)])
 
     def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         twice, differ = filters.value
-        for ids, windows, blocks in _slices(frames, least_words):
+        for rows, windows, blocks, lines in _slices(frames, least_words):
             anchors = blocks.anchor.view(np.int64)
             whole = blocks.where(may_hold(twice, anchors) & ~may_hold(differ, anchors))
-            for runs in (whole, windows.where(may_hold(differ, windows.anchor.view(np.int64)))):
+            # A line has no windows that could be compared in its place.
+            again = lines.where(may_hold(twice, lines.anchor.view(np.int64)))
+            for runs in (whole, again, windows.where(may_hold(differ, windows.anchor.view(np.int64)))):
                 yield pd.DataFrame({
-                    "id": ids.iloc[runs.text].array, "start": runs.start, "end": runs.end,
+                    "id": rows["id"].iloc[runs.text].array, "text_hash": rows["text_hash"].iloc[runs.text].array, "start": runs.start, "end": runs.end,
                     "anchor": runs.anchor.view(np.int64), "key": runs.key.view(np.int64), "again": runs.repeat_themselves(),
                 })
 
     id_field = StructField("id", texts.schema["id"].dataType)
     places = [StructField(c, IntegerType()) for c in ("start", "end")]
-    keys = [StructField(c, LongType()) for c in ("anchor", "key")]
-    found = texts.mapInPandas(compared, StructType([id_field, *places, *keys, StructField("again", BooleanType())]))
-    # A NULL id comes before all others.
-    first = F.when(~F.max(F.col("id").isNull()), F.min("id")).alias("first_id")
-    earliest = stored(found.groupBy("anchor", "key").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-windows")
-    later = found.join(earliest, ["anchor", "key"]).where(F.col("again") | ~F.col("id").eqNullSafe(F.col("first_id")))
+    text_hash, *keys = [StructField(c, LongType()) for c in ("text_hash", "anchor", "key")]
+    found = texts.mapInPandas(compared, StructType([id_field, text_hash, *places, *keys, StructField("again", BooleanType())]))
+    document = F.struct("id", "text_hash")  # a NULL id comes before all others
+    earliest = found.groupBy("anchor", "key").agg(F.min(document).alias("first"), F.count("*").alias("n"))
+    earliest = stored(earliest.where("n > 1").drop("n"), "repeated-windows")
+    later = found.join(earliest, ["anchor", "key"]).where(F.col("again") | ~document.eqNullSafe(F.col("first"))).withColumn("first_id", F.col("first.id"))
     # Windows that overlap or touch form one passage.
-    in_order = Window.partitionBy("id").orderBy("start", "end")
+    in_order = Window.partitionBy("id", "text_hash").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begun = later.select("id", "start", "end", "first_id", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int").alias("new"))
+    begun = later.select("id", "text_hash", "start", "end", "first_id", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int").alias("new"))
     numbered = begun.withColumn("passage", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    merged = numbered.groupBy("id", "passage").agg(
+    merged = numbered.groupBy("id", "text_hash", "passage").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.max(F.when(F.col("new") == 1, F.col("first_id"))).alias("first_id")
     )
-    return merged.select(F.col("id").alias(id_col), "start", "end", "first_id")
+    return merged.select(F.col("id").alias(id_col), "start", "end", "first_id", "text_hash")
 
 
 def cut_passages(text: str, spans: list[tuple[int, int]]) -> str:
