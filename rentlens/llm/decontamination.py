@@ -9,8 +9,8 @@ word by word.  Only the matches, and one row for each document, are shuffled.
 A broadcast holds at most ``PART_WINDOWS`` windows.  A larger benchmark is cut in
 parts by hash, and the documents are scanned once for each part.
 
-NULL texts, and texts without words, have no windows and no hits.  Documents that
-share both id and text give one row.  An item with a NULL id still marks words;
+NULL texts, and texts without words, have no windows and no hits.  Rows that
+share both id and text are searched as one document.  An item with a NULL id still marks words;
 only its id is missing from the list of items.
 """
 
@@ -53,7 +53,7 @@ def find_hits(
 ) -> DataFrame:
     """One row per document: ``n_words``, ``hits`` (hit word positions, from 0) and ``items``.
 
-    The document is named by its id and ``text_hash``.
+    The document is named by its id and ``text_hash``; ``n_rows`` rows of ``docs`` hold it.
     """
     windows = stored(benchmark_windows(benchmark, item_col), "benchmark-windows")
     parts = max(1, -(-windows.count() // part_windows))
@@ -71,10 +71,14 @@ def find_hits(
 
     found = reduce(DataFrame.union, [matches(part) for part in range(parts)])
     spans = F.collect_set(F.when(F.col("items").isNotNull(), F.struct("pos", "length")))
-    merged = found.groupBy("id", "text_hash").agg(F.max("n_words").alias("n_words"), spans.alias("spans"), F.collect_set("items").alias("items"))
+    # Each part and window length looks at a row's first word once.
+    n_rows = F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0) / (parts * len(lengths))
+    merged = found.groupBy("id", "text_hash").agg(
+        n_rows.cast("int").alias("n_rows"), F.max("n_words").alias("n_words"), spans.alias("spans"), F.collect_set("items").alias("items")
+    )
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["pos"], s["pos"] + s["length"] - 1)))
     return merged.select(
-        "id", "text_hash", "n_words", F.array_distinct(covered).alias("hits"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")
+        "id", "text_hash", "n_rows", "n_words", F.array_distinct(covered).alias("hits"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")
     )
 
 

@@ -33,7 +33,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats passages of the benchmark, and of which items."""
     found = decontamination.find_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    return found.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
         F.col("id").alias("doc_id"),
         F.col("n_words").cast("long").alias("n_words"),
         F.size("hits").cast("long").alias("n_hit"),
