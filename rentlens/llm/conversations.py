@@ -26,7 +26,8 @@ PART_CHARS = 1 << 24
 
 def absorbed_conversations(log: DataFrame) -> DataFrame:
     """Ids (``conv_id``) of conversations that begin, or equal, another one, which is ``kept_id``."""
-    turns = log.where("conv_id IS NOT NULL").select("conv_id", "turn", F.xxhash64("role", "text").alias("a"), F.xxhash64(F.lit(1), "role", "text").alias("b")).distinct()
+    said = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    turns = log.where("conv_id IS NOT NULL").select("conv_id", "turn", F.xxhash64(*said).alias("a"), F.xxhash64(F.lit(1), *said).alias("b")).distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "a", "b")
     placed = turns.withColumn("place", F.row_number().over(order))
     # Exclusive-or of hashes that include the place: equal only for the same turns in the same order.

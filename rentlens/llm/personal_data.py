@@ -81,7 +81,7 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     if not _SIGN.search(text):
         return found, failed
     checks = (
-        (_IP, lambda t: all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in t.split(".") if len(p) < 4000) and max(map(len, t.split("."))) < 4000),
+        (_IP, lambda t: all(len(n) < 4 and int(n or 0) < 256 for n in (part.lstrip("0") for part in t.split(".")))),
         (_CARD, lambda t: 16 <= len(d := _digits(t)) <= 19 and _luhn(d)),
         (_PHONE, lambda t: 8 <= len(_digits(t)) <= 15),
     )

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import string
+import time
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from rentlens.llm import (
     conversations,
     decontamination,
     exact_copies,
+    jobs,
     near_copies,
     personal_data,
     quality,
@@ -22,6 +24,7 @@ from rentlens.llm import (
     repeated_passages,
     toxicity,
 )
+from rentlens.llm import components as components_module
 from rentlens.llm.components import components
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -117,9 +120,28 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {n: r.root for n, r in found.items()} == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 150)}}
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    store = components_module.stored
+    monkeypatch.setattr(components_module, "stored", lambda df, label: rounds.append(label) or store(df, label))
+    chain = spark.range(1000).selectExpr("id AS u", "id + 1 AS v")
+    assert {r.root for r in components(chain).select("root").distinct().collect()} == {0}
+    assert rounds.count("node-map") <= 25
+
+
 # benchmark passages
 
 
+def test_repeated_rows_each_keep_a_row(spark, tmp_path):
+    item = " ".join(prose(1, 12))
+    rows = [(1, item), (1, item), (2, "x"), (2, "x"), (2, "x"), (3, None), (3, ""), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    items = spark.createDataFrame([(1, item), (2, "short one")], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = jobs.benchmark_hits(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.contaminated) for r in found) == [(0, False), (1, True), (1, True)] + [(2, False)] * 3 + [(3, False)] * 2
+
+
 @pytest.mark.parametrize("part", [decontamination.PART_WINDOWS, 3])
 def test_benchmark_hits_match_a_plain_search(documents, part):
     item, short = prose(1, 14), ["tiny", "Item"]
@@ -245,6 +267,46 @@ def test_repeated_lines_go_from_later_documents_only(documents):
     assert found[1].cut == "c"
 
 
+def test_repeated_lines_match_a_plain_search(documents):
+    rnd = random.Random(2)
+    texts = ["\n".join(rnd.choice(["a", "b", "", " "]) for _ in range(rnd.randrange(1, 14))) for _ in range(30)] + ["a\nb\na\nb\na\nend"]
+    for group in ([texts[-1]], texts):
+        first, expected = {}, []
+        for i, text in enumerate(group):
+            lines, cut = text.split("\n"), set()
+            for k in range(len(lines) - 2):
+                window = tuple(lines[k : k + 3])
+                doc, place = first.setdefault(window, (i, k))
+                if "".join(window).strip(" ") and (doc != i or place + 3 <= k):
+                    cut.update(range(k, k + 3))
+            expected.append("\n".join(l for k, l in enumerate(lines) if k not in cut))
+        found = by_id(repeated_lines.remove_repeated_lines(documents(group)))
+        assert [found[i].text for i in range(len(group))] == expected
+
+
+def test_texts_of_very_many_lines(documents):
+    text = "\n".join(f"line {i}" for i in range(80_000))
+    begun = time.monotonic()
+    found = by_id(repeated_lines.remove_repeated_lines(documents([text, text + "\nown end"])))
+    assert (found[0].text, found[1].text) == (text, "own end")
+    assert time.monotonic() - begun < 30
+
+
+def test_small_filters_lose_no_repeated_line(documents):
+    lines = [" ".join(prose(i, 15)) for i in range(400)]
+    shared = [" ".join(prose(1000 + i, 60)) for i in range(300)]  # runs that differ around equal anchors
+    texts = [*lines, *(f"own {i}\n{line}" for i, line in enumerate(lines)), *(f"{a} {b}" for a, b in zip(shared, shared[1:]))]
+    found = repeated_passages.repeated_passages(documents(texts), max_filter_bytes=1024).collect()
+    assert {(r.doc_id, r.first_id) for r in found if r.doc_id < 800} == {(i + 400, i) for i in range(400)}
+
+
+def test_texts_that_share_an_id_keep_their_own_passages(documents):
+    passage = " ".join(prose(3, 50))
+    texts = [passage, f"one {passage}", f"two or three {passage} more", f"four {passage}", f"five and {passage}"]
+    found = repeated_passages.repeated_passages(documents(texts, ids=[0, 7, 7, 8, 8])).collect()
+    assert sorted((r.doc_id, r.start) for r in found) == [(7, 4), (7, 13), (8, 5), (8, 9)]
+
+
 def test_repeated_passages_keep_their_first_place(documents):
     passage = "The start of it " + " ".join(prose(9, 45)) + ". And its end."
     texts = [f"Intro here. {passage} Outro.", f"other words {passage} More.", *ODD, "Intro here."]
@@ -297,6 +359,12 @@ def test_snapshots_of_longer_conversations_are_dropped(spark):
     assert found[2].text == "<|user|>\nhi\n<|assistant|>\nhello\n<|user|>\nbye\n<|unknown|>\n\n"
 
 
+def test_missing_roles_and_texts_are_no_wildcards(spark):
+    # Made-up chat turns: role without text, and text without role.
+    log = spark.createDataFrame([(1, 0, None, "user"), (2, 0, "user", None)], "conv_id long, turn int, role string, text string")
+    assert {r.text for r in conversations.render_conversations(log).collect()} == {"<|unknown|>\nuser\n", "<|user|>\n\n"}
+
+
 def test_long_conversations_come_in_parts_and_rows_without_id_one_by_one(spark):
     # Made-up chat turns.
     log = [(1, i, "user", "word %d" % i) for i in range(20)] * 2 + [(None, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, None, None)]
