@@ -67,14 +67,6 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
 
 
-def filter_contains(df: DataFrame, column: str, text: str, required: str | None = None) -> DataFrame:
-    """Keep rows whose ``column`` contains ``text`` (case-sensitive) and, if named, ``required`` is present."""
-    cond = F.col(column).contains(text)
-    if required is not None:
-        cond = cond & F.col(required).isNotNull()
-    return df.where(cond)
-
-
 def fill_nulls_by_type(df: DataFrame, number: int = -1, text: str = "Null") -> DataFrame:
     """Fill NULL numbers with ``number`` and NULL strings with ``text``.
 
@@ -83,11 +75,6 @@ def fill_nulls_by_type(df: DataFrame, number: int = -1, text: str = "Null") -> D
     return df.na.fill(number).na.fill(text)
 
 
-def marker_to_null(columns: Sequence[str], marker: str = "**") -> dict[str, Column]:
-    """Expressions that turn cells equal to ``marker`` into NULL."""
-    return {c: F.when(F.col(c) == marker, F.lit(None)).otherwise(F.col(c)) for c in columns}
-
-
 def marker_to_value(columns: Sequence[str], marker: str = "**", value: str = "-1") -> dict[str, Column]:
     """Expressions that turn cells equal to ``marker`` into ``value``."""
     return {c: F.when(F.col(c) == marker, F.lit(value)).otherwise(F.col(c)) for c in columns}

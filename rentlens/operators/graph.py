@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.tables import stored
+from rentlens.sources.sinks import write_table
+from rentlens.sources.storage import fresh_dir
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -17,29 +18,27 @@ def components(edges: DataFrame) -> DataFrame:
     on long chains.  All steps are joins and grouped minima with map-side
     aggregation, so a node with very many edges is no burden for one task.
     """
-    edges = stored(edges.where("u != v").distinct(), "edges")
+    def store(df: DataFrame, label: str) -> DataFrame:
+        return write_table(df, fresh_dir(df.sparkSession, label))
+
+    edges = store(edges.where("u != v").distinct(), "edges")
     labels, turn = None, 0
     while not edges.isEmpty():
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
-        def ranked(node: str) -> Column:
+        def ranked(node: str, turn: int = turn) -> Column:
             return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("node"))
 
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min(ranked("v")).alias("near"))
-        step = stored(lowest.select("u", F.least(ranked("u"), "near").getField("node").alias("to")), "node-map")
+        step = store(lowest.select("u", F.least(ranked("u"), "near").getField("node").alias("to")), "node_map")
         if labels is None:
             labels = step.select(F.col("u").alias("node"), F.col("to").alias("root"))
         else:
-            labels = stored(
-                labels.join(step, labels["root"] == step["u"], "left").select("node", F.coalesce("to", "root").alias("root")),
-                "node-labels",
-            )
-        left = step.select(F.col("u"), F.col("to").alias("u_to"))
-        right = step.select(F.col("u").alias("v"), F.col("to").alias("v_to"))
-        edges = stored(
-            edges.join(left, "u").join(right, "v").select(F.col("u_to").alias("u"), F.col("v_to").alias("v")).where("u != v").distinct(),
-            "edges",
-        )
+            moved = labels.join(step, labels["root"] == step["u"], "left").select("node", F.coalesce("to", "root").alias("root"))
+            labels = store(moved, "node_labels")
+        left, right = step.select("u", F.col("to").alias("u_to")), step.select(F.col("u").alias("v"), F.col("to").alias("v_to"))
+        joined = edges.join(left, "u").join(right, "v").select(F.col("u_to").alias("u"), F.col("v_to").alias("v"))
+        edges = store(joined.where("u != v").distinct(), "edges")
         turn += 1
     if labels is None:
         return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))

@@ -378,7 +378,7 @@ def _box_bounds(x: np.ndarray, y: np.ndarray, boxes: np.ndarray) -> tuple[np.nda
     return dx**2 + dy**2, np.minimum(near_x**2 + far_y**2, far_x**2 + near_y**2)
 
 
-class _BoxTree:
+class BoxTree:
     """Bounding boxes in groups of neighbours, each with a box of its own."""
 
     def __init__(self, boxes: np.ndarray):
@@ -407,6 +407,21 @@ class _BoxTree:
         kept = distance <= limit[point]
         return point[kept], box[kept]
 
+    def overlapping(self, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of one of the given boxes and one of the tree's that share an area."""
+
+        def meet(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            low, high = np.maximum(one[:, None, :2], other[None, :, :2]), np.minimum(one[:, None, 2:], other[None, :, 2:])
+            return (low < high).all(axis=2)
+
+        found = []
+        for group, to_group in zip(self.groups, meet(boxes, self.around).T):
+            rows = np.flatnonzero(to_group)
+            row, box = np.nonzero(meet(boxes[rows], self.boxes[group]))
+            found.append((rows[row], group[box]))
+        own, other = map(np.concatenate, zip(*found))
+        return own, other
+
 
 def nearest_region(
     points: DataFrame,
@@ -437,7 +452,7 @@ def nearest_region(
         rows = boxes.where(F.pmod(F.xxhash64("region"), F.lit(parts)) == part).collect()
         if not rows:
             return None
-        tree = located.sparkSession.sparkContext.broadcast((_BoxTree(np.array([r["box"] for r in rows])), pa.array([r["region"] for r in rows])))
+        tree = located.sparkSession.sparkContext.broadcast((BoxTree(np.array([r["box"] for r in rows])), pa.array([r["region"] for r in rows])))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search, names = tree.value

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rentlens.functions import currency_to_int
 from rentlens.operators.crosswalk import crosswalk_join
 from rentlens.operators.listings import distinct_snapshots
+from rentlens.operators.overlaps import overlapping_regions
 from rentlens.operators.spatial import (
     RegionIndex,
     count_containing,
@@ -214,3 +215,8 @@ def neighbourhood_region_mismatch(spark: SparkSession, data_dir: str) -> DataFra
         ),
     )
     return per_row.where(F.col("_agree") == 0).select(*keys, "point_regions", "name_regions")
+
+
+def region_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of current regions that share an area, where listings count twice."""
+    return overlapping_regions(current_features(read_table(spark, data_dir, SHAPES)))

@@ -10,6 +10,8 @@ from rentlens.plans import (
     audits,
     boundaries,
     estimates,
+    forecasts,
+    hosts,
     listings,
     markets,
     overview,
@@ -36,6 +38,7 @@ JOBS: dict[str, Job] = {
     "listing_cohort_retention": listings.listing_cohort_retention,
     "listing_column_audit": audits.listing_column_audit,
     "host_portfolio": listings.host_portfolio,
+    "host_networks": hosts.host_networks,
     "top_hosts_by_listings": listings.top_hosts_by_listings,
     "amenity_counts": listings.amenity_counts,
     "approx_distinct_listings_per_scrape": listings.approx_distinct_listings_per_scrape,
@@ -72,6 +75,9 @@ JOBS: dict[str, Job] = {
     "report_change_consistency": reports.report_change_consistency,
     "report_month_coverage": reports.report_month_coverage,
     "report_area_coverage": reports.report_area_coverage,
+    "home_price_backcast": forecasts.home_price_backcast,
+    "home_price_forecast": forecasts.home_price_forecast,
+    "entire_homes_vs_vacant_rentals": overview.entire_homes_vs_vacant_rentals,
     "region_market_overview": overview.region_market_overview,
     "short_term_vs_long_term_rent": overview.short_term_vs_long_term_rent,
     # boundaries
@@ -87,6 +93,7 @@ JOBS: dict[str, Job] = {
     "price_percentiles_by_region": boundaries.price_percentiles_by_region,
     "approx_price_quantiles_by_region": boundaries.approx_price_quantiles_by_region,
     "neighbourhood_region_mismatch": boundaries.neighbourhood_region_mismatch,
+    "region_overlaps": boundaries.region_overlaps,
     "region_map_layers": published.region_map_layers,
     # ratings
     "review_score_correlation": ratings.review_score_correlation,

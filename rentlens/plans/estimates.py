@@ -41,8 +41,9 @@ def nightly_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Listings are split into folds by id.  Boosted trees learn the logarithm of
     the price from the listings of the other folds, each as last seen in any run,
-    so no listing's own price reaches its estimate.  The estimate is NULL only when
-    the other folds hold no price to learn from.
+    so no listing's own price reaches its estimate.  If the other folds hold no price to
+    learn from, the typical price of all listings stands in; without any price at all
+    the estimate is NULL.
     """
     listings = read_table(spark, data_dir, LISTINGS)
     latest = listings.agg(F.max("scrape_id")).scalar()
@@ -64,7 +65,7 @@ def nightly_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         if folds_priced - {fold}:
             own = Pipeline(stages=stages).fit(priced.where(F.col("fold") != fold)).transform(own)
         else:
-            own = own.withColumn("log_estimate", F.lit(None).cast("double"))
+            own = own.withColumn("log_estimate", priced.agg(F.avg("log_price")).scalar())
         part = own.select("id", "price", F.exp("log_estimate").alias("estimate"))
         result = part if result is None else result.unionByName(part)
     return result.withColumn("gap", F.col("price") / F.col("estimate") - 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.functions import grouped_number_to_double
 from rentlens.operators.listings import CLEAN_SUMMARY_COLUMNS
 from rentlens.operators.spatial import current_features
 from rentlens.sources import fresh_dir
@@ -14,6 +15,7 @@ from rentlens.sources.files import (
     read_geojson_features,
     read_listing_export,
     read_positional_csv,
+    named_cells,
     read_survey_exports,
     survey_cells,
     without_notes,
@@ -76,3 +78,17 @@ def transcode_survey_exports(spark: SparkSession, source: str, target: str | Non
     exports = read_survey_exports(spark, source, encoding="ISO-8859-1")
     copies = copy_survey_exports(exports, target or fresh_dir(spark, "survey_utf8"))
     return survey_cells(copies, empty_text_is_null=False)
+
+
+def survey_archive_from_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publish an archive of survey files as one row per record and measure; fails if the output exists.
+
+    Layouts may differ from file to file: each is read by its own header.  Cells
+    that hold no number, such as ``**``, are NULL; reliability letters are kept.
+    """
+    cells = named_cells(read_survey_exports(spark, root))
+    letter = F.regexp_replace("flag", r"(?U)^\s+|\s+$", "")
+    rows = cells.select(
+        "release", "line_no", "area", "measure", grouped_number_to_double("cell").alias("value"), F.nullif(letter, F.lit("")).alias("reliability")
+    )
+    return write_table(rows, output or fresh_dir(spark, "survey_archive"))

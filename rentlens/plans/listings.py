@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions import currency_to_int
@@ -17,11 +18,11 @@ from rentlens.operators.listings import (
     per_scrape,
     scrape_dates,
 )
-from rentlens.operators.stats import approx_distinct, compare_shapes
+from rentlens.operators.stats import approx_distinct, compare_shapes, count_while_writing
 from rentlens.sources import fresh_dir, read_table
 from rentlens.sources.sinks import write_table
 from rentlens.sources.tables import DICTIONARY, LISTINGS
-from rentlens.sources.versioned import publish_version, read_current, upsert_latest
+from rentlens.sources.versioned import publish_version, read_current, read_groups, replace_groups, upsert_latest
 
 SNAPSHOT_SUMMARY_COLUMNS = ("id", "scrape_id", "last_scraped", "host_id", "name", "price", "latitude", "review_scores_rating")
 CURRENT_SUMMARY_COLUMNS = (
@@ -44,9 +45,9 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LISTINGS)
 
 
-def check_stored(cleaned: DataFrame, stored: DataFrame) -> None:
-    """Log the row and column counts of both tables, and fail if they differ."""
-    shapes = {r["stage"]: (r["n_rows"], r["n_columns"]) for r in compare_shapes(cleaned, stored).collect()}
+def check_stored(written: Observation, n_columns: int, stored: DataFrame) -> None:
+    """Log the row and column counts of what was written and what is stored, and fail if they differ."""
+    shapes = compare_shapes(written, n_columns, stored)
     for stage, (n_rows, n_columns) in shapes.items():
         _LOG.info("clean listings, %s: %d rows, %d columns", stage, n_rows, n_columns)
     if shapes["written"] != shapes["read_back"]:
@@ -62,13 +63,26 @@ def clean_listings(spark: SparkSession, data_dir: str, output: str | None = None
     compares row and column counts of both sides, which it logs; a mismatch fails the job.
     Returns the stored table's summary columns.
     """
-    cleaned = clean_listing_rows(listings(spark, data_dir))
-    out = output or fresh_dir(spark, "clean_listings")
-    stored = publish_version(cleaned, out)
-    check_stored(cleaned, stored)
+    cleaned, written = count_while_writing(clean_listing_rows(listings(spark, data_dir)))
+    stored = publish_version(cleaned, output or fresh_dir(spark, "clean_listings"))
+    check_stored(written, len(cleaned.columns), stored)
     return stored.select(*CLEAN_SUMMARY_COLUMNS)
 
 
+def store_listings_by_run(raw: DataFrame, store: str) -> None:
+    """Clean a delivery of raw listings and put it into a store kept by scrape run.
+
+    Every run in the delivery replaces all that the store holds of it; the files of
+    other runs are not touched.  Delivering the same rows again changes nothing.
+    """
+    replace_groups(clean_listing_rows(raw), store, "scrape_id")
+
+
+def read_listing_store(spark: SparkSession, store: str, runs: Collection[int] | None = None) -> DataFrame | None:
+    """The stored listings, or those of some runs, for which only their files are opened."""
+    return read_groups(spark, store, runs)
+
+
 def read_clean_listings(spark: SparkSession, output: str) -> DataFrame | None:
     """The newest published clean listing table at ``output``."""
     return read_current(spark, output)

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.functions import currency_to_int
+from rentlens.functions import currency_to_int, file_folder
 from rentlens.operators.crosswalk import crosswalk_join
-from rentlens.operators.listings import distinct_snapshots
+from rentlens.operators.listings import ENTIRE_HOME, distinct_snapshots
+from rentlens.operators.spatial import points_in_regions, region_geometries
 from rentlens.plans.reports import price_history
-from rentlens.plans.rents import rent_by_region_rows, survey_rows
+from rentlens.plans.rents import rent_by_region_rows, rent_summary_numeric, survey_rows
 from rentlens.sources import read_table
-from rentlens.sources.tables import ALIASES, LISTINGS
+from rentlens.sources.tables import ALIASES, LISTINGS, SHAPES
 
 KEYS = ["region_name", "year"]
 
@@ -75,3 +76,41 @@ def short_term_vs_long_term_rent(spark: SparkSession, data_dir: str) -> DataFram
         monthly.alias("monthly_short_term"),
         F.when(F.col("average_rent") != 0, monthly / F.col("average_rent")).alias("ratio"),
     )
+
+
+def _latest_runs(listings: DataFrame, years: DataFrame) -> DataFrame:
+    """For each ``survey_year``, the latest scrape run begun by 31 October.
+
+    Years and runs are few, whatever the number of listings.
+    """
+    begun = listings.groupBy("scrape_id").agg(F.min("last_scraped").alias("begun")).where("scrape_id IS NOT NULL")
+    by_then = years.select("survey_year").distinct().join(begun, F.col("begun") <= F.make_date("survey_year", F.lit(10), F.lit(31)))
+    return by_then.groupBy("survey_year").agg(F.max(F.struct("begun", "scrape_id")).getField("scrape_id").alias("scrape_id"))
+
+
+def entire_homes_vs_vacant_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entire homes let short-term in each metro against its vacant long-term rental units, per survey year.
+
+    Vacant units come from the metro total that ends each rent summary.  Homes are
+    the distinct listings inside a region of the metro's own boundary file, in the
+    last scrape run before the survey's end of October.
+    """
+    listings = read_table(spark, data_dir, LISTINGS)
+    summaries = rent_summary_numeric(spark, data_dir).withColumn("folder", file_folder("release")).where("survey_year IS NOT NULL")
+    total = F.max_by(F.struct("units", "vacancy_rate"), F.struct("line_no", "release"))
+    totals = summaries.groupBy("folder", "survey_year").agg(total.alias("total")).select("folder", "survey_year", "total.*")
+    totals = totals.withColumn("vacant_units", F.col("units") * F.col("vacancy_rate") / 100)
+    totals = totals.join(_latest_runs(listings, totals), "survey_year", "left")
+
+    # A region is known by its folder too, so each metro counts its own boundaries only.
+    folder = file_folder("collection")
+    named = read_table(spark, data_dir, SHAPES).withColumn("name", F.concat_ws("\n", folder, "name"))
+    homes = listings.where((F.col("room_type") == ENTIRE_HOME) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    homes = homes.select("id", "scrape_id", "latitude", "longitude").distinct()
+    placed = points_in_regions(homes, region_geometries(named)).withColumn("folder", F.split("region", "\n")[0])
+    counts = placed.groupBy("folder", "scrape_id").agg(F.count_distinct("id").alias("found"))
+    entire = F.when(F.col("scrape_id").isNotNull(), F.coalesce("found", F.lit(0)))
+    return totals.join(counts, ["folder", "scrape_id"], "left").withColumn("entire_homes", entire).select(
+        "folder", "survey_year", "units", "vacancy_rate", "vacant_units", "scrape_id", "entire_homes",
+        F.try_divide("entire_homes", "vacant_units").alias("homes_per_vacant_unit"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentlens.operators.listings import clean_listing_rows
 from rentlens.operators.model import reviewed_rows
 from rentlens.operators.spatial import current_features
+from rentlens.operators.stats import count_while_writing
 from rentlens.plans.boundaries import region_counts_by_file
 from rentlens.plans.ingest import copy_survey_exports
 from rentlens.plans.listings import check_stored
@@ -91,11 +92,11 @@ def rating_drivers_from_exports(spark: SparkSession, exports: str, output: str |
     place of earlier ones (:func:`rentlens.sources.versioned.current_path`).
     """
     output = output or fresh_dir(spark, "drivers_from_exports")
-    cleaned = clean_listing_rows(read_listing_export(spark, exports))
+    cleaned, written = count_while_writing(clean_listing_rows(read_listing_export(spark, exports)))
     listings = next_path(spark, f"{output}/listings")
     write_json_gzip(cleaned, listings)
     stored = read_clean_listings_json(spark, listings).drop("_corrupt_record")
-    check_stored(cleaned, stored)
+    check_stored(written, len(cleaned.columns), stored)
     importances, n_rows = fit_importances(reviewed_rows(stored, SCRAPE_DATE))
     ranked = importances.withColumn("n_rows", F.lit(n_rows).cast("bigint"))
     drivers = next_path(spark, f"{output}/drivers")

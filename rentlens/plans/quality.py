@@ -42,7 +42,11 @@ def check_listing_rows(raw: DataFrame, aliases: DataFrame) -> tuple[DataFrame, D
     return passed, quarantined
 
 
-def validate_listing_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write failing listing rows with their reasons to a quarantine table and return it."""
-    _, quarantined = check_listing_rows(read_table(spark, data_dir, LISTINGS), read_table(spark, data_dir, ALIASES))
+def validate_listing_rows(spark: SparkSession, data_dir: str, output: str | None = None, passed_output: str | None = None) -> DataFrame:
+    """Write failing listing rows with their reasons to a quarantine table and return it.
+
+    The rows that fail nothing are written unchanged to ``passed_output``.
+    """
+    passed, quarantined = check_listing_rows(read_table(spark, data_dir, LISTINGS), read_table(spark, data_dir, ALIASES))
+    write_table(passed, passed_output or fresh_dir(spark, "valid_listings"))
     return write_table(quarantined, output or fresh_dir(spark, "listing_quarantine"))

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.operators.cleaning import union_all
 from rentlens.operators.listings import clean_listing_rows
 from rentlens.operators.model import (
     LABEL,
@@ -29,6 +30,7 @@ from rentlens.operators.stats import REVIEW_SCORES, correlation_matrix
 from rentlens.sources import fresh_dir, read_table
 from rentlens.sources.sinks import write_table
 from rentlens.sources.tables import LISTINGS
+from rentlens.sources.versioned import group_paths, read_groups, replace_groups
 
 SCRAPE_DATE = "2023-09-06"
 
@@ -126,20 +128,15 @@ def rating_drivers_per_scrape(spark: SparkSession, data_dir: str, max_parallel:
     """
     rows = reviewed_rows(_clean(spark, data_dir), scraped_on=None).select(*MODEL_COLUMNS)
     # Stored by run, so that a fit reads its own run's files only.
-    path = fresh_dir(spark, "rating_rows")
-    rows.hint("rebalance", "scrape_id").write.partitionBy("scrape_id").parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
-    runs = [r["scrape_id"] for r in rows.select("scrape_id").distinct().collect()]
+    store = fresh_dir(spark, "rating_rows")
+    replace_groups(rows.where(F.col("scrape_id").isNotNull()), store, "scrape_id")
+    runs = map(int, group_paths(spark, store))
 
     def fit(run: int) -> DataFrame:
-        model = fit_rating_model(rows.where(F.col("scrape_id") == run))
+        model = fit_rating_model(read_groups(spark, store, [run]))
         return feature_importances(spark, model).select(F.lit(run).cast("bigint").alias("scrape_id"), "*")
 
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         tables = list(pool.map(fit, sorted(runs)))
-    if not tables:
-        return spark.createDataFrame([], "scrape_id bigint, feature string, importance double, position int")
-    result = tables[0]
-    for t in tables[1:]:
-        result = result.unionByName(t)
-    return result
+    schema = spark.createDataFrame([], "scrape_id bigint, feature string, importance double, position int").schema
+    return union_all(spark, tables, schema)

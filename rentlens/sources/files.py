@@ -200,6 +200,32 @@ def survey_cells(exports: DataFrame, empty_text_is_null: bool = True) -> DataFra
     return lines.select("release", "line_no", F.from_csv("_record", ddl, options).alias("c")).select("release", "line_no", "c.*")
 
 
+#: More cells than any printed survey table has.
+MAX_CELLS = 64
+
+
+def named_cells(exports: DataFrame) -> DataFrame:
+    """``release, line_no, area, measure, cell, flag`` of exports whose layouts differ, by their own headers.
+
+    The first cell of a record names its area.  Every other cell with a name in the
+    header is a measure, and an unnamed cell right of it is the measure's flag.
+    """
+    options = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    names = [f"c{i}" for i in range(MAX_CELLS)]
+
+    def cells(record: Column) -> Column:
+        parsed = F.from_csv(record, ", ".join(f"{n} string" for n in names), options)
+        return F.array(*[F.nullif(parsed.getField(n), F.lit("")) for n in names])
+
+    lines = exports.select("release", cells(F.col("records")[0]).alias("header"), F.posexplode("records").alias("line_no", "record"))
+    parsed = lines.where("line_no > 0").select("release", "line_no", "header", cells(F.col("record")).alias("cells"))
+    named = F.expr(
+        f"filter(transform(sequence(1, {MAX_CELLS - 2}), i -> named_struct('measure', header[i], 'cell', cells[i],"
+        " 'flag', if(header[i + 1] IS NULL, cells[i + 1], NULL))), c -> c.measure IS NOT NULL)"
+    )
+    return parsed.select("release", "line_no", F.col("cells")[0].alias("area"), F.inline(named))
+
+
 def read_multiline_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSVs with a header whose quoted cells hold newlines and doubled quotes.
 

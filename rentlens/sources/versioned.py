@@ -18,7 +18,11 @@ a failure, or re-applying a scrape, leaves the table as it was.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentlens.operators.listings import latest_per_listing
 from rentlens.sources.storage import list_names, path_exists
@@ -78,6 +82,37 @@ def publish_version(df: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replace_groups(df: DataFrame, target: str, column: str) -> None:
+    """Store rows so that each value of ``column`` among them replaces all earlier rows with that value.
+
+    Each value gets a folder of its own in the table's next version.  The folders of
+    other values, and replaced ones, stay as they are.
+    """
+    parts = df.withColumn("part", F.col(column)).hint("rebalance", "part")
+    parts.write.mode("errorifexists").partitionBy("part").parquet(next_path(df.sparkSession, target))
+
+
+def group_paths(spark: SparkSession, target: str) -> dict[str, str]:
+    """The folder that holds the current rows of each value, by the value's text."""
+    found: dict[str, str] = {}
+    for version in _numbers(spark, target)[0]:
+        for name in list_names(spark, _path(target, version)):
+            if name.startswith("part="):
+                found[unquote(name.removeprefix("part="))] = f"{_path(target, version)}/{name}"
+    return found
+
+
+def read_groups(spark: SparkSession, target: str, values: Collection[object] | None = None) -> DataFrame | None:
+    """Current rows of a table kept by :func:`replace_groups`, or None if there are none.
+
+    Only the files of the given values are opened; without ``values``, those of all.
+    """
+    paths = group_paths(spark, target)
+    if values is not None:
+        paths = {value: paths[value] for value in map(str, values) if value in paths}
+    return spark.read.parquet(*paths.values()) if paths else None
+
+
 def upsert_latest(updates: DataFrame, target: str) -> DataFrame:
     """Merge rows into the table at ``target`` keeping the latest row per id; returns the table."""
     spark = updates.sparkSession

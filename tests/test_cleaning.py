@@ -10,7 +10,6 @@ from rentlens.operators.cleaning import (
     cast_by_dictionary,
     drop_trailing_null_column,
     fill_nulls_by_type,
-    marker_to_null,
     marker_to_value,
     recode_values,
     union_all,
@@ -37,7 +36,6 @@ def test_drop_trailing_null_column(spark):
 
 def test_markers(spark):
     df = spark.createDataFrame([("**",), ("***",), (None,), ("1,204",)], "m string")
-    assert [r[0] for r in df.withColumns(marker_to_null(["m"])).collect()] == [None, "***", None, "1,204"]
     assert [r[0] for r in df.withColumns(marker_to_value(["m"])).collect()] == ["-1", "***", None, "1,204"]
 
 

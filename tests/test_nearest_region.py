@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from rentlens.operators.spatial import MAX_BOXES, _BoxTree, nearest_region, region_geometries
+from rentlens.operators.spatial import MAX_BOXES, BoxTree, nearest_region, region_geometries
 
 
 def _distance(rings, x, y):
@@ -69,7 +69,7 @@ def test_matches_every_edge_comparison(spark, max_boxes):
 def test_far_points_measure_few_regions():
     rng = np.random.default_rng(4)
     corners = rng.uniform(-50, 50, (2000, 2))
-    tree = _BoxTree(np.hstack([corners, corners + 0.5]))
+    tree = BoxTree(np.hstack([corners, corners + 0.5]))
     x, y = rng.uniform(500, 900, 300), rng.uniform(-900, 900, 300)
     point, _ = tree.closest(x, y, 1e-9)
     assert set(point) == set(range(300)) and len(point) < 5 * 300

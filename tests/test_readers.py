@@ -4,10 +4,7 @@ import gzip
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
-from rentlens.operators.cleaning import filter_contains, rename_columns
-from rentlens.operators.stats import conditional_mean_per_snapshot, mean_per_snapshot
+from rentlens.operators.cleaning import rename_columns
 from rentlens.sources.files import (
     read_inferred_csv,
     read_json_lines,
@@ -57,17 +54,9 @@ def test_points_read_latitude_first(spark):
     assert tuple(read_points(spark, root).select("longitude", "latitude").collect()[0]) == (-170.25, -45.5)
 
 
-def test_small_operators(spark):
-    df = spark.createDataFrame(
-        [("q1", "Entire home/apt", 100), ("q1", "Private room", 50), ("q2", "Private room", None), ("q2", "Entire x", None)],
-        "s string, room string, price int",
-    )
+def test_columns_are_renamed(spark):
+    df = spark.createDataFrame([("q1", "Entire home/apt", 100)], "s string, room string, price int")
     assert rename_columns(df, {"s": "snapshot"}).columns == ["snapshot", "room", "price"]
-    assert filter_contains(df, "room", "Entire", "price").count() == 1
-    means = dict(tuple(r) for r in mean_per_snapshot(df, "s", "price").collect())
-    assert means == {"q1": 75.0, "q2": 0.0}
-    cond = dict(tuple(r) for r in conditional_mean_per_snapshot(df, "s", "price", F.col("room").contains("Entire")).collect())
-    assert cond == {"q1": 100.0, "q2": 0.0}
 
 
 def test_trimmed_exports_count_blank_records(spark):

@@ -42,6 +42,29 @@ def test_correlation_matrix_pairwise_nulls_and_constants(spark):
                 assert got[(x, y)] == pytest.approx(expected, abs=1e-9), (x, y)
 
 
+def test_many_columns_in_groups(spark):
+    rng = random.Random(2)
+    names = [f"c{i}" for i in range(40)]
+    rows = []
+    for i in range(300):
+        base = rng.gauss(0, 1)
+        values = [None if rng.random() < 0.2 else 1e6 + base * (k % 5) + rng.gauss(0, 1) for k in range(39)]
+        rows.append((["a", "b", None][i % 3], *values, 0.5 if i % 3 else float(i)))
+    df = spark.createDataFrame(rows, "g string, " + ", ".join(f"{c} double" for c in names)).repartition(5)
+    found = {(r["g"], r["x"], r["y"]): r["corr"] for r in correlation_matrix(df, names, keys=["g"]).collect()}
+    assert len(found) == 3 * 40 * 40
+    for g in ("a", "b", None):
+        own = [r[1:] for r in rows if r[0] == g]
+        for i, j in [(0, 1), (4, 9), (9, 4), (7, 7), (3, 39), (39, 39), (20, 38)]:
+            expected = _pearson([(r[i], r[j]) for r in own])
+            assert found[g, names[i], names[j]] == (None if expected is None else pytest.approx(expected, abs=1e-8))
+
+
+def test_no_rows_give_no_correlations(spark):
+    empty = spark.createDataFrame([], "a double, b int")
+    assert [r["corr"] for r in correlation_matrix(empty, ["a", "b"]).collect()] == [None] * 4
+
+
 def test_nearest_rank_matches_definition(spark):
     rng = random.Random(3)
     rows = [(g, rng.randint(20, 400)) for g in range(5) for _ in range(rng.randint(1, 50))]
