@@ -40,6 +40,22 @@ _LONG_WORD = 200
 _SLICE_CHARS = 1 << 20
 #: Control characters that ``str.split`` takes for white space and the split pattern does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Letters and numbers of recent Unicode versions that the library takes for other signs.
+_OTHER_LETTERS = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 "
+    "10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA "
+    "18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 "
+    "1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E "
+    "2CEA2-2CEAD 323B0-33479 3D000-3FC3F "
+)
+_OTHER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+#: First and last capital of recent Unicode versions that the library lower-cases, and the first small letter.
+_NEW_CAPITALS = (
+    (0x1C89, 0x1C89, 0x1C8A), (0xA7CB, 0xA7CB, 0x264), (0xA7CC, 0xA7CC, 0xA7CD), (0xA7CE, 0xA7CE, 0xA7CF), (0xA7D2, 0xA7D2, 0xA7D3),
+    (0xA7D4, 0xA7D4, 0xA7D5), (0xA7DA, 0xA7DA, 0xA7DB), (0xA7DC, 0xA7DC, 0x19B), (0x10D50, 0x10D65, 0x10D70), (0x16EA0, 0x16EB8, 0x16EBB),
+)
+# A capital sigma never becomes a final one, as each character is lower-cased by itself.
+_SMALL = {c: small + c - first for first, last, small in _NEW_CAPITALS for c in range(first, last + 1)} | {ord("Σ"): ord("σ")}
 _SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
@@ -51,6 +67,14 @@ def byte_symbols() -> list[str]:
     return [table[b] for b in range(256)]
 
 
+def split_pattern(pattern: str) -> regex.Pattern:
+    """The file's split pattern, with letters and numbers as the library knows them."""
+    for kind, others in ((r"\p{L}", _OTHER_LETTERS), (r"\p{N}", _OTHER_NUMBERS)):
+        left_out = "".join("-".join(rf"\U{int(code, 16):08X}" for code in part.split("-")) for part in others.split())
+        pattern = pattern.replace(kind, f"[{kind}--[{left_out}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 def lookahead(merges: list[tuple[str, str]]) -> int:
     """How many bytes to the right of a token can decide whether it is final.
 
@@ -90,7 +114,7 @@ class Encoder:
             raise ValueError("a lower-casing BPE tokenizer with an end-of-word suffix is expected")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.suffix = model["end_of_word_suffix"]
-        self.pieces = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.pieces = split_pattern(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.merged = {(self.vocab[a] << 32) | self.vocab[b]: (rank << 32) | self.vocab[a + b] for rank, (a, b) in enumerate(merges)}
@@ -155,8 +179,7 @@ class Encoder:
 
     def _word(self, word: str) -> bytes:
         """Tokens of a text without white space."""
-        # Lower-casing maps each character by itself, so a capital sigma never becomes a final one.
-        normal = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        normal = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).translate(_SMALL).lower()
         known = self.known_pieces
         return b"".join([known.get(p) or self._remember(known, p, self._piece(p)) for p in self.pieces.findall(normal)])
 

@@ -7,17 +7,22 @@
    cannot win and are not computed.
 2. Texts with equal sets are one from here on.  Signatures are cut into bands,
    and texts that share a band belong to one candidate group.
-3. In each candidate group the full sets are compared.  A text can only reach
-   the threshold with one that holds one of its rarest shingles, so only those
-   are counted.  Texts already joined are not compared again, and each join is
-   one edge, so a group of n texts gives fewer than n edges.
-4. Connected components over the edges give the result.
+3. Each text is first compared with the text that shares most of its bands, many
+   such texts at a time and in parallel.  This joins most copies of a text.
+4. Candidate groups that still fall into several clusters are compared again.  The
+   largest cluster is dealt over many tasks; each holds all other texts of the group.
+   If these are too many for one task, the group is split in blocks, and each pair
+   of blocks is a task.  No candidate is left out.
+5. Connected components over the edges give the result.
+
+A comparison uses the full sets.  A text can only reach the threshold with one that
+holds one of its rarest shingles, so only those are counted.  Texts already joined
+in a task are not compared again, and each join is one edge, so a task with n texts
+gives fewer than n edges.
 
 With 40 bands of 7 rows, two texts at exactly 80 % share a band with
 probability 0.9999, and more similar ones with a higher one.  Candidate groups
-join through texts in between, which makes a loss rarer still.  A group whose
-sets do not fit ``BLOCK_SHINGLES`` is split in blocks, and each pair of blocks
-is compared in a task of its own; no candidate is left out.
+join through texts in between, which makes a loss rarer still.
 
 NULL texts and texts without words have an empty set and no links.  Rows with
 a NULL id are not compared; they are their own group.  Rows that share an id
@@ -31,18 +36,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rentlens.llm.bloom import build_filter, tester
-from rentlens.llm.components import components
 from rentlens.llm.shingles import mix, shingle_sets
 from rentlens.llm.tables import slices_by_size, stored
+from rentlens.operators.graph import components
 
 BANDS, ROWS = 40, 7
 PLACES = 281  # a prime above BANDS * ROWS; the last place is not used
 BLOCK_SHINGLES = 1_500_000
+CHUNKS_PER_BLOCK = 15
 _SLICE_BYTES = 1 << 20
 
 
@@ -212,24 +218,45 @@ def near_copy_groups(
     band_rows = sets.select("id", "bands").mapInPandas(_split_bands, StructType([StructField("band", LongType()), StructField("id", id_type)]))
     band_rows = stored(band_rows, "bands")
     hubs = stored(band_rows.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("band", "hub"), "band-hubs")
-    candidates = components(band_rows.join(hubs, "band").select(F.col("hub").alias("u"), F.col("id").alias("v")))
-
-    sized = candidates.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node")
-    blocks = sized.groupBy("root").agg(F.ceil(F.sum("n_shingles") / F.lit(block_shingles)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))))
-    placed = stored(
-        candidates.join(blocks, "root").select(F.col("node").alias("id"), "root", "blocks").withColumn("block", block).withColumn("other", other)
-        .select("id", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("task")),
-        "comparison-tasks",
-    )
+    shared = stored(band_rows.join(hubs, "band").groupBy("id", "hub").agg(F.count("*").alias("n")), "shared-bands")
+    candidates = components(shared.select(F.col("hub").alias("u"), F.col("id").alias("v")))
     edge = StructType([StructField("u", id_type), StructField("v", id_type)])
-    chosen = tester(docs.sparkSession, build_filter(placed.select(F.xxhash64("id")), placed.count()))
-    found = (
-        texts.where(chosen(F.xxhash64("id"))).join(placed, "id").repartition("task").sortWithinPartitions("task")
-        .mapInPandas(_compare(shingle_words, percent), edge)
+    lengths = sets.select("id", "n_shingles")
+
+    def compared(tasks: DataFrame) -> DataFrame:
+        """Links among the texts of each task, stored."""
+        tasks = stored(tasks.distinct(), "comparison-tasks")
+        chosen = tester(docs.sparkSession, build_filter(tasks.select(F.xxhash64("id")), tasks.count()))
+        dealt = texts.where(chosen(F.xxhash64("id"))).join(tasks, "id").repartition("task").sortWithinPartitions("task")
+        return stored(dealt.mapInPandas(_compare(shingle_words, percent), edge), "links")
+
+    def chunks(size: Column) -> Column:
+        return F.ceil(size * CHUNKS_PER_BLOCK / block_shingles).cast("int")
+
+    def chunk(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    closest = shared.where("id != hub").groupBy("id").agg(F.max(F.struct("n", "hub")).getField("hub").alias("hub")).join(lengths, "id")
+    followed = closest.groupBy("hub").agg(chunks(F.sum("n_shingles")).alias("chunks"))
+    followers = closest.join(followed, "hub").select("id", F.xxhash64("hub", chunk("chunks")).alias("task"))
+    leaders = followed.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    close = compared(followers.union(leaders.select("hub", F.xxhash64("hub", "chunk"))))
+
+    clusters = components(close).withColumnRenamed("root", "cluster")
+    members = candidates.join(clusters, "node", "left").select(F.col("node").alias("id"), "root", F.coalesce("cluster", "node").alias("cluster"))
+    members = stored(members.join(lengths, "id"), "candidates")
+    sizes = members.groupBy("root", "cluster").agg(F.sum("n_shingles").alias("size"))
+    split = sizes.groupBy("root").agg(F.max(F.struct("size", "cluster")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("n")).where("n > 1")
+    split = split.select(
+        "root", F.col("main.cluster").alias("main"), (F.col("size") - F.col("main.size") > block_shingles).alias("in_blocks"),
+        chunks(F.col("main.size")).alias("chunks"), F.ceil(F.col("size") / block_shingles).cast("int").alias("blocks"),
     )
-    roots = components(found)
+    every = F.sequence(F.lit(0), F.col("chunks") - 1)
+    by_chunk = F.transform(F.when(F.col("cluster") == F.col("main"), F.array(chunk("chunks"))).otherwise(every), lambda k: F.xxhash64("root", k))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), chunk("blocks"))
+    by_block = F.transform(others, lambda k: F.xxhash64("root", F.least(k, chunk("blocks")), F.greatest(k, chunk("blocks"))))
+    again = members.join(split, "root").select("id", F.explode(F.when(F.col("in_blocks"), by_block).otherwise(by_chunk)).alias("task"))
+    roots = components(close.union(compared(again)))
 
     labels = stored(sets.join(roots, sets["id"] == roots["node"], "left").select(*key, F.coalesce("root", "id").alias("root")), "set-labels")
     # A text of several documents may carry any of their ids, so take the smallest per label.

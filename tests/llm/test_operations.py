@@ -10,6 +10,7 @@ import time
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from rentlens.llm import (
     bpe,
@@ -24,8 +25,6 @@ from rentlens.llm import (
     repeated_passages,
     toxicity,
 )
-from rentlens.llm import components as components_module
-from rentlens.llm.components import components
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 ODD = [None, "", " \n ", "word", "x" * 50_000, "Two words\n\n\n\nTwo words", "\x1c \x00 é́ 😀"]
@@ -82,7 +81,7 @@ def plain_groups(texts, words, percent=80):
     return {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("block", [near_copies.BLOCK_SHINGLES, 700])
+@pytest.mark.parametrize("block", [near_copies.BLOCK_SHINGLES, 3000, 700])
 def test_near_copies_match_a_comparison_of_all_pairs(documents, block):
     rnd = random.Random(5)
     texts = list(ODD)
@@ -114,21 +113,6 @@ def test_superminhash_agrees_as_often_as_sets_overlap():
     assert abs((a == b).mean() - 500 / 900) < 0.1
 
 
-def test_components_of_a_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
-    found = by_id(components(spark.createDataFrame(edges, "u long, v long")), "node")
-    assert {n: r.root for n, r in found.items()} == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 150)}}
-
-
-def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
-    rounds = []
-    store = components_module.stored
-    monkeypatch.setattr(components_module, "stored", lambda df, label: rounds.append(label) or store(df, label))
-    chain = spark.range(1000).selectExpr("id AS u", "id + 1 AS v")
-    assert {r.root for r in components(chain).select("root").distinct().collect()} == {0}
-    assert rounds.count("node-map") <= 25
-
-
 # benchmark passages
 
 
@@ -175,6 +159,15 @@ def test_benchmark_passages_are_cut_or_their_documents_dropped(documents):
 # tokens
 
 
+def test_every_character_is_encoded_as_by_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), bpe.Encoder(open(path).read())
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"x{c}x !{c}" for c in characters[i : i + 500]) for i in range(0, len(characters), 500)]
+    different = [t for t, e in zip(texts, library.encode_batch(texts, add_special_tokens=False)) if np.frombuffer(own.encode(t), "<u4").tolist() != e.ids]
+    assert different == []
+
+
 def test_tokens_equal_those_of_the_library(documents):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
