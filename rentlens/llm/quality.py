@@ -7,15 +7,18 @@ to the probability that the document is good.
 
 In training all lines carry their document's label.  The model is fitted in one
 process on a sample of at most ``SAMPLE`` labelled documents, whose features (not
-texts) are collected; scoring runs over all documents on the executors.
+texts) are collected, of at most ``SAMPLE_LINES`` neighbouring lines each; scoring runs
+over all lines of all documents on the executors.  Long texts are described a slice at
+a time, and their chains are cut into segments that are handled side by side.
 
 Blank lines are skipped; a NULL text or one without words counts as one empty line.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -29,7 +32,10 @@ from rentlens.llm.sampling import labelled_sample
 from rentlens.llm.tables import slices_by_size
 
 SAMPLE = 5000
+SAMPLE_LINES = 500
+LONG_CHAIN = 10_000
 _SLICE_CHARS = 1 << 21
+_LINES_BYTES = 1 << 20
 _UPPER = string.ascii_uppercase.encode()
 _DIGITS = string.digits.encode()
 _STOPS = b".,;:'\""
@@ -63,9 +69,28 @@ def _line_features(line: bytes) -> tuple[float, ...]:
 FEATURES = len(_line_features(b""))
 
 
-def describe(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Features of each line, those of its neighbours beside them, and the line lengths."""
-    lines = [x for x in (text or "").encode().split(b"\n") if x.strip()] or [b""]
+def _line_slices(text: str | None) -> Iterator[list[bytes]]:
+    """The lines of a text that are not blank, about a megabyte at a time; an empty line if there are none."""
+    data, start, found = (text or "").encode(), 0, False
+    while start < len(data):
+        end = data.find(b"\n", start + _LINES_BYTES)
+        end = len(data) if end < 0 else end
+        lines = [x for x in data[start:end].split(b"\n") if x.strip()]
+        if lines:
+            found = True
+            yield lines
+        start = end + 1
+    if not found:
+        yield [b""]
+
+
+def describe(text: str | None, most: int = SAMPLE_LINES) -> tuple[np.ndarray, np.ndarray]:
+    """Features of each line, those of its neighbours beside them, and the line lengths.
+
+    Of a text with more than ``most`` lines, as many from its middle.
+    """
+    lines = [x for part in _line_slices(text) for x in part]
+    lines = lines[max(0, (len(lines) - most) // 2) :][:most]
     own = np.array([_line_features(x) for x in lines])
     around = np.zeros((len(own), 3 * FEATURES))
     around[:, :FEATURES] = own
@@ -109,6 +134,50 @@ class Chains:
         return both[:, 1] / both.sum(axis=1), pairs
 
 
+def long_chain(scores: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The same probabilities as :meth:`Chains.marginals`, for a single long chain.
+
+    The chain is cut into segments.  One pass over all segments at once gives what each
+    does to the probabilities that reach it, from which follow those at its ends; a
+    second pass fills in the lines between.
+    """
+    length = math.isqrt(len(scores)) + 1
+    segments = -(-len(scores) // length)
+    good = np.full(segments * length, np.nan)
+    good[: len(scores)] = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+    good, move = good.reshape(segments, length), np.exp(links)
+
+    def steps(j: int) -> np.ndarray:
+        """How line ``j`` of each segment changes the probabilities: by label before and label there."""
+        emit = np.stack((1 - good[:, j], good[:, j]), axis=1)[:, None, :]
+        out = np.where(np.isnan(emit), np.eye(2), move * emit)
+        if j == 0:
+            out[0] = emit[0]  # nothing comes before the first line
+        return out
+
+    whole = np.tile(np.eye(2), (segments, 1, 1))
+    for j in range(length):
+        whole = whole @ steps(j)
+        whole /= whole.sum(axis=(1, 2), keepdims=True)
+    ahead, behind = np.full((segments, 2), 0.5), np.ones((segments, 2))
+    for k in range(1, segments):
+        ahead[k] = ahead[k - 1] @ whole[k - 1]
+        ahead[k] /= ahead[k].sum()
+        behind[-k - 1] = whole[-k] @ behind[-k]
+        behind[-k - 1] /= behind[-k - 1].sum()
+    before = np.empty((segments, length))
+    for j in range(length):
+        ahead = (ahead[:, None, :] @ steps(j))[:, 0]
+        ahead /= ahead.sum(axis=1, keepdims=True)
+        before[:, j] = ahead[:, 1]
+    for j in range(length - 1, -1, -1):
+        behind /= behind.sum(axis=1, keepdims=True)
+        yes, no = before[:, j] * behind[:, 1], (1 - before[:, j]) * behind[:, 0]
+        before[:, j] = yes / (yes + no)
+        behind = (steps(j) @ behind[:, :, None])[:, :, 0]
+    return before.ravel()[: len(scores)]
+
+
 @dataclass
 class LineModel:
     weights: np.ndarray
@@ -122,14 +191,37 @@ class LineModel:
         good, _ = Chains(counts).marginals(features @ self.weights, self.links)
         return np.split(good, np.cumsum(counts)[:-1])
 
+    def line_odds(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's log-odds of being good by its features, and the line lengths."""
+        weights, parts, lengths = self.weights.reshape(3, FEATURES).T, [], []
+        for lines in _line_slices(text):
+            parts.append(np.array([_line_features(x) for x in lines]) @ weights)
+            lengths.append(np.array([max(1, len(x)) for x in lines], dtype=float))
+        odds, before, after = np.concatenate(parts).T
+        odds[1:] += before[:-1]
+        odds[:-1] += after[1:]
+        return odds, np.concatenate(lengths)
+
+    def judge(self, texts: Iterable[str | None]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The score of each text, and of each of its lines."""
+        described = [self.line_odds(t) for t in texts]
+        good = [long_chain(odds, self.links) if len(odds) > LONG_CHAIN else None for odds, _ in described]
+        short = [i for i, g in enumerate(good) if g is None]
+        if short:
+            counts = np.array([len(described[i][0]) for i in short])
+            found, _ = Chains(counts).marginals(np.concatenate([described[i][0] for i in short]), self.links)
+            for i, part in zip(short, np.split(found, np.cumsum(counts)[:-1])):
+                good[i] = part
+        return self.scores(described, good), good
+
     def raw(self, documents: list[tuple[np.ndarray, np.ndarray]], good: list[np.ndarray]) -> np.ndarray:
         """Length-weighted log-odds of the documents' lines."""
         means = [np.average(g, weights=n) for g, (_, n) in zip(good, documents)]
         p = np.clip(means, 1e-6, 1 - 1e-6)
         return np.log(p / (1 - p))
 
-    def scores(self, documents: list[tuple[np.ndarray, np.ndarray]], good: list[np.ndarray] | None = None) -> np.ndarray:
-        raw = self.raw(documents, good or self.line_scores(documents))
+    def scores(self, documents: list[tuple[np.ndarray, np.ndarray]], good: list[np.ndarray]) -> np.ndarray:
+        raw = self.raw(documents, good)
         return 1 / (1 + np.exp(-(self.slope * raw + self.offset)))
 
 
@@ -198,9 +290,8 @@ def score(docs: DataFrame, model: LineModel, id_col: str = "doc_id", text_col: s
         for part in texts:
             out = []
             for a, b in slices_by_size([len(t or "") for t in part], _SLICE_CHARS):
-                documents = [describe(t) for t in part.iloc[a:b]]
-                good = model.line_scores(documents)
-                out.append(pd.DataFrame({"score": model.scores(documents, good), "line_scores": good}))
+                scores, good = model.judge(part.iloc[a:b])
+                out.append(pd.DataFrame({"score": scores, "line_scores": good}))
             yield pd.concat(out, ignore_index=True) if out else pd.DataFrame({"score": [], "line_scores": []})
 
     return docs.select(F.col(id_col), judge(F.col(text_col)).alias("judged")).select(id_col, "judged.*")
@@ -213,7 +304,7 @@ def drop_rejected(docs: DataFrame, model: LineModel, text_col: str = "text", lea
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
             bounds = slices_by_size([len(t or "") for t in part], _SLICE_CHARS)
-            yield pd.Series([s for a, b in bounds for s in model.scores([describe(t) for t in part.iloc[a:b]])], dtype=float)
+            yield pd.Series([s for a, b in bounds for s in model.judge(part.iloc[a:b])[0]], dtype=float)
 
     rows = docs.select(F.struct("*").alias("row"), judge(F.col(text_col)).alias("score"))
     return rows.where(F.col("score") >= least).select("row.*")

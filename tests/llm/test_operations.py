@@ -7,6 +7,7 @@ import random
 import re
 import string
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -198,6 +199,34 @@ def test_quality_model_separates_held_out_documents(spark, documents):
     assert {r.doc_id for r in quality.drop_rejected(docs, model).collect()} == {i for i, r in found.items() if r.score >= 0.5}
 
 
+def test_line_probabilities_match_all_labelings():
+    rnd = np.random.default_rng(1)
+    for n in (1, 2, 5, 8):
+        odds, links = rnd.normal(size=n) * 3, rnd.normal(size=(2, 2))
+        total, good = 0.0, np.zeros(n)
+        for labels in itertools.product((0, 1), repeat=n):
+            weight = np.exp(odds @ np.array(labels) + sum(links[a, b] for a, b in zip(labels, labels[1:])))
+            total, good = total + weight, good + weight * np.array(labels)
+        assert np.allclose(quality.Chains(np.array([n])).marginals(odds, links)[0], good / total)
+        assert np.allclose(quality.long_chain(odds, links), good / total)
+
+
+def test_quality_of_a_text_with_very_many_short_lines():
+    rnd = np.random.default_rng(2)
+    model = quality.LineModel(rnd.normal(size=3 * quality.FEATURES) / 3, rnd.normal(size=(2, 2)))
+    text = "\n".join(rnd.choice(["ab", "C1", "$$", "", "é."], 60_000))
+    features, _ = quality.describe(text, most=10**9)
+    odds, lengths = model.line_odds(text)
+    assert np.allclose(odds, features @ model.weights) and len(lengths) == len(features)
+    expected, _ = quality.Chains(np.array([len(odds)])).marginals(odds, model.links)
+    tracemalloc.start()
+    scores, lines = model.judge([text, "short", None])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(lines[0], expected) and len(lines[1]) == len(lines[2]) == 1 and ((scores > 0) & (scores < 1)).all()
+    assert peak < 400 * len(text)
+
+
 def test_toxicity_model_knows_changed_insults(spark, documents):
     # "grumblefop" and "snorkwit" stand for insults.
     bad = ["grumblefop", "snorkwit"]
