@@ -12,10 +12,11 @@ from rentlens.sources.storage import fresh_dir
 def components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (``u``, ``v``) with the smallest node it can reach.
 
-    Returns ``node`` and ``root``.  Each round gives every node a random rank, maps
-    it to the lowest-ranked of itself and its neighbours and contracts the edges by
-    that map, until no edge is left.  About half of the nodes go in each round, also
-    on long chains.  All steps are joins and grouped minima with map-side
+    Returns ``node`` and ``root``.  Each round ranks the nodes, maps each to the
+    lowest-ranked of itself and its neighbours and contracts the edges by that map,
+    until no edge is left.  Two rounds ranked by the nodes themselves contract every
+    star.  Later ranks are random, so that about half of the nodes go in each round,
+    also on long chains.  All steps are joins and grouped minima with map-side
     aggregation, so a node with very many edges is no burden for one task.
     """
     def store(df: DataFrame, label: str) -> DataFrame:
@@ -26,7 +27,8 @@ def components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
 
         def ranked(node: str, turn: int = turn) -> Column:
-            return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("node"))
+            rank = F.lit(0).cast("long") if turn < 2 else F.xxhash64(F.lit(turn), node)
+            return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min(ranked("v")).alias("near"))

@@ -19,5 +19,14 @@ def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     assert sum("node_map" in path for path in rounds) <= 25
 
 
+def test_stars_take_two_rounds(spark, monkeypatch):
+    rounds = []
+    store = graph.write_table
+    monkeypatch.setattr(graph, "write_table", lambda df, path: rounds.append(path) or store(df, path))
+    found = components(spark.range(1, 200).selectExpr("id AS u", "100L AS v"))
+    assert {r.root for r in found.select("root").distinct().collect()} == {1}
+    assert sum("node_map" in path for path in rounds) <= 2
+
+
 def test_no_edges(spark):
     assert components(spark.createDataFrame([(3, 3)], "u long, v long")).collect() == []
