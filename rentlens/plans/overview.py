@@ -78,14 +78,15 @@ def short_term_vs_long_term_rent(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def _latest_runs(listings: DataFrame, years: DataFrame) -> DataFrame:
-    """For each ``survey_year``, the latest scrape run begun by 31 October.
+def _with_latest_run(surveys: DataFrame, listings: DataFrame) -> DataFrame:
+    """Surveys with the ``scrape_id`` of the latest scrape run begun by 31 October of their year.
 
-    Years and runs are few, whatever the number of listings.
+    Runs are few, whatever the number of listings, so they fit one list.
     """
     begun = listings.groupBy("scrape_id").agg(F.min("last_scraped").alias("begun")).where("scrape_id IS NOT NULL")
-    by_then = years.select("survey_year").distinct().join(begun, F.col("begun") <= F.make_date("survey_year", F.lit(10), F.lit(31)))
-    return by_then.groupBy("survey_year").agg(F.max(F.struct("begun", "scrape_id")).getField("scrape_id").alias("scrape_id"))
+    runs = begun.select(F.collect_list(F.struct("begun", "scrape_id"))).scalar()
+    by_then = F.filter("runs", lambda run: run["begun"] <= F.make_date("survey_year", F.lit(10), F.lit(31)))
+    return surveys.withColumn("runs", runs).withColumn("scrape_id", F.array_max(by_then)["scrape_id"]).drop("runs")
 
 
 def entire_homes_vs_vacant_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def entire_homes_vs_vacant_rentals(spark: SparkSession, data_dir: str) -> DataFr
     total = F.max_by(F.struct("units", "vacancy_rate"), F.struct("line_no", "release"))
     totals = summaries.groupBy("folder", "survey_year").agg(total.alias("total")).select("folder", "survey_year", "total.*")
     totals = totals.withColumn("vacant_units", F.col("units") * F.col("vacancy_rate") / 100)
-    totals = totals.join(_latest_runs(listings, totals), "survey_year", "left")
+    totals = _with_latest_run(totals, listings)
 
     # A region is known by its folder too, so each metro counts its own boundaries only.
     folder = file_folder("collection")
