@@ -7,6 +7,9 @@ gradient-boosted regression trees (Spark ML, distributed over the rows).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -35,6 +38,10 @@ SEED = 42
 GBT_PARAMS = {"maxIter": 10, "maxDepth": 5, "maxBins": 32, "stepSize": 0.1, "lossType": "squared"}
 
 
+#: Rows that one task takes through each pass of a fit.
+ROWS_PER_TASK = 50_000
+
+
 def reviewed_rows(clean: DataFrame, scraped_on: str | None = "2023-09-06", require_price: bool = True) -> DataFrame:
     """Clean listing rows with reviews (of one scrape date if given); -1 fills stay."""
     cond = F.col("number_of_reviews") > 0
@@ -89,6 +96,26 @@ def assemble_features(rows: DataFrame) -> DataFrame:
     return indexed.select("id", "scrape_id", *FEATURES, F.col(LABEL).alias("label"))
 
 
+@contextmanager
+def held_for_fitting(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The rows, held in memory for as long as a model is fitted on them, and their number.
+
+    A fit passes over its rows about a hundred times.  They are dealt over as many
+    partitions as their number asks for, since a cached shuffle would otherwise
+    keep all of ``spark.sql.shuffle.partitions``, mostly empty, in every pass.
+    """
+    read = rows.cache()
+    try:
+        n_rows = read.count()
+        dealt = read.repartition(n_rows // ROWS_PER_TASK + 1).cache()
+        try:
+            yield dealt, n_rows
+        finally:
+            dealt.unpersist()
+    finally:
+        read.unpersist()
+
+
 def fit_rating_model(rows: DataFrame, seed: int = SEED) -> PipelineModel:
     """Fit indexer, assembler and boosted trees on the given rows.
 
@@ -132,6 +159,7 @@ __all__ = [
     "assemble_features",
     "feature_importances",
     "fit_rating_model",
+    "held_for_fitting",
     "predict",
     "r_squared",
     "reviewed_rows",

@@ -20,6 +20,7 @@ from rentlens.operators.model import (
     assemble_features,
     feature_importances,
     fit_rating_model,
+    held_for_fitting,
     predict,
     r_squared,
     reviewed_rows,
@@ -73,12 +74,8 @@ def listing_train_validation_split(spark: SparkSession, data_dir: str, seed: int
 
 def fit_importances(rows: DataFrame) -> tuple[DataFrame, int]:
     """The feature importances of the model fitted on ``rows``, and the number of rows."""
-    # Each tree takes several passes: Spark sizes the partitions by the bytes they hold.
-    rows = rows.select(*MODEL_COLUMNS).hint("rebalance").cache()
-    try:
-        return feature_importances(rows.sparkSession, fit_rating_model(rows)), rows.count()
-    finally:
-        rows.unpersist()
+    with held_for_fitting(rows.select(*MODEL_COLUMNS)) as (held, n_rows):
+        return feature_importances(rows.sparkSession, fit_rating_model(held)), n_rows
 
 
 def rating_drivers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,11 +87,8 @@ def rating_drivers(spark: SparkSession, data_dir: str, output: str | None = None
 def _split_fit(spark: SparkSession, data_dir: str, seed: int):
     """The model rows with their split, and the model fitted on the train split."""
     rows = model_rows(spark, data_dir).select(*MODEL_COLUMNS).withColumn("split", split_column(seed))
-    train = rows.where(F.col("split") == "train").hint("rebalance").cache()
-    try:
+    with held_for_fitting(rows.where(F.col("split") == "train")) as (train, _):
         return rows, fit_rating_model(train, seed)
-    finally:
-        train.unpersist()
 
 
 def rating_predictions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rentlens.operators import model
 from rentlens.operators.model import FEATURES, feature_importances, fit_rating_model, split_column
 from rentlens.plans import ratings
 
@@ -41,6 +42,24 @@ def test_planted_signal_ranks_first(spark):
     assert [r["position"] for r in imp] == list(range(1, 9))
 
 
+def test_passes_of_a_fit_take_as_many_tasks_as_the_rows_need(spark, sf01, monkeypatch):
+    seen = []
+
+    def fit(rows, *_):
+        seen.append((rows.count(), rows.rdd.getNumPartitions()))
+
+    monkeypatch.setattr(ratings, "fit_rating_model", fit)
+    monkeypatch.setattr(ratings, "feature_importances", lambda *_: None)
+    rows = ratings.model_rows(spark, sf01)
+    n = rows.count()
+    assert ratings.fit_importances(rows) == (None, n)
+    ratings._split_fit(spark, sf01, 42)
+    monkeypatch.setattr(model, "ROWS_PER_TASK", n + 1, raising=False)
+    ratings.fit_importances(rows.union(rows))
+    assert [tasks for _, tasks in seen] == [1, 1, 2]
+    assert seen[0][0] == n and 0 < seen[1][0] < n and seen[2][0] == 2 * n
+
+
 @pytest.fixture(scope="module")
 def sf1(spark):
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
