Audit listing columns in one pass over the table

Symptom: listing_column_audit read the whole listing table three times, and its possibly copied columns a fourth time.
Evidence: on 0.12 GB of tables it read 1,482,654 rows, shuffled 181 MB and took 455 CPU seconds a GB. Separate passes counted the NULLs, hashed the columns and counted the distinct values.
Fix: one pass counts each column's equal cells. NULLs, distinct values and candidates for copies all follow from these counts; only the candidates are then read again and compared cell by cell. Digests of long texts travel as 32 bytes, not as 64 hexadecimal digits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 1083 s, shuffle 1.63 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.37 GB, longest task 56 -> 59 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 5283 -> 4452 s, shuffle 10.48 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 21.49 -> 14.24 GB, longest task 72 -> 59 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1135 -> 960 s, shuffle 1.63 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.37 GB, longest task 66 -> 51 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,38 +45,39 @@ def _comparable(field: T.StructField) -> Column:
     return column + F.lit(0.0).cast(field.dataType) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else column
 
 
-def _distinct_counts(rows: DataFrame) -> DataFrame:
-    """``(position, n_distinct)`` of every column that holds a value.
+def _cell_counts(rows: DataFrame) -> DataFrame:
+    """``(position, n_null, n_distinct, counts_hash)`` of every column, from one pass over ``rows``.
 
     Every cell becomes a row of its column's position and its text, long text
     as a digest, so equal cells collapse within each task before the shuffle
-    and no column's values meet in one task.
+    and no column's values meet in one task.  ``counts_hash`` combines each
+    value with the number of its cells, so columns that agree have the same.
     """
     def key(field: T.StructField) -> Column:
+        # Text shorter than a digest stands for itself, so it never equals one.
         text = _comparable(field).cast("string")
-        return F.when(F.length(text) <= 32, F.concat(F.lit("="), text)).otherwise(F.sha2(text, 256))
+        return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
 
     cells = [F.struct(F.lit(i + 1).alias("position"), key(f).alias("key")) for i, f in enumerate(rows.schema.fields)]
-    present = rows.select(F.inline(F.array(*cells))).where(F.col("key").isNotNull())
-    return present.distinct().groupBy("position").agg(F.count(F.lit(1)).alias("n_distinct"))
+    counted = rows.select(F.inline(F.array(*cells))).groupBy("position", "key").agg(F.count(F.lit(1)).alias("n_cells"))
+    return counted.groupBy("position").agg(
+        F.sum(F.when(F.col("key").isNull(), F.col("n_cells")).otherwise(0)).alias("n_null"),
+        F.count("key").alias("n_distinct"),
+        F.bit_xor(F.xxhash64("key", "n_cells")).alias("counts_hash"),
+    )
 
 
-def _copies(rows: DataFrame, filled: set[str]) -> dict[str, str]:
-    """For each filled column that repeats an earlier one of its type in every row, the first such.
+def _copies(rows: DataFrame, counts: dict[str, Row]) -> dict[str, str]:
+    """For each column that holds a value and repeats an earlier one of its type in every row, the first such.
 
-    One pass sums a hash of every column's cells; columns that agree have the
-    same sum.  A second pass compares only those, cell by cell.
+    Only columns whose cells are counted alike are read and compared, cell by cell.
     """
-    fields = [f for f in rows.schema.fields if f.name in filled]
-    if not fields:
-        return {}
-    # Copies add the same numbers in the same order, so their sums agree exactly.
-    sums = rows.agg(*[F.sum(F.xxhash64(_comparable(f)).cast("double")).alias(f.name) for f in fields]).first()
+    fields = [f for f in rows.schema.fields if f.name in counts and counts[f.name]["n_distinct"]]
     pairs = [
         (a.name, b.name)
         for i, b in enumerate(fields)
         for a in fields[:i]
-        if a.dataType == b.dataType and sums[a.name] == sums[b.name]
+        if a.dataType == b.dataType and counts[a.name]["counts_hash"] == counts[b.name]["counts_hash"]
     ]
     if not pairs:
         return {}
@@ -90,27 +91,19 @@ def _copies(rows: DataFrame, filled: set[str]) -> dict[str, str]:
 
 def column_audit(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """NULLs, distinct values, copied columns and dictionary type of every column of ``rows``."""
-    spark, names = rows.sparkSession, rows.columns
-    nulls = rows.agg(F.count(F.lit(1)), *[F.count_if(F.col(f"`{c}`").isNull()) for c in names]).first()
-    n_null = dict(zip(names, nulls[1:]))
-    copies = _copies(rows, {c for c in names if n_null[c] < nulls[0]})
-    columns = spark.createDataFrame(
-        [(c, i + 1, n_null[c], copies.get(c)) for i, c in enumerate(names)],
-        "column_name string, position int, n_null bigint, copy_of string",
+    names = rows.columns
+    counts = {names[r["position"] - 1]: r for r in _cell_counts(rows).collect()}
+    copies = _copies(rows, counts)
+    # A table without rows has no counts.
+    audited = [
+        (c, i + 1, *((counts[c]["n_null"], counts[c]["n_distinct"]) if c in counts else (0, 0)), copies.get(c))
+        for i, c in enumerate(names)
+    ]
+    columns = rows.sparkSession.createDataFrame(
+        audited, "column_name string, position int, n_null bigint, n_distinct bigint, copy_of string"
     )
     types = dictionary.groupBy(F.col("field").alias("column_name")).agg(F.min("type").alias("dictionary_type"))
-    return (
-        columns.join(_distinct_counts(rows), "position", "left")
-        .join(types, "column_name", "left")
-        .select(
-            "column_name",
-            "position",
-            "n_null",
-            F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
-            "copy_of",
-            "dictionary_type",
-        )
-    )
+    return columns.join(types, "column_name", "left").select(*columns.columns, "dictionary_type")
 
 
 def listing_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:

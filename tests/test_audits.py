@@ -44,6 +44,30 @@ def test_copies_need_equal_cells_in_every_row(spark):
     assert {tuple(r)[2:5] for r in empty} == {(0, 0, None)}
 
 
+def test_texts_of_any_length_are_told_apart(spark):
+    texts = [None, "", " ", "a" * 31, "a" * 32, "a" * 33, "é" * 16, "é" * 15 + "e", "b" * 5000, "b" * 5000 + " ", "A" * 32]
+    rows = spark.createDataFrame([(t, t, t or "") for t in texts * 2], "text string, again string, filled string")
+    fields = spark.createDataFrame([], "field string, type string")
+    got = {r[0]: tuple(r)[2:5] for r in column_audit(rows, fields).collect()}
+    assert got == {"text": (2, 10, None), "again": (2, 10, "text"), "filled": (0, 10, None)}
+
+
+def test_rows_are_read_once_and_once_more_to_compare_columns(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    fields = spark.createDataFrame([("a", "integer")], "field string, type string")
+    for second, reads in ((lambda i: i + 1, 1), (lambda i: i, 2)):
+        before = read.value
+        rows = spark.createDataFrame([(i, second(i)) for i in range(50)], "a int, b int").mapInArrow(counted, "a int, b int")
+        assert column_audit(rows, fields).count() == 2
+        assert read.value - before == 50 * reads
+
+
 def test_repairs_ignore_case_and_outer_space_only(spark, tmp_path):
     def table(name, rows, schema):
         spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
