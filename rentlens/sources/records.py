@@ -111,23 +111,30 @@ def _blocks(separator: bytes, json: bool, block_bytes: int):
     return run
 
 
-def _cut(cutter: Cutter, texts: bool):
-    """For blocks with their starting states: how many records begin in each, or the records themselves."""
+def _cut(cutter: Cutter, whole: bool):
+    """For blocks with their starting states: the records that lie wholly in each, or how many begin there and the broken ones.
+
+    Of a record that reaches over the end of a block, ``head`` is the part in a
+    block that it continues in, and ``tail`` the part in the block that it begins in.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 text, continued = row["text"], row["quoted"] or row["depth"] > _FEATURES
                 starts, ends = cutter(text, row["quoted"], row["depth"])
-                if not texts:
-                    yield pa.record_batch([[row[c]] for c in _PLACE] + [[len(starts) - continued]], names=[*_PLACE, "begun"])
-                elif len(starts):
-                    opens, closes = np.ones(len(starts), bool), np.ones(len(starts), bool)
-                    opens[0], closes[-1] = not continued, len(ends) == len(starts)
-                    pieces = [text[a:b] for a, b in zip(starts, [*ends, len(text)])]
-                    columns = [[row[c]] * len(starts) for c in _PLACE]
-                    number = row["earlier"] - continued + np.arange(len(starts))
-                    yield pa.record_batch([*columns, pa.array(number), pa.array(opens), pa.array(closes), pieces], names=[*_PLACE, "record_no", "opens", "closes", "record"])
+                if whole:
+                    pieces = [text[a:b] for a, b in zip(starts[continued:], ends[continued:])]
+                    number = pa.array(row["earlier"] + np.arange(len(pieces)))
+                    if pieces:
+                        yield pa.record_batch([[row["path"]] * len(pieces), number, pieces], names=["path", "record_no", "record"])
+                else:
+                    begun = len(starts) - continued
+                    head = text[starts[0]:ends[0] if len(ends) else None] if continued and len(starts) else None
+                    tail = text[starts[-1]:] if begun > 0 and len(ends) < len(starts) else None
+                    columns = [[row[c]] for c in (*_PLACE, "quoted", "depth")]
+                    parts = [pa.array([part], pa.binary()) for part in (head, tail)]
+                    yield pa.record_batch([*columns, [begun], *parts], names=[*_PLACE, "quoted", "depth", "begun", "head", "tail"])
 
     return run
 
@@ -148,20 +155,28 @@ def _records(reader: DataFrameReader, root: str, separator: str, cutter: Cutter,
     states = notes.select(*_PLACE, "quoted", F.coalesce(F.sum(rise).over(before), F.lit(0)).alias("depth"))
     small = blocks.count() <= BROADCAST_BLOCKS
 
-    def placed(table: DataFrame) -> DataFrame:
-        return blocks.select(*_PLACE, "text").join(F.broadcast(table) if small else table, _PLACE)
+    def placed(table: DataFrame, notes: DataFrame) -> DataFrame:
+        return table.join(F.broadcast(notes) if small else notes, _PLACE)
 
-    begun = placed(states).mapInArrow(_cut(cutter, texts=False), f"{place}, begun long")
-    counts = begun.withColumn("earlier", F.coalesce(F.sum("begun").over(before), F.lit(0))).drop("begun")
-    counted = write_table(states.join(counts, _PLACE), fresh_dir(spark, "block_states"))
-    pieces = placed(counted).mapInArrow(_cut(cutter, texts=True), f"{place}, record_no long, opens boolean, closes boolean, record binary")
-    whole = F.col("opens") & F.col("closes")
-    broken = pieces.where(~whole).groupBy("path", "record_no").agg(
+    texts = blocks.select(*_PLACE, "text")
+    counted = write_table(
+        placed(texts, states).mapInArrow(_cut(cutter, whole=False), f"{place}, quoted boolean, depth long, begun long, head binary, tail binary"),
+        fresh_dir(spark, "block_states"),
+    )
+    earlier = F.coalesce(F.sum("begun").over(before), F.lit(0)).alias("earlier")
+    numbered = counted.select(*_PLACE, "quoted", "depth", "begun", earlier)
+    whole = placed(texts, numbered).mapInArrow(_cut(cutter, whole=True), "path string, record_no long, record binary")
+    ends = F.array(
+        F.struct((F.col("earlier") - 1).alias("record_no"), F.lit(False).alias("opens"), F.col("head").alias("record")),
+        F.struct((F.col("earlier") + F.col("begun") - 1).alias("record_no"), F.lit(True).alias("opens"), F.col("tail").alias("record")),
+    )
+    parts = placed(counted.select(*_PLACE, "head", "tail"), numbered).select(*_PLACE, F.inline(ends)).where(F.col("record").isNotNull())
+    broken = parts.groupBy("path", "record_no").agg(
         F.array_sort(F.collect_list(F.struct("split", "block", "opens", "record"))).alias("parts")
     )
     # A part without a beginning belongs to an object outside the array of features.
     joined = broken.where(F.col("parts")[0]["opens"]).select("path", "record_no", F.array_join(F.col("parts.record").cast("array<string>"), "").cast("binary").alias("record"))
-    return pieces.where(whole).select("path", "record_no", "record").unionByName(joined)
+    return whole.unionByName(joined)
 
 
 def csv_file_records(reader: DataFrameReader, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:

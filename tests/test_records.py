@@ -85,3 +85,11 @@ def test_large_file_is_read_by_several_tasks(spark, tmp_path):
         assert blocks.count() == 5000
         scan = spark.read.text(str(path))
         assert scan.rdd.getNumPartitions() >= 7
+
+
+def test_records_of_large_files_are_cut_once(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('id,t\n1,"line\none"\n2,b\n')
+    schema = spark.createDataFrame([], "id int, t string").schema
+    rows = read_wide_csv(spark, str(tmp_path), schema, large_file=0, block_bytes=1)
+    assert sorted(map(tuple, rows.collect())) == [(1, "line\none"), (2, "b")]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
