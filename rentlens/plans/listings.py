Shuffle amenity lists once per listing, not once per amenity

Symptom: amenity_counts shuffled nearly as much as the whole input holds, though it reads only three columns.
Evidence: on 0.12 GB of tables 370,648 rows became 6,801,353 rows of run, amenity and listing, which went through the shuffle to be counted once each: 108 MB and 124 CPU seconds a GB.
Fix: the rows of a listing in a run meet first, with their lists as stored, and equal lists collapse before the shuffle. Lists are taken apart afterwards, so each listing counts once without another distinct step.
Effect: at 1 GB of input CPU 354 -> 239 s, shuffle 1.16 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 604 -> 34 MB; at 6 GB of input CPU 1428 -> 646 s, shuffle 6.96 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 638 -> 34 MB; with hot keys, at 1 GB of input CPU 330 -> 255 s, shuffle 1.16 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 604 -> 34 MB.

@@ -298,13 +298,20 @@ def top_hosts_by_listings(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 
 
 def amenity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many listings offer each amenity per scrape run."""
-    rows = listings(spark, data_dir).select("scrape_id", "id", "amenities")
-    items = F.from_json(F.col("amenities"), "array<string>")
-    exploded = rows.select("scrape_id", "id", F.explode(F.array_distinct(items)).alias("amenity")).where(
+    """How many listings offer each amenity per scrape run.
+
+    A listing's rows of one run meet before their lists are taken apart, so the
+    lists are shuffled as they are stored and not as a row per amenity.  The
+    rows are copies, so a set holds one list, however many they are.
+    """
+    rows = listings(spark, data_dir).select("scrape_id", "id", "amenities").where(F.col("amenities").isNotNull())
+    offers = rows.groupBy("scrape_id", "id").agg(F.collect_set("amenities").alias("_lists"))
+    # Lists that cannot be read give NULL and are left out.
+    items = F.array_compact(F.transform("_lists", lambda text: F.from_json(text, "array<string>")))
+    exploded = offers.select("scrape_id", "id", F.explode(F.array_distinct(F.flatten(items))).alias("amenity")).where(
         F.col("amenity").isNotNull()
     )
-    return exploded.groupBy("scrape_id", "amenity").agg(F.count_distinct("id").alias("n_listings"))
+    return exploded.groupBy("scrape_id", "amenity").agg(F.count("id").alias("n_listings"))
 
 
 def approx_distinct_listings_per_scrape(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
