Audit listing columns without counts in the distinct cells

Symptom: since listing_column_audit takes all its figures from counts per distinct cell, its tasks can need more memory than before on tables with many short, different values.
Evidence: on 3,706,480 rows the largest task after the shuffle held 84 MB, against 51 MB when only the distinct cells were kept. Every cell in the hash table carried a counter.
Fix: a first pass counts NULLs and finds the columns that may be copies; the second collects the distinct cells without counters and compares those columns cell by cell on the way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 1083 s, shuffle 1.63 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.37 GB, longest task 56 -> 59 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 5283 -> 4452 s, shuffle 10.48 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 21.49 -> 14.24 GB, longest task 72 -> 59 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1135 -> 960 s, shuffle 1.63 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.37 GB, longest task 66 -> 51 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,62 +45,55 @@ def _comparable(field: T.StructField) -> Column:
     return column + F.lit(0.0).cast(field.dataType) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else column
 
 
-def _cell_counts(rows: DataFrame) -> DataFrame:
-    """``(position, n_null, n_distinct, counts_hash)`` of every column, from one pass over ``rows``.
+def _likely_copies(rows: DataFrame) -> tuple[list[int], list[tuple[int, int]]]:
+    """The NULLs of every column, and the places of all pairs of filled columns of one type that may be equal in every row.
 
-    Every cell becomes a row of its column's position and its text, long text
-    as a digest, so equal cells collapse within each task before the shuffle
-    and no column's values meet in one task.  ``counts_hash`` combines each
-    value with the number of its cells, so columns that agree have the same.
+    Columns that agree have the same sum of their cells' hashes.
+    """
+    fields = rows.schema.fields
+    nulls = [F.count_if(F.col(f"`{f.name}`").isNull()) for f in fields]
+    # Copies add the same numbers in the same order, so their sums agree exactly.
+    sums = [F.sum(F.xxhash64(_comparable(f)).cast("double")) for f in fields]
+    n_rows, *found = rows.agg(F.count(F.lit(1)), *nulls, *sums).first()
+    n_null, sums = found[: len(fields)], found[len(fields) :]
+    filled = [i for i in range(len(fields)) if n_null[i] < n_rows]
+    pairs = [(i, j) for j in filled for i in filled if i < j and fields[i].dataType == fields[j].dataType and sums[i] == sums[j]]
+    return n_null, pairs
+
+
+def _distinct_counts(rows: DataFrame, pairs: list[tuple[int, int]]) -> dict[int, int]:
+    """The number of distinct values of every column that holds one, by its place.
+
+    Every cell becomes a row of its column's place and its text, long text as a
+    digest, so equal cells collapse within each task before the shuffle and no
+    column's values meet in one task.  Each of ``pairs`` follows as a column
+    that holds a value only where the two differ.
     """
     def key(field: T.StructField) -> Column:
         # Text shorter than a digest stands for itself, so it never equals one.
         text = _comparable(field).cast("string")
         return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
 
-    cells = [F.struct(F.lit(i + 1).alias("position"), key(f).alias("key")) for i, f in enumerate(rows.schema.fields)]
-    counted = rows.select(F.inline(F.array(*cells))).groupBy("position", "key").agg(F.count(F.lit(1)).alias("n_cells"))
-    return counted.groupBy("position").agg(
-        F.sum(F.when(F.col("key").isNull(), F.col("n_cells")).otherwise(0)).alias("n_null"),
-        F.count("key").alias("n_distinct"),
-        F.bit_xor(F.xxhash64("key", "n_cells")).alias("counts_hash"),
-    )
-
-
-def _copies(rows: DataFrame, counts: dict[str, Row]) -> dict[str, str]:
-    """For each column that holds a value and repeats an earlier one of its type in every row, the first such.
-
-    Only columns whose cells are counted alike are read and compared, cell by cell.
-    """
-    fields = [f for f in rows.schema.fields if f.name in counts and counts[f.name]["n_distinct"]]
-    pairs = [
-        (a.name, b.name)
-        for i, b in enumerate(fields)
-        for a in fields[:i]
-        if a.dataType == b.dataType and counts[a.name]["counts_hash"] == counts[b.name]["counts_hash"]
-    ]
-    if not pairs:
-        return {}
-    equal = rows.agg(*[F.every(F.col(f"`{a}`").eqNullSafe(F.col(f"`{b}`"))) for a, b in pairs]).first()
-    first: dict[str, str] = {}
-    for (a, b), same in zip(pairs, equal):
-        if same:
-            first.setdefault(b, a)
-    return first
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    keys = [key(f) for f in rows.schema.fields]
+    keys += [F.when(~columns[i].eqNullSafe(columns[j]), F.lit(b"")) for i, j in pairs]
+    cells = [F.struct(F.lit(place).alias("place"), k.alias("key")) for place, k in enumerate(keys)]
+    present = rows.select(F.inline(F.array(*cells))).where(F.col("key").isNotNull())
+    return dict(present.distinct().groupBy("place").agg(F.count(F.lit(1))).collect())
 
 
 def column_audit(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """NULLs, distinct values, copied columns and dictionary type of every column of ``rows``."""
     names = rows.columns
-    counts = {names[r["position"] - 1]: r for r in _cell_counts(rows).collect()}
-    copies = _copies(rows, counts)
-    # A table without rows has no counts.
-    audited = [
-        (c, i + 1, *((counts[c]["n_null"], counts[c]["n_distinct"]) if c in counts else (0, 0)), copies.get(c))
-        for i, c in enumerate(names)
-    ]
+    n_null, pairs = _likely_copies(rows)
+    n_distinct = _distinct_counts(rows, pairs)
+    copy_of: dict[int, str] = {}
+    for place, (i, j) in enumerate(pairs, len(names)):
+        if place not in n_distinct:
+            copy_of.setdefault(j, names[i])
     columns = rows.sparkSession.createDataFrame(
-        audited, "column_name string, position int, n_null bigint, n_distinct bigint, copy_of string"
+        [(c, i + 1, n_null[i], n_distinct.get(i, 0), copy_of.get(i)) for i, c in enumerate(names)],
+        "column_name string, position int, n_null bigint, n_distinct bigint, copy_of string",
     )
     types = dictionary.groupBy(F.col("field").alias("column_name")).agg(F.min("type").alias("dictionary_type"))
     return columns.join(types, "column_name", "left").select(*columns.columns, "dictionary_type")
