@@ -64,7 +64,7 @@ def test_rows_are_read_twice(spark):
     for second in (lambda i: i + 1, lambda i: i):
         before = read.value
         rows = spark.createDataFrame([(i, second(i)) for i in range(50)], "a int, b int").mapInArrow(counted, "a int, b int")
-        assert column_audit(rows, fields).count() == 2
+        assert len(column_audit(rows, fields).collect()) == 2
         assert read.value - before == 50 * 2
 
 
